@@ -2,7 +2,7 @@
 
 import pytest
 
-from sightline.plans import ods, reports
+from sightline.plans import analytics, ods, reports
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -29,6 +29,16 @@ CASES = [
     (reports.item_share_per_location, reports.ITEM_SHARE_PER_LOCATION_SQL),
     (reports.location_item_rollup, reports.LOCATION_ITEM_ROLLUP_SQL),
     (reports.counts_by_location_id, reports.COUNTS_BY_LOCATION_ID_SQL),
+    (analytics.daily_item_counts, analytics.DAILY_ITEM_COUNTS_SQL),
+    (analytics.hourly_location_counts, analytics.HOURLY_LOCATION_COUNTS_SQL),
+    (analytics.weekly_item_trend, analytics.WEEKLY_ITEM_TREND_SQL),
+    (analytics.distinct_items_per_location, analytics.DISTINCT_ITEMS_PER_LOCATION_SQL),
+    (analytics.camera_first_last_seen, analytics.CAMERA_FIRST_LAST_SEEN_SQL),
+    (analytics.camera_activity_gaps, analytics.CAMERA_ACTIVITY_GAPS_SQL),
+    (analytics.camera_sessions, analytics.CAMERA_SESSIONS_SQL),
+    (analytics.detection_rate_anomalies, analytics.DETECTION_RATE_ANOMALIES_SQL),
+    (analytics.co_occurring_items, analytics.CO_OCCURRING_ITEMS_SQL),
+    (analytics.item_transitions_per_camera, analytics.ITEM_TRANSITIONS_PER_CAMERA_SQL),
 ]
 
 
