@@ -58,12 +58,11 @@ def deduplicate(df: DataFrame, keys: str | Sequence[str], order_by: str | Sequen
               .drop("__winner_rank"))
 
 
-def flag_duplicates(df: DataFrame, keys: str | Sequence[str], order_by: str | Sequence[str] = (),
-                    keep: str = "first", flag_col: str = FLAG_COL) -> DataFrame:
-    """Every input row, repeats included, plus a ``Y``/``X``/``N`` flag column."""
+def mark_winners(df: DataFrame, keys: str | Sequence[str], order_by: str | Sequence[str] = (),
+                 keep: str = "first") -> DataFrame:
+    """Distinct rows with ``__copies`` (their multiplicity) and ``__is_winner``."""
     keys, order_by = as_list(keys), as_list(order_by)
     require_columns(df, keys + order_by)
-    require_absent(df, flag_col)
     cols = df.columns
     order = _winner_order(df, keys, order_by, keep)
 
@@ -82,12 +81,20 @@ def flag_duplicates(df: DataFrame, keys: str | Sequence[str], order_by: str | Se
     # 3. Mark the winning distinct row by a join on the whole row (NULL equals
     #    NULL), which hashes on every column instead of the key alone.
     cond = [distinct[c].eqNullSafe(winners[r]) for c, r in zip(cols, renamed)]
-    marked = (distinct.join(winners, cond, "left")
-                      .select(*cols, "__copies",
-                              F.coalesce(F.col("__is_winner"), F.lit(False)).alias("__is_winner")))
+    return (distinct.join(winners, cond, "left")
+                    .select(*cols, "__copies",
+                            F.coalesce(F.col("__is_winner"), F.lit(False)).alias("__is_winner")))
 
-    # 4. Expand each distinct row back into its copies.  Rows with many copies
-    #    are cut into slices first and the slices spread over the partitions.
+
+def flag_duplicates(df: DataFrame, keys: str | Sequence[str], order_by: str | Sequence[str] = (),
+                    keep: str = "first", flag_col: str = FLAG_COL) -> DataFrame:
+    """Every input row, repeats included, plus a ``Y``/``X``/``N`` flag column."""
+    require_absent(df, flag_col)
+    cols = df.columns
+    marked = mark_winners(df, keys, order_by, keep)
+
+    # Expand each distinct row back into its copies.  Rows with many copies
+    # are cut into slices first and the slices spread over the partitions.
     def expand(frame: DataFrame, first_copy, last_copy) -> DataFrame:
         copy_no = F.explode(F.sequence(first_copy, last_copy)).alias("__copy")
         flag = (F.when(F.col("__is_winner") & (F.col("__copy") == 1), F.lit("Y"))
@@ -110,6 +117,31 @@ def flag_duplicates(df: DataFrame, keys: str | Sequence[str], order_by: str | Se
     return few_rows.unionByName(many_rows)
 
 
+def flag_counts(df: DataFrame, keys: str | Sequence[str], order_by: str | Sequence[str] = (),
+                keep: str = "first", flag_col: str = FLAG_COL) -> DataFrame:
+    """Rows and distinct keys per flag, counted without expanding the copies.
+
+    Returns ``flag_col``, ``rows`` and ``keys`` for each flag that occurs.
+    """
+    keys = as_list(keys)
+    marked = mark_winners(df, keys, order_by, keep)
+    winner = F.col("__is_winner")
+    copies = F.col("__copies")
+    parts = F.array(
+        F.struct(F.lit("Y").alias("flag"), F.when(winner, 1).otherwise(0).cast("long").alias("n")),
+        F.struct(F.lit("X").alias("flag"),
+                 F.when(winner, copies - 1).when(copies > 1, copies).otherwise(0)
+                  .cast("long").alias("n")),
+        F.struct(F.lit("N").alias("flag"),
+                 F.when(~winner & (copies == 1), 1).otherwise(0).cast("long").alias("n")))
+    per_row = (marked.select(F.struct(*keys).alias("__key"), F.explode(parts).alias("p"))
+                     .where(F.col("p.n") > 0))
+    per_key = (per_row.groupBy(F.col("p.flag").alias(flag_col), "__key")
+                      .agg(F.sum("p.n").alias("rows")))
+    return per_key.groupBy(flag_col).agg(F.sum("rows").cast("long").alias("rows"),
+                                         F.count(F.lit(1)).alias("keys"))
+
+
 def duplicate_exceptions(flagged: DataFrame, flags: Sequence[str] = ("N", "X"),
                          flag_col: str = FLAG_COL) -> DataFrame:
     """Rows that lost deduplication, for investigation (``N`` and ``X`` by default)."""

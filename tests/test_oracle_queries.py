@@ -2,7 +2,7 @@
 
 import pytest
 
-from sightline.plans import analytics, ods, reports
+from sightline.plans import analytics, cameras, landing, master, ods, quality, reports
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -39,6 +39,28 @@ CASES = [
     (analytics.detection_rate_anomalies, analytics.DETECTION_RATE_ANOMALIES_SQL),
     (analytics.co_occurring_items, analytics.CO_OCCURRING_ITEMS_SQL),
     (analytics.item_transitions_per_camera, analytics.ITEM_TRANSITIONS_PER_CAMERA_SQL),
+    (cameras.cameras_deduplicated, cameras.CAMERAS_DEDUPLICATED_SQL),
+    (cameras.ods_with_camera, cameras.ODS_WITH_CAMERA_SQL),
+    (cameras.camera_location_mismatch, cameras.CAMERA_LOCATION_MISMATCH_SQL),
+    (cameras.detections_by_camera_status, cameras.DETECTIONS_BY_CAMERA_STATUS_SQL),
+    (cameras.detections_before_install, cameras.DETECTIONS_BEFORE_INSTALL_SQL),
+    (cameras.location_components_via_cameras, cameras.LOCATION_COMPONENTS_VIA_CAMERAS_SQL),
+    (master.master_upsert_from_changes, master.MASTER_UPSERT_FROM_CHANGES_SQL),
+    (master.location_history_scd2, master.LOCATION_HISTORY_SCD2_SQL),
+    (master.ods_as_of_location_name, master.ODS_AS_OF_LOCATION_NAME_SQL),
+    (master.resolve_location_merges, master.RESOLVE_LOCATION_MERGES_SQL),
+    (master.top_items_report_current_names, master.TOP_ITEMS_REPORT_CURRENT_NAMES_SQL),
+    (quality.location_name_conflicts, quality.LOCATION_NAME_CONFLICTS_SQL),
+    (quality.duplicate_summary, quality.DUPLICATE_SUMMARY_SQL),
+    (quality.location_ids_sharing_name, quality.LOCATION_IDS_SHARING_NAME_SQL),
+    (quality.location_key_skew_report, quality.LOCATION_KEY_SKEW_REPORT_SQL),
+    (landing.coerce_landing_with_defaults, landing.COERCE_LANDING_WITH_DEFAULTS_SQL),
+    (landing.landing_ingest_detections, landing.LANDING_INGEST_DETECTIONS_SQL),
+    (landing.landing_quarantine, landing.LANDING_QUARANTINE_SQL),
+    (landing.landing_redelivery_report, landing.LANDING_REDELIVERY_REPORT_SQL),
+    (landing.late_arrivals_landing, landing.LATE_ARRIVALS_LANDING_SQL),
+    (landing.verified_share_by_location, landing.VERIFIED_SHARE_BY_LOCATION_SQL),
+    (landing.confidence_by_item, landing.CONFIDENCE_BY_ITEM_SQL),
 ]
 
 
