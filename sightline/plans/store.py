@@ -4,31 +4,24 @@
 day, replacing only the days present in the data.
 
 ``upsert_store`` merges a batch of detections into a stored clean store so that
-the result equals a full rebuild.  The store is laid out in ``bucket=`` folders
-by a hash of the detection id, and a merge rewrites only the buckets the batch
-touches: those buckets are read (partition pruning keeps the rest unread),
-united with the batch, reduced to the keep-first row per detection id,
-checkpointed to the shared folder to cut the lineage from the files being
-replaced, and written back with dynamic partition overwrite.  Re-applying a
-batch rewrites the same buckets with the same rows.
+the result equals a full rebuild.  The store is a keyed table
+(:mod:`sightline.sources.keyed`) by detection id: a merge rewrites only the
+buckets the batch touches, and re-applying a batch rewrites them with the
+same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from sightline import columns as C
 from sightline.functions import time as TM
-from sightline.operators.dedupe import deduplicate
 from sightline.operators.skew import salted_repartition
 from sightline.plans.ods import CLEAN_ODS_CTE, CLEAN_ODS_SQL, build_ods, load_ods
-from sightline.session import checkpoint_dir, work_dir
-from sightline.sources import tables
+from sightline.session import work_dir
+from sightline.sources import keyed, tables
 
-DEFAULT_BUCKETS = 64
-BUCKET_COL = "bucket"
 DAY_COL = "day"
 EXPORT_COLUMNS = C.ODS_COLUMNS + [DAY_COL]
 
@@ -56,47 +49,25 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*C.ODS_COLUMNS, F.col(DAY_COL).cast("date").alias(DAY_COL))
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col(C.DETECTION_ID)), F.lit(buckets)).cast("int")
-
-
-def write_store(ods: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write a full store in ``bucket=`` folders, replacing what was there."""
-    (ods.withColumn(BUCKET_COL, _bucket(buckets))
-        .repartition(buckets, BUCKET_COL)
-        .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path))
+def write_store(ods: DataFrame, path: str, buckets: int = keyed.DEFAULT_BUCKETS) -> None:
+    """Write a full store in ``bucket=`` folders by detection id, replacing ``path``."""
+    keyed.write(ods, path, [C.DETECTION_ID], buckets)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*C.ODS_COLUMNS)
+    return keyed.read(spark, path).select(*C.ODS_COLUMNS)
 
 
 def upsert_store(spark: SparkSession, path: str, batch_ods: DataFrame,
-                 buckets: int = DEFAULT_BUCKETS) -> None:
+                 buckets: int = keyed.DEFAULT_BUCKETS) -> None:
     """Merge clean-store rows into the store at ``path`` by detection id.
 
     A batch row replaces the stored row of its id when it comes first in the
     keep-first order (time, location id, camera id, item, NULLs last) and is
     inserted when its id is new.
     """
-    checkpoint_dir(spark)
-    batch = (deduplicate(batch_ods, [C.DETECTION_ID], order_by=[C.DETECTED_AT], keep="first")
-             .withColumn(BUCKET_COL, _bucket(buckets)))
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        write_store(batch.drop(BUCKET_COL), path, buckets)
-        return
-    # The set of touched buckets has at most ``buckets`` rows.
-    touched = batch.select(BUCKET_COL).distinct()
-    affected = stored.join(F.broadcast(touched), BUCKET_COL, "left_semi")
-    merged = deduplicate(affected.select(*C.ODS_COLUMNS, BUCKET_COL).unionByName(batch),
-                         [C.DETECTION_ID], order_by=[C.DETECTED_AT], keep="first")
-    merged = merged.repartition(buckets, BUCKET_COL).checkpoint(eager=True)
-    (merged.write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET_COL)
-           .parquet(path))
+    keyed.upsert(spark, path, batch_ods.select(*C.ODS_COLUMNS), [C.DETECTION_ID],
+                 order_by=[C.DETECTED_AT], keep="first", buckets=buckets)
 
 
 # --- Jobs over the named tables ---------------------------------------------
