@@ -113,7 +113,7 @@ def _normalize(text, fold):
     return " ".join(fold(unicodedata.normalize("NFKC", text)).split())
 
 
-@pytest.mark.parametrize("sf", [SF, "odd"])
+@pytest.mark.parametrize("sf", [SF, "odd", "sf0.1"])
 def test_location_name_clusters_match_brute_force(spark, sf):
     names = exact(ods.LOCATIONS_DEDUPLICATED_SQL, sf)
     groups = defaultdict(lambda: (set(), []))
@@ -195,3 +195,17 @@ def test_salted_repartition_keeps_rows_and_spreads_the_hot_key(spark):
     again = store.salted_repartition_detections(spark, tables_dir, num_partitions=8).select(
         "*", F.spark_partition_id().alias("p"))
     assert as_bag(placed.collect()) == as_bag(again.collect())
+
+
+def test_normalization_folds_unicode_case_and_spaces(spark):
+    from sightline.functions.text import normalized
+    # Made-up names: composed and decomposed accents, a ligature, a sharp s,
+    # a no-break space, tabs and padding.
+    names = ["Caf\u00e9 Nord", "Cafe\u0301 Nord", "\ufb01eld  Gate", "FIELD gate",
+             "Stra\u00dfe\u00a0West", "  strasse west\t", None, ""]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    folded = [r[0] for r in df.select(normalized("name", True)).collect()]
+    lowered = [r[0] for r in df.select(normalized("name", False)).collect()]
+    assert folded == ["caf\u00e9 nord", "caf\u00e9 nord", "field gate", "field gate",
+                      "strasse west", "strasse west", None, ""]
+    assert lowered[4] == "stra\u00dfe west" and lowered[5] == "strasse west"
