@@ -12,11 +12,13 @@ Which row wins is set by ``keep``: ``"first"`` takes the least row by
 row).  NULL is treated as the highest value for ``"first"`` and the lowest for
 ``"last"``, so it never wins while a value exists.
 
-The plans avoid putting all rows of one key into one task: identical rows are
-counted with a partial (map-side) aggregation, the winner per key is found
-with a top-1 window whose partial limit runs before the shuffle, and the flag
-is attached by a join on the whole row, which spreads a hot key over all
-partitions.
+The plans avoid putting all rows of one very large key into one task.
+Deduplication uses a top-1 window whose partial limit runs before the
+shuffle.  Flagging uses one window per key, except for keys that a sample
+shows to be very large: their rows are flagged by aggregation instead
+(identical rows counted map-side, the winner found on distinct rows, the flag
+attached by a join on the whole row, which spreads the key over all
+partitions).
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 
 from sightline.operators.common import (as_list, require_absent, require_columns,
                                         tie_break_order)
+from sightline.session import checkpoint_dir
 
 FLAG_COL = "valid_flag"
 
@@ -35,6 +38,9 @@ FLAG_COL = "valid_flag"
 # row repeated millions of times is written by many tasks, not one.
 COPIES_PER_SLICE = 100_000
 
+# A key with more rows than this is too large for one window task.
+MAX_KEY_ROWS = 2_000_000
+
 
 def _winner_order(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], keep: str):
     if keep not in ("first", "last"):
@@ -86,10 +92,41 @@ def mark_winners(df: DataFrame, keys: str | Sequence[str], order_by: str | Seque
                             F.coalesce(F.col("__is_winner"), F.lit(False)).alias("__is_winner")))
 
 
-def flag_duplicates(df: DataFrame, keys: str | Sequence[str], order_by: str | Sequence[str] = (),
-                    keep: str = "first", flag_col: str = FLAG_COL) -> DataFrame:
-    """Every input row, repeats included, plus a ``Y``/``X``/``N`` flag column."""
-    require_absent(df, flag_col)
+def hot_keys(df: DataFrame, keys: Sequence[str], max_key_rows: int,
+             seed: int = 17) -> DataFrame | None:
+    """Keys that may hold more than about ``max_key_rows`` rows, or None.
+
+    Counted on a sample sized so that a key of ``max_key_rows`` rows is
+    expected 200 times; keys seen at least 100 times are hot.  The result has
+    at most (sampled rows / 100) keys, so it is small enough to broadcast,
+    and it is checkpointed so the sample is drawn once.
+    """
+    fraction = min(1.0, 200.0 / max(max_key_rows, 1))
+    sample = df.select(*keys) if fraction >= 1.0 else df.select(*keys).sample(fraction, seed)
+    found = (sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("__seen"))
+                   .where(F.col("__seen") >= 100).select(*keys))
+    checkpoint_dir(df.sparkSession)
+    found = found.checkpoint(eager=True)
+    return found if found.limit(1).count() > 0 else None
+
+
+def _flags_by_window(df: DataFrame, keys: Sequence[str], order, flag_col: str) -> DataFrame:
+    """Flags with one shuffle: a row number and a count of identical peers.
+
+    The order covers every non-key column, so the rows that tie in it (its
+    peers) are exactly the identical rows of the key.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    peers = w.rangeBetween(Window.currentRow, Window.currentRow)
+    flag = (F.when(F.row_number().over(w) == 1, F.lit("Y"))
+             .when(F.count(F.lit(1)).over(peers) > 1, F.lit("X"))
+             .otherwise(F.lit("N")))
+    return df.select(*df.columns, flag.alias(flag_col))
+
+
+def _flags_by_aggregation(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+                          keep: str, flag_col: str) -> DataFrame:
+    """Flags without gathering a key's rows in one task (for very large keys)."""
     cols = df.columns
     marked = mark_winners(df, keys, order_by, keep)
 
@@ -117,27 +154,48 @@ def flag_duplicates(df: DataFrame, keys: str | Sequence[str], order_by: str | Se
     return few_rows.unionByName(many_rows)
 
 
+def flag_duplicates(df: DataFrame, keys: str | Sequence[str], order_by: str | Sequence[str] = (),
+                    keep: str = "first", flag_col: str = FLAG_COL,
+                    max_key_rows: int | None = MAX_KEY_ROWS) -> DataFrame:
+    """Every input row, repeats included, plus a ``Y``/``X``/``N`` flag column.
+
+    Keys are flagged with one shuffle and one window, except keys a sample
+    finds larger than ``max_key_rows`` rows: those rows are flagged by
+    aggregation (identical rows counted map-side, the winner found on the
+    distinct rows, the flag attached by a join on the whole row), which never
+    gathers one key's rows in one task.  ``max_key_rows=None`` sends every key
+    down the aggregation path.
+    """
+    keys, order_by = as_list(keys), as_list(order_by)
+    require_columns(df, keys + order_by)
+    require_absent(df, flag_col)
+    order = _winner_order(df, keys, order_by, keep)
+    if max_key_rows is None:
+        return _flags_by_aggregation(df, keys, order_by, keep, flag_col)
+    hot = hot_keys(df, keys, max_key_rows)
+    if hot is None:
+        return _flags_by_window(df, keys, order, flag_col)
+    # The hot keys are few (bounded by the sample), so they are broadcast.
+    hot = F.broadcast(hot)
+    match = [df[k].eqNullSafe(hot[k]) for k in keys]
+    cold_rows = df.join(hot, match, "left_anti")
+    hot_rows = df.join(hot, match, "left_semi")
+    return (_flags_by_window(cold_rows, keys, order, flag_col)
+            .unionByName(_flags_by_aggregation(hot_rows, keys, order_by, keep, flag_col)))
+
+
 def flag_counts(df: DataFrame, keys: str | Sequence[str], order_by: str | Sequence[str] = (),
-                keep: str = "first", flag_col: str = FLAG_COL) -> DataFrame:
-    """Rows and distinct keys per flag, counted without expanding the copies.
+                keep: str = "first", flag_col: str = FLAG_COL,
+                max_key_rows: int | None = MAX_KEY_ROWS) -> DataFrame:
+    """Rows and distinct keys per flag: ``flag_col``, ``rows`` and ``keys``.
 
-    Returns ``flag_col``, ``rows`` and ``keys`` for each flag that occurs.
+    Both counts are partial aggregations over the flagged rows: first per
+    (flag, key), then per flag.
     """
     keys = as_list(keys)
-    marked = mark_winners(df, keys, order_by, keep)
-    winner = F.col("__is_winner")
-    copies = F.col("__copies")
-    parts = F.array(
-        F.struct(F.lit("Y").alias("flag"), F.when(winner, 1).otherwise(0).cast("long").alias("n")),
-        F.struct(F.lit("X").alias("flag"),
-                 F.when(winner, copies - 1).when(copies > 1, copies).otherwise(0)
-                  .cast("long").alias("n")),
-        F.struct(F.lit("N").alias("flag"),
-                 F.when(~winner & (copies == 1), 1).otherwise(0).cast("long").alias("n")))
-    per_row = (marked.select(F.struct(*keys).alias("__key"), F.explode(parts).alias("p"))
-                     .where(F.col("p.n") > 0))
-    per_key = (per_row.groupBy(F.col("p.flag").alias(flag_col), "__key")
-                      .agg(F.sum("p.n").alias("rows")))
+    flagged = flag_duplicates(df, keys, order_by, keep, flag_col, max_key_rows)
+    per_key = (flagged.groupBy(flag_col, *keys)
+                      .agg(F.count(F.lit(1)).alias("rows")))
     return per_key.groupBy(flag_col).agg(F.sum("rows").cast("long").alias("rows"),
                                          F.count(F.lit(1)).alias("keys"))
 

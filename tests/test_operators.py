@@ -246,23 +246,40 @@ def brute_force_flags(rows):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_flags_match_the_definition_and_keep_every_row(spark, seed):
-    rows = random_rows(seed)
+@pytest.mark.parametrize("max_key_rows", [2_000_000, 100, None])
+def test_flags_match_the_definition_and_keep_every_row(spark, seed, max_key_rows):
+    # One key gets 150 extra rows, so a budget of 100 rows makes it hot while
+    # the other keys stay on the window path; None sends all keys to aggregation.
+    rows = random_rows(seed) + [(r[0], r[1], 7, r[3], r[4]) for r in random_rows(seed + 10, 150)]
     det = spark.createDataFrame(rows, DET)
-    flagged = flag_detections(det)
+    flagged = flag_duplicates(det, ["detection_oid"], ["timestamp_detected"],
+                              max_key_rows=max_key_rows)
     assert as_bag(flagged.collect()) == as_bag(brute_force_flags(rows))
     # Input order and partitioning do not matter.
-    again = flag_detections(det.repartition(5, "item_name").orderBy(F.rand(seed)))
+    again = flag_duplicates(det.repartition(5, "item_name").orderBy(F.rand(seed)),
+                            ["detection_oid"], ["timestamp_detected"], max_key_rows=max_key_rows)
     assert as_bag(again.collect()) == as_bag(flagged.collect())
     winners = deduplicate(det, ["detection_oid"], order_by=["timestamp_detected"])
     assert as_bag(winners.collect()) == as_bag(
         r[:-1] for r in flagged.collect() if r[-1] == "Y")
     assert as_bag(deduplicate(winners, ["detection_oid"], order_by=["timestamp_detected"])
                   .collect()) == as_bag(winners.collect())
-    counts = {r[0]: (r[1], r[2]) for r in flag_counts(det, ["detection_oid"],
-                                                      ["timestamp_detected"]).collect()}
+    counts = {r[0]: (r[1], r[2]) for r in flag_counts(
+        det, ["detection_oid"], ["timestamp_detected"], max_key_rows=max_key_rows).collect()}
     by_flag = Counter(r[-1] for r in flagged.collect())
-    assert {f: c[0] for f, c in counts.items()} == dict(by_flag)
+    keys_by_flag = defaultdict(set)
+    for r in flagged.collect():
+        keys_by_flag[r[-1]].add(r[2])
+    assert counts == {f: (by_flag[f], len(keys_by_flag[f])) for f in by_flag}
+
+
+def test_hot_keys_are_found_by_sampling(spark):
+    from sightline.operators.dedupe import hot_keys
+    rows = [(1, i) for i in range(5000)] + [(k, 0) for k in range(2, 2000)]
+    df = spark.createDataFrame(rows, "k long, v long")
+    hot = hot_keys(df, ["k"], max_key_rows=1000)
+    assert [r.k for r in hot.collect()] == [1]
+    assert hot_keys(df, ["k"], max_key_rows=100_000) is None
 
 
 def test_copies_beyond_one_slice_are_expanded_exactly(spark, monkeypatch):
@@ -270,7 +287,7 @@ def test_copies_beyond_one_slice_are_expanded_exactly(spark, monkeypatch):
     monkeypatch.setattr(dedupe, "COPIES_PER_SLICE", 7)
     rows = [(1, "a")] * 30 + [(1, "b")] * 3 + [(2, "c")]
     df = spark.createDataFrame(rows, "k long, v string")
-    got = Counter(dedupe.flag_duplicates(df, ["k"], keep="first").collect())
+    got = Counter(dedupe.flag_duplicates(df, ["k"], keep="first", max_key_rows=None).collect())
     assert got == Counter({(1, "a", "Y"): 1, (1, "a", "X"): 29, (1, "b", "X"): 3, (2, "c", "Y"): 1})
 
 
