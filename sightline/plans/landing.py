@@ -69,9 +69,14 @@ def rejection_reason(landing: DataFrame):
              .when(_optional_id_fails(C.CAMERA_ID), F.lit(C.CAMERA_ID)))
 
 
+def with_reason(lines: DataFrame) -> DataFrame:
+    """Lines with a ``reason`` column: the first failing column, NULL if accepted."""
+    return lines.withColumn("reason", rejection_reason(lines))
+
+
 def validate(landing: DataFrame) -> DataFrame:
     """First deliveries with a ``reason`` column (NULL for accepted lines)."""
-    return first_deliveries(landing).withColumn("reason", rejection_reason(landing))
+    return with_reason(first_deliveries(landing))
 
 
 def accepted_lines(validated: DataFrame) -> DataFrame:

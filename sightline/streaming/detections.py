@@ -1,58 +1,143 @@
 """Streaming the detections into the clean store, running counts and the report.
 
-Each micro-batch is cleaned and named against the static location master and
-merged into the store by detection id (a row arriving after its id's stored
-row replaces it when it comes first in the keep-first order).
-
-Running counts per (location name, item) are kept incrementally.  For batch
-``e`` the job first writes the count changes the batch causes (+1 for the new
-winning row's group, -1 for the group of the row it displaces) into
-``deltas/epoch=e``, computed against the store as it was before the batch;
-then it merges the batch into the store; then it writes
-``snapshots/epoch=e`` = the previous snapshot plus those deltas.  Each step
-is idempotent and the deltas step is skipped when its epoch is already
-written, so replaying a batch after a failure at any point gives the same
-counts.  The report, when asked for, is rewritten as one Parquet file from
-the snapshot after every batch.
+**Store.**  The valid row per detection id is kept in Spark's state store by
+a streaming aggregation (:func:`keyed_winners`): each micro-batch emits the
+ids whose valid row changed, which are named against the static location
+master and appended to the store's change log.  The store is the newest
+logged row per id.
+
+**Running counts.**  A count per (location name, item) moves when an id's
+valid row moves to another group, so the old row must be known.  A
+``applyInPandasWithState`` operator keyed by detection id keeps the current
+row's order key, location id and item, and emits (new group, old group) only
+when a batch brings a row that comes first.  Order keys are built in the JVM
+as text that sorts like the keep-first order (NULL flags and fixed-width
+numbers), so Python compares strings and never converts ids to floats.  Each
+batch's +1/-1 deltas are written to ``deltas/epoch=e`` and the snapshot
+``snapshots/epoch=e`` = the previous snapshot plus those deltas; a replayed
+batch recomputes the same state changes and overwrites the same partitions.
+The report, when asked for, is rewritten as one Parquet file after every
+batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from sightline import columns as C
-from sightline.operators.dedupe import deduplicate
+from sightline.functions import time as TM
+from sightline.operators.lookup import fits_broadcast, lookup_join
 from sightline.operators.ranking import add_rank, rank_order, top_n
-from sightline.plans.ods import CLEAN_ODS_SQL, join_locations, valid_detections, valid_locations
+from sightline.plans.ods import CLEAN_ODS_SQL, valid_locations
 from sightline.plans.reports import RANKED_LOCATION_ITEMS_SQL, REPORT_GROUP, TOP_ITEMS_REPORT_SQL
-from sightline.plans.store import read_store, upsert_store
 from sightline.session import work_dir
-from sightline.sources import keyed, tables
+from sightline.sources import tables
 from sightline.sources.parquet import write_table
+from sightline.streaming.changelog import EPOCH, append_epoch, keyed_winners, latest
 from sightline.streaming.runner import run_to_end, start_batches, stream_table
 
-EPOCH = "epoch"
 
+class LocationNames:
+    """The static location lookup, measured once for broadcasting."""
 
-def _epoch_rows(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col(EPOCH) == epoch)
-    except AnalysisException:
-        return None
+    def __init__(self, master: DataFrame):
+        self.valid = valid_locations(master)
+        self.broadcast = fits_broadcast(self.valid)
+
+    def name(self, df: DataFrame) -> DataFrame:
+        """``df`` (with a location id) plus the valid name or 'not found'."""
+        joined = lookup_join(df, self.valid, C.LOCATION_ID, C.LOCATION_ID,
+                             label_cols=[C.LOCATION_NAME], broadcast=self.broadcast,
+                             right_unique=True)
+        return joined.drop(C.LOCATION_ID + "_joined")
+
+
+# --- The store --------------------------------------------------------------
+
+def start_detections_to_store(spark: SparkSession, source_dir: str, master: DataFrame,
+                              out_dir: str, available_now: bool = True,
+                              max_files_per_trigger: int | None = None):
+    """Keep ``out_dir/store`` (a change log of valid rows) current from ``source_dir``."""
+    stream = stream_table(spark, source_dir, "camera_detections",
+                          max_files_per_trigger=max_files_per_trigger)
+    winners = keyed_winners(stream, [C.DETECTION_ID], [C.DETECTED_AT], keep="first")
+    names = LocationNames(master)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        append_epoch(names.name(batch).select(*C.ODS_COLUMNS), f"{out_dir}/store", epoch)
+
+    return start_batches(winners, handle, f"{out_dir}/checkpoint", available_now,
+                         output_mode="update")
+
+
+def read_store(spark: SparkSession, out_dir: str) -> DataFrame:
+    rows = latest(spark, f"{out_dir}/store", [C.DETECTION_ID])
+    if rows is None:
+        return spark.createDataFrame([], C.DETECTION_SCHEMA).withColumn(
+            C.LOCATION_NAME, F.lit(None).cast("string"))
+    return rows.select(*C.ODS_COLUMNS)
+
+
+# --- Running counts ----------------------------------------------------------
 
+def _text_of_long(c: Column) -> Column:
+    """'1' for NULL, else '0' and the value shifted to 20 non-negative digits."""
+    offset = F.lit("9223372036854775808").cast("decimal(20,0)")
+    shifted = c.cast("decimal(20,0)") + offset
+    return F.when(c.isNull(), F.lit("1")).otherwise(
+        F.concat(F.lit("0"), F.lpad(shifted.cast("string"), 20, "0")))
 
-def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    (df.withColumn(EPOCH, F.lit(epoch).cast("long"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(EPOCH).parquet(path))
+
+def order_key() -> Column:
+    """Text that sorts like (time, location id, camera id, item), NULLs last.
+
+    Every part but the last has a fixed width once its NULL flag is known, so
+    comparing two keys compares the parts in order; the item comes last and
+    compares by code point.
+    """
+    item = F.col(C.ITEM)
+    return F.concat(_text_of_long(TM.epoch_micros(C.DETECTED_AT)),
+                    _text_of_long(F.col(C.LOCATION_ID)),
+                    _text_of_long(F.col(C.CAMERA_ID)),
+                    F.when(item.isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), item)))
+
+
+CHANGE_SCHEMA = ("location_text string, item_name string, old_location_text string, "
+                 "old_item_name string, had_old boolean")
+STATE_SCHEMA = "order_key string, location_text string, item_name string"
+
+
+def keep_first_changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per detection id: emit (new group, old group) when a row comes first."""
+    best = None
+    for pdf in batches:
+        for row in zip(pdf["order_key"], pdf["location_text"], pdf["item_name"]):
+            if best is None or row[0] < best[0]:
+                best = row
+    old = state.get if state.exists else None
+    if best is None or (old is not None and old[0] <= best[0]):
+        return
+    state.update(best)
+    yield pd.DataFrame({"location_text": [best[1]], "item_name": [best[2]],
+                        "old_location_text": [old[1] if old else None],
+                        "old_item_name": [old[2] if old else None],
+                        "had_old": [old is not None]})
+
+
+def _snapshots(counts_dir: str) -> str:
+    return f"{counts_dir}/snapshots"
 
 
 def latest_snapshot(spark: SparkSession, counts_dir: str, before: int | None = None) -> DataFrame | None:
     """The newest count snapshot (optionally the newest older than ``before``)."""
     try:
-        snaps = spark.read.parquet(f"{counts_dir}/snapshots")
+        snaps = spark.read.parquet(_snapshots(counts_dir))
     except AnalysisException:
         return None
     if before is not None:
@@ -63,82 +148,53 @@ def latest_snapshot(spark: SparkSession, counts_dir: str, before: int | None = N
     return snaps.where(F.col(EPOCH) == newest).select(*REPORT_GROUP, "count")
 
 
-class DetectionBatches:
-    """The ``foreachBatch`` handler that maintains store, counts and report."""
+class CountBatches:
+    """The ``foreachBatch`` handler turning group changes into count snapshots."""
 
-    def __init__(self, master: DataFrame, store_path: str, counts_dir: str | None = None,
-                 report_path: str | None = None, n: int = 10):
-        self.master = master
-        self.store_path = store_path
+    def __init__(self, names: LocationNames, counts_dir: str, report_path: str | None = None,
+                 n: int = 10):
+        self.names = names
         self.counts_dir = counts_dir
         self.report_path = report_path
         self.n = n
 
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        named = join_locations(valid_detections(batch), valid_locations(self.master))
-        batch_ods = named.select(*C.ODS_COLUMNS)
-        if self.counts_dir:
-            self._write_deltas(spark, batch_ods, epoch)
-        upsert_store(spark, self.store_path, batch_ods)
-        if self.counts_dir:
-            snapshot = self._write_snapshot(spark, epoch)
-            if self.report_path:
-                order = rank_order(snapshot, "count", False, REPORT_GROUP)
-                report = top_n(snapshot, order, self.n).select(*REPORT_GROUP, "rank")
-                write_table(report, self.report_path, single_file=True)
-
-    def _write_deltas(self, spark: SparkSession, batch_ods: DataFrame, epoch: int) -> None:
-        path = f"{self.counts_dir}/deltas"
-        done = _epoch_rows(spark, path, epoch)
-        if done is not None and done.limit(1).count() > 0:
-            return
-        new = batch_ods.withColumn("__new", F.lit(True))
-        if keyed.exists(spark, self.store_path):
-            ids = batch_ods.select(C.DETECTION_ID).distinct()
-            old = (read_store(spark, self.store_path)
-                   .join(ids, C.DETECTION_ID, "left_semi")
-                   .withColumn("__new", F.lit(False)))
-            candidates = old.unionByName(new)
-        else:
-            old = None
-            candidates = new
-        winners = deduplicate(candidates, [C.DETECTION_ID], order_by=[C.DETECTED_AT], keep="first")
-        # Only a new row that wins changes the counts: +1 for its group, and -1
-        # for the group of the stored row it displaces.
-        changed = winners.where(F.col("__new"))
-        plus = changed.select(*REPORT_GROUP, F.lit(1).alias("delta"))
-        deltas = plus
-        if old is not None:
-            displaced = old.join(changed.select(C.DETECTION_ID), C.DETECTION_ID, "left_semi")
-            deltas = deltas.unionByName(displaced.select(*REPORT_GROUP, F.lit(-1).alias("delta")))
-        summed = deltas.groupBy(*REPORT_GROUP).agg(F.sum("delta").alias("delta"))
-        # One marker row records that this epoch's deltas are complete.
-        marker = spark.createDataFrame([(None, None, 0)], summed.schema)
-        _write_epoch(summed.unionByName(marker), path, epoch)
-
-    def _write_snapshot(self, spark: SparkSession, epoch: int) -> DataFrame:
-        deltas = _epoch_rows(spark, f"{self.counts_dir}/deltas", epoch).where(F.col("delta") != 0)
-        change = deltas.select(*REPORT_GROUP, F.col("delta").alias("count"))
+    def __call__(self, changes: DataFrame, epoch: int) -> None:
+        spark = changes.sparkSession
+        new = changes.select(F.col("location_text").cast("long").alias(C.LOCATION_ID),
+                             C.ITEM, F.lit(1).alias("delta"))
+        old = changes.where("had_old").select(
+            F.col("old_location_text").cast("long").alias(C.LOCATION_ID),
+            F.col("old_item_name").alias(C.ITEM), F.lit(-1).alias("delta"))
+        named = self.names.name(new.unionByName(old))
+        deltas = named.groupBy(*REPORT_GROUP).agg(F.sum("delta").cast("long").alias("delta"))
+        append_epoch(deltas, f"{self.counts_dir}/deltas", epoch)
+
+        written = spark.read.parquet(f"{self.counts_dir}/deltas").where(F.col(EPOCH) == epoch)
+        change = written.select(*REPORT_GROUP, F.col("delta").alias("count"))
         previous = latest_snapshot(spark, self.counts_dir, before=epoch)
         base = change if previous is None else previous.unionByName(change)
         counts = (base.groupBy(*REPORT_GROUP).agg(F.sum("count").cast("long").alias("count"))
                       .where(F.col("count") > 0))
-        _write_epoch(counts, f"{self.counts_dir}/snapshots", epoch)
-        return latest_snapshot(spark, self.counts_dir)
-
-
-def start_detections_to_store(spark: SparkSession, source_dir: str, master: DataFrame,
-                              out_dir: str, counts: bool = False, report_path: str | None = None,
-                              n: int = 10, available_now: bool = True,
-                              max_files_per_trigger: int | None = None):
-    """Start the stream from ``source_dir`` into ``out_dir`` (store, counts, checkpoint)."""
+        append_epoch(counts, _snapshots(self.counts_dir), epoch)
+        if self.report_path:
+            snapshot = latest_snapshot(spark, self.counts_dir)
+            order = rank_order(snapshot, "count", False, REPORT_GROUP)
+            report = top_n(snapshot, order, self.n).select(*REPORT_GROUP, "rank")
+            write_table(report, self.report_path, single_file=True)
+
+
+def start_running_counts(spark: SparkSession, source_dir: str, master: DataFrame, out_dir: str,
+                         report_path: str | None = None, n: int = 10,
+                         available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Keep ranked counts (and optionally the top-N report file) current."""
     stream = stream_table(spark, source_dir, "camera_detections",
                           max_files_per_trigger=max_files_per_trigger)
-    handler = DetectionBatches(master, f"{out_dir}/store",
-                               f"{out_dir}/counts" if counts or report_path else None,
-                               report_path, n)
-    return start_batches(stream, handler, f"{out_dir}/checkpoint", available_now)
+    keyed = stream.select(C.DETECTION_ID, order_key().alias("order_key"),
+                          F.col(C.LOCATION_ID).cast("string").alias("location_text"), C.ITEM)
+    changes = keyed.groupBy(C.DETECTION_ID).applyInPandasWithState(
+        keep_first_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    handler = CountBatches(LocationNames(master), f"{out_dir}/counts", report_path, n)
+    return start_batches(changes, handler, f"{out_dir}/checkpoint", available_now)
 
 
 def ranked_from_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -151,27 +207,26 @@ def ranked_from_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- Jobs over the named tables ---------------------------------------------
 
-def _run(spark: SparkSession, tables_dir: str, purpose: str, **options) -> str:
-    out_dir = work_dir(spark, purpose)
-    master = tables.locations(spark, tables_dir)
-    run_to_end(start_detections_to_store(spark, tables_dir, master, out_dir, **options))
-    return out_dir
-
-
 def stream_detections_to_ods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out_dir = _run(spark, tables_dir, "stream-ods")
-    return read_store(spark, f"{out_dir}/store")
+    out_dir = work_dir(spark, "stream-ods")
+    master = tables.locations(spark, tables_dir)
+    run_to_end(start_detections_to_store(spark, tables_dir, master, out_dir))
+    return read_store(spark, out_dir)
 
 
 def stream_running_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out_dir = _run(spark, tables_dir, "stream-counts", counts=True)
+    out_dir = work_dir(spark, "stream-counts")
+    master = tables.locations(spark, tables_dir)
+    run_to_end(start_running_counts(spark, tables_dir, master, out_dir))
     return ranked_from_counts(spark, out_dir)
 
 
 def stream_top_items_report_refresh(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    report_dir = work_dir(spark, "stream-report")
-    _run(spark, tables_dir, "stream-report-state", report_path=report_dir, n=n)
-    return spark.read.parquet(report_dir)
+    out_dir = work_dir(spark, "stream-report")
+    master = tables.locations(spark, tables_dir)
+    report = f"{out_dir}/report"
+    run_to_end(start_running_counts(spark, tables_dir, master, out_dir, report_path=report, n=n))
+    return spark.read.parquet(report)
 
 
 # --- Reference SQL (DuckDB): once every row is processed ---------------------

@@ -1,16 +1,23 @@
 """Streams of the raw landing feed and the location change feed.
 
-Landing lines are kept in a keyed table by line identity ``(source_file,
-line_no)`` that holds the copy received first, with its validation verdict.
-A redelivered file merges to the same rows, and a copy that arrives out of
-order but was received earlier replaces the later one, so accepted lines,
-quarantined lines and lateness alerts all judge the earliest copy, exactly
-once, however files arrive and however often the job restarts.
-
-The change feed is merged into a master table keyed by location id that
-remembers the (changed_at, change_id) of the change it reflects; an older
-change never wins over a newer one, and removed ids stay as tombstones so a
-late upsert cannot bring them back.
+**Landing lines.**  The copy of each line identity ``(source_file, line_no)``
+received first is kept in Spark's state store by a streaming aggregation; a
+batch emits the identities whose first copy changed (a new line, or a copy
+that was received earlier but arrived later), and the sink appends them to a
+change log.  A redelivered file changes nothing.  Accepted and quarantined
+lines are read from the newest logged copy per identity, validated by the
+same rules as the batch job, so each line counts once however files arrive
+and however often the job restarts.
+
+**Lateness alerts.**  The same state judges every line on its first copy;
+each batch appends the verdict of the identities it changed to the alert
+table, so a redelivery never raises a second alert.
+
+**Change feed.**  The deciding change per location id (latest ``changed_at``,
+then ``change_id``) is kept in stream state; each batch logs the ids whose
+deciding change moved, so a late change never wins over a newer one and a
+redelivered change is a no-op.  The current master is the base master with
+the newest logged change per id applied.
 """
 
 from __future__ import annotations
@@ -22,11 +29,12 @@ from sightline import columns as C
 from sightline.functions import time as TM
 from sightline.functions.parsing import parse_timestamp
 from sightline.plans.landing import (LANDING_INGEST_DETECTIONS_SQL, LATE_ARRIVALS_LANDING_SQL,
-                                     accepted_lines, rejected_lines, validate)
+                                     accepted_lines, rejected_lines, with_reason)
 from sightline.plans.master import CHANGE_ORDER, MASTER_UPSERT_FROM_CHANGES_SQL
 from sightline.plans.ods import valid_locations
 from sightline.session import work_dir
-from sightline.sources import keyed, tables
+from sightline.sources import tables
+from sightline.streaming.changelog import append_epoch, keyed_winners, latest
 from sightline.streaming.runner import run_to_end, start_batches, stream_table
 
 LINE_ID = ["source_file", "line_no"]
@@ -34,10 +42,9 @@ LINE_ID = ["source_file", "line_no"]
 
 # --- Landing lines ------------------------------------------------------------
 
-def merge_landing_batch(spark: SparkSession, batch: DataFrame, lines_path: str) -> None:
-    """Merge a batch of raw lines, keeping the earliest copy per identity with its verdict."""
-    keyed.upsert(spark, lines_path, validate(batch), LINE_ID, order_by=["received_at"],
-                 keep="first")
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Per line identity, the copy received first (kept in stream state)."""
+    return keyed_winners(stream, LINE_ID, ["received_at"], keep="first")
 
 
 def start_landing_ingest(spark: SparkSession, source_dir: str, out_dir: str,
@@ -46,25 +53,33 @@ def start_landing_ingest(spark: SparkSession, source_dir: str, out_dir: str,
                           max_files_per_trigger=max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        merge_landing_batch(batch.sparkSession, batch, f"{out_dir}/lines")
+        append_epoch(with_reason(batch), f"{out_dir}/lines", epoch)
 
-    return start_batches(stream, handle, f"{out_dir}/checkpoint", available_now)
+    return start_batches(first_copies(stream), handle, f"{out_dir}/checkpoint", available_now,
+                         output_mode="update")
+
+
+def _lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    lines = latest(spark, f"{out_dir}/lines", LINE_ID)
+    if lines is None:
+        return with_reason(spark.createDataFrame([], C.LANDING_SCHEMA))
+    return lines
 
 
 def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """Accepted lines, typed: the detections table of the stream."""
-    return accepted_lines(keyed.read(spark, f"{out_dir}/lines"))
+    return accepted_lines(_lines(spark, out_dir))
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rejected lines with the first failing column as reason."""
-    return rejected_lines(keyed.read(spark, f"{out_dir}/lines"))
+    return rejected_lines(_lines(spark, out_dir))
 
 
 # --- Lateness alerts ------------------------------------------------------------
 
-def judge_lateness(batch: DataFrame, allowance_seconds: int) -> DataFrame:
-    parsed = batch.select(*LINE_ID, "received_at",
+def judge_lateness(lines: DataFrame, allowance_seconds: int) -> DataFrame:
+    parsed = lines.select(*LINE_ID, "received_at",
                           parse_timestamp(C.DETECTED_AT).alias(C.DETECTED_AT))
     lag = TM.micros_between(C.DETECTED_AT, "received_at")
     return parsed.select(
@@ -81,55 +96,56 @@ def start_late_alerts(spark: SparkSession, source_dir: str, out_dir: str,
                           max_files_per_trigger=max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        keyed.upsert(batch.sparkSession, f"{out_dir}/judged", judge_lateness(batch, allowance_seconds),
-                     LINE_ID, order_by=["received_at"], keep="first")
+        append_epoch(judge_lateness(batch, allowance_seconds), f"{out_dir}/alerts", epoch)
 
-    return start_batches(stream, handle, f"{out_dir}/checkpoint", available_now)
+    return start_batches(first_copies(stream), handle, f"{out_dir}/checkpoint", available_now,
+                         output_mode="update")
 
 
 def alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    judged = keyed.read(spark, f"{out_dir}/judged")
+    judged = latest(spark, f"{out_dir}/alerts", LINE_ID)
+    if judged is None:
+        judged = judge_lateness(spark.createDataFrame([], C.LANDING_SCHEMA), 0)
     return judged.where(F.col("is_alert")).select(*LINE_ID, "received_at", C.DETECTED_AT,
                                                    "lag_seconds")
 
 
 # --- Change feed ------------------------------------------------------------
 
-def initial_master(master: DataFrame) -> DataFrame:
-    return valid_locations(master).select(
-        C.LOCATION_ID, C.LOCATION_NAME,
-        F.lit(None).cast("timestamp_ntz").alias("changed_at"),
-        F.lit(None).cast("long").alias("change_id"),
-        F.lit(False).alias("removed"))
-
+def deciding_changes(stream: DataFrame) -> DataFrame:
+    """Per location id, its latest change by (changed_at, change_id), kept in stream state."""
+    return keyed_winners(stream, [C.LOCATION_ID], CHANGE_ORDER, keep="last")
 
-def change_rows(changes: DataFrame) -> DataFrame:
-    return changes.select(
-        C.LOCATION_ID,
-        F.when(F.col("change_type") == "upsert", F.col(C.LOCATION_NAME)).alias(C.LOCATION_NAME),
-        "changed_at", "change_id",
-        (F.col("change_type") != "upsert").alias("removed"))
 
-
-def start_master_changes(spark: SparkSession, source_dir: str, master: DataFrame, out_dir: str,
+def start_master_changes(spark: SparkSession, source_dir: str, out_dir: str,
                          available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Merge the change feed into ``out_dir/master``, created from ``master`` on first start."""
-    path = f"{out_dir}/master"
-    if not keyed.exists(spark, path):
-        keyed.write(initial_master(master), path, [C.LOCATION_ID])
+    """Log the deciding change per location id into ``out_dir/changes``."""
     stream = stream_table(spark, source_dir, "location_changes",
                           max_files_per_trigger=max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        keyed.upsert(batch.sparkSession, path, change_rows(batch), [C.LOCATION_ID],
-                     order_by=CHANGE_ORDER, keep="last")
+        append_epoch(batch, f"{out_dir}/changes", epoch)
+
+    return start_batches(deciding_changes(stream), handle, f"{out_dir}/checkpoint",
+                         available_now, output_mode="update")
+
 
-    return start_batches(stream, handle, f"{out_dir}/checkpoint", available_now)
+def current_master(spark: SparkSession, out_dir: str, master: DataFrame) -> DataFrame:
+    """The valid master with each id's deciding change applied."""
+    base = valid_locations(master).select(C.LOCATION_ID, F.col(C.LOCATION_NAME).alias("__old"))
+    changes = latest(spark, f"{out_dir}/changes", [C.LOCATION_ID])
+    if changes is None:
+        return base.select(C.LOCATION_ID, F.col("__old").alias(C.LOCATION_NAME))
+    last = changes.select(C.LOCATION_ID, "change_type", F.col(C.LOCATION_NAME).alias("__new"))
+    merged = base.join(last, C.LOCATION_ID, "full")
+    keep = F.col("change_type").isNull() | (F.col("change_type") == "upsert")
+    name = F.when(F.col("change_type") == "upsert", F.col("__new")).otherwise(F.col("__old"))
+    return merged.where(keep).select(C.LOCATION_ID, name.alias(C.LOCATION_NAME))
 
 
-def current_master(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = keyed.read(spark, f"{out_dir}/master")
-    return rows.where(~F.col("removed")).select(C.LOCATION_ID, C.LOCATION_NAME)
+def write_current_master(spark: SparkSession, out_dir: str, master: DataFrame, path: str) -> None:
+    """Write the current master as a new table version at ``path``."""
+    current_master(spark, out_dir, master).write.mode("overwrite").parquet(path)
 
 
 # --- Jobs over the named tables ---------------------------------------------
@@ -149,9 +165,8 @@ def stream_late_detection_alerts(spark: SparkSession, tables_dir: str,
 
 def stream_master_changes_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = work_dir(spark, "stream-master")
-    master = tables.locations(spark, tables_dir)
-    run_to_end(start_master_changes(spark, tables_dir, master, out_dir))
-    return current_master(spark, out_dir)
+    run_to_end(start_master_changes(spark, tables_dir, out_dir))
+    return current_master(spark, out_dir, tables.locations(spark, tables_dir))
 
 
 # --- Reference SQL (DuckDB): once every file is processed --------------------

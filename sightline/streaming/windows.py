@@ -4,8 +4,8 @@ The stream is reduced to distinct (location id, hour window, detection id)
 triples by Spark's streaming deduplication, then counted per (location id,
 window) by a streaming aggregation in update mode: each micro-batch emits
 only the windows whose count changed, with their new total.  Those rows are
-merged into a keyed result table, newer batches winning, so a replayed batch
-writes the same totals again.
+appended to a change log partitioned by batch, and the result is the newest
+logged total per window; a replayed batch rewrites its own partition.
 
 No watermark is set, because late rows must still be counted however late
 they are; the deduplication and aggregation state therefore grows with the
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sightline import columns as C
 from sightline.session import work_dir
-from sightline.sources import keyed
+from sightline.streaming.changelog import append_epoch, latest
 from sightline.streaming.runner import run_to_end, start_batches, stream_table
 
 KEYS = [C.LOCATION_ID, "window_start"]
@@ -47,17 +47,18 @@ def start_hourly_counts(spark: SparkSession, source_dir: str, out_dir: str,
                           max_files_per_trigger=max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(epoch).cast("long"))
-        keyed.upsert(batch.sparkSession, f"{out_dir}/windows", rows, KEYS,
-                     order_by=["batch_id"], keep="last")
+        append_epoch(batch, f"{out_dir}/windows", epoch)
 
     return start_batches(hourly_distinct(stream), handle, f"{out_dir}/checkpoint",
                          available_now, output_mode="update")
 
 
 def hourly_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return keyed.read(spark, f"{out_dir}/windows").select(
-        C.LOCATION_ID, "window_start", "window_end", "detections")
+    rows = latest(spark, f"{out_dir}/windows", KEYS)
+    if rows is None:
+        return spark.createDataFrame([], f"{C.LOCATION_ID} long, window_start timestamp_ntz, "
+                                         "window_end timestamp_ntz, detections long")
+    return rows.select(C.LOCATION_ID, "window_start", "window_end", "detections")
 
 
 def stream_hourly_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

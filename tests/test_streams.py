@@ -61,34 +61,64 @@ def land_in_two_runs(spark, name, start, tables_dir, reverse=False):
 
 
 @pytest.mark.parametrize("reverse", [False, True])
-def test_store_and_counts_survive_a_restart(spark, reverse):
+def test_store_survives_a_restart(spark, reverse):
     tables_dir = data_dir("odd")
     loc = spark.read.parquet(f"{tables_dir}/geo_locations.parquet")
     out = land_in_two_runs(
         spark, "camera_detections",
-        lambda src, o: detections.start_detections_to_store(
-            spark, src, loc, o, counts=True, report_path=f"{o}/report", max_files_per_trigger=1),
+        lambda src, o: detections.start_detections_to_store(spark, src, loc, o,
+                                                            max_files_per_trigger=1),
         tables_dir, reverse)
-    assert as_bag(detections.read_store(spark, f"{out}/store").collect()) == \
+    assert as_bag(detections.read_store(spark, out).collect()) == \
         as_bag(duckdb_result(ods.CLEAN_ODS_SQL, tables_dir)[1])
+
+
+@pytest.mark.parametrize("reverse", [False, True])
+def test_counts_and_report_survive_a_restart(spark, reverse):
+    tables_dir = data_dir("odd")
+    loc = spark.read.parquet(f"{tables_dir}/geo_locations.parquet")
+    out = land_in_two_runs(
+        spark, "camera_detections",
+        lambda src, o: detections.start_running_counts(
+            spark, src, loc, o, report_path=f"{o}/report", max_files_per_trigger=1),
+        tables_dir, reverse)
     assert as_bag(detections.ranked_from_counts(spark, out).collect()) == \
         as_bag(duckdb_result(reports.RANKED_LOCATION_ITEMS_SQL, tables_dir)[1])
     assert as_bag(spark.read.parquet(f"{out}/report").collect()) == \
         as_bag(duckdb_result(reports.TOP_ITEMS_REPORT_SQL, tables_dir)[1])
 
 
-def test_replayed_batch_leaves_counts_unchanged(spark, scratch):
-    tables_dir = data_dir("odd")
-    loc = spark.read.parquet(f"{tables_dir}/geo_locations.parquet")
-    det = spark.read.parquet(f"{tables_dir}/camera_detections.parquet")
-    handler = detections.DetectionBatches(loc, f"{scratch}/store", f"{scratch}/counts")
-    first, second = det.randomSplit([0.5, 0.5], seed=4)
-    handler(first, 0)
-    handler(second, 1)
+def test_replayed_count_batch_leaves_counts_unchanged(spark, scratch):
+    loc = spark.createDataFrame([(1, "A"), (2, "B")], "geographical_location_oid long, "
+                                                      "geographical_location string")
+    names = detections.LocationNames(loc)
+    sink = detections.CountBatches(names, f"{scratch}/counts")
+    schema = detections.CHANGE_SCHEMA
+    first = spark.createDataFrame([("1", "car", None, None, False), ("2", "bus", None, None, False),
+                                   ("9", "car", None, None, False)], schema)
+    moved = spark.createDataFrame([("2", "car", "1", "car", True)], schema)
+    sink(first, 0)
+    sink(moved, 1)
     once = as_bag(detections.ranked_from_counts(spark, scratch).collect())
-    handler(second, 1)
+    sink(moved, 1)
     assert as_bag(detections.ranked_from_counts(spark, scratch).collect()) == once
-    assert once == as_bag(duckdb_result(reports.RANKED_LOCATION_ITEMS_SQL, tables_dir)[1])
+    assert once == as_bag([("B", "bus", 1, 1), ("B", "car", 1, 2), ("not found", "car", 1, 3)])
+
+
+def test_order_key_sorts_like_the_keep_first_order(spark):
+    import datetime as dt
+    rows = [(None, 1, 1, "a"), (dt.datetime(2026, 1, 1), 5, None, "b"),
+            (dt.datetime(2026, 1, 1), 5, 3, None), (dt.datetime(2026, 1, 1), 5, 3, "b"),
+            (dt.datetime(2025, 12, 31, 23, 59), -7, 3, "z"), (dt.datetime(2026, 1, 1), None, 1, "a"),
+            (dt.datetime(2026, 1, 1), 5, 3, "B"), (dt.datetime(2026, 1, 1), 5, 3, "b\u00e9")]
+    df = spark.createDataFrame(rows, "timestamp_detected timestamp_ntz, geographical_location_oid "
+                                     "long, video_camera_oid long, item_name string")
+    by_key = [r[:-1] for r in sorted(df.select("*", detections.order_key().alias("k")).collect(),
+                                     key=lambda r: r[-1])]
+
+    def natural(r):
+        return tuple((v is None, v) for v in r)
+    assert by_key == sorted(rows, key=natural)
 
 
 @pytest.mark.parametrize("reverse", [False, True])
@@ -104,15 +134,26 @@ def test_landing_stream_is_exactly_once_across_restarts(spark, reverse):
         as_bag(duckdb_result(landing.LANDING_QUARANTINE_SQL, tables_dir)[1])
 
 
+@pytest.mark.parametrize("reverse", [False, True])
+def test_late_alerts_judge_the_first_copy_across_restarts(spark, reverse):
+    tables_dir = data_dir("odd")
+    out = land_in_two_runs(
+        spark, "detection_landing",
+        lambda src, o: feeds.start_late_alerts(spark, src, o, max_files_per_trigger=1),
+        tables_dir, reverse)
+    assert as_bag(feeds.alerts(spark, out).collect()) == \
+        as_bag(duckdb_result(feeds.STREAM_LATE_DETECTION_ALERTS_SQL, tables_dir)[1])
+
+
 @pytest.mark.parametrize("reverse", [False, True])
 def test_change_feed_stream_ignores_order_and_redelivery(spark, reverse):
     tables_dir = data_dir("odd")
     loc = spark.read.parquet(f"{tables_dir}/geo_locations.parquet")
     out = land_in_two_runs(
         spark, "location_changes",
-        lambda src, o: feeds.start_master_changes(spark, src, loc, o, max_files_per_trigger=1),
+        lambda src, o: feeds.start_master_changes(spark, src, o, max_files_per_trigger=1),
         tables_dir, reverse)
-    assert as_bag(feeds.current_master(spark, out).collect()) == \
+    assert as_bag(feeds.current_master(spark, out, loc).collect()) == \
         as_bag(duckdb_result(master.MASTER_UPSERT_FROM_CHANGES_SQL, tables_dir)[1])
 
 
