@@ -53,11 +53,13 @@ def fits_broadcast(df: DataFrame, max_bytes: int | None = None) -> bool:
 def lookup_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
                 label_cols: Sequence[str] = (), missing: str = "not found",
                 broadcast: bool | None = None, right_unique: bool = False,
-                suffix: str = "_joined") -> DataFrame:
+                suffix: str = "_joined", null_matches: bool = True) -> DataFrame:
     """Left columns, then right columns; at most one right row per left row.
 
     ``broadcast``: ``True`` forces a broadcast (the caller vouches for the
     size), ``False`` forbids it, ``None`` measures the right side first.
+    ``null_matches``: whether a NULL key matches a NULL key (it does by
+    default); with ``False`` a NULL key is always a miss.
     """
     require_columns(left, [left_on], "left join column")
     require_columns(right, [right_on], "right join column")
@@ -92,7 +94,11 @@ def lookup_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
         right_side = F.broadcast(right_side)
 
     key_right = renames.get(right_on, right_on)
-    joined = left.join(right_side, left[left_on].eqNullSafe(right_side[key_right]), "left")
+    if null_matches:
+        cond = left[left_on].eqNullSafe(right_side[key_right])
+    else:
+        cond = left[left_on] == right_side[key_right]
+    joined = left.join(right_side, cond, "left")
 
     label_names = {renames.get(c, c) for c in label_cols}
     hit = F.col(marker).isNotNull()

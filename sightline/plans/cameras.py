@@ -37,14 +37,9 @@ def enrich_with_camera(ods: DataFrame, cams: DataFrame) -> DataFrame:
     when its measured size fits the session's budget.
     """
     right = cams.select(C.CAMERA_ID, "camera_model", "status", CAMERA_LOCATION)
-    real = ods.where(F.col(C.CAMERA_ID).isNotNull())
-    unknown = ods.where(F.col(C.CAMERA_ID).isNull())
-    joined = lookup_join(real, right, C.CAMERA_ID, C.CAMERA_ID, right_unique=True)
-    cols = ods.columns + ["camera_model", "status", CAMERA_LOCATION]
-    empty = [F.lit(None).cast("string").alias("camera_model"),
-             F.lit(None).cast("string").alias("status"),
-             F.lit(None).cast("long").alias(CAMERA_LOCATION)]
-    return joined.select(*cols).unionByName(unknown.select(*ods.columns, *empty))
+    joined = lookup_join(ods, right, C.CAMERA_ID, C.CAMERA_ID, right_unique=True,
+                         null_matches=False)
+    return joined.select(*ods.columns, "camera_model", "status", CAMERA_LOCATION)
 
 
 def ods_with_camera(spark: SparkSession, tables_dir: str) -> DataFrame:
