@@ -65,6 +65,32 @@ def detections_by_camera_status(spark: SparkSession, tables_dir: str) -> DataFra
         F.count_distinct(C.CAMERA_ID).alias("cameras"))
 
 
+def clean_status(c):
+    """Camera status trimmed and lower-cased; NULL and empty text read 'unknown'."""
+    text = F.lower(F.trim(c))
+    return F.when(c.isNull() | (text == ""), F.lit("unknown")).otherwise(text)
+
+
+def camera_status_clean_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid detections per cleaned camera status.
+
+    Unlike ``detections_by_camera_status``, stray case and spaces in the
+    status text do not split groups, so the counts answer "how many
+    detections came from retired cameras" directly.  Detections whose camera
+    id has no camera row (or is NULL) read 'no camera'; a camera row with a
+    NULL or empty status reads 'unknown'.
+    """
+    cams = _camera_lookup(spark, tables_dir).select(C.CAMERA_ID, "status")
+    joined = lookup_join(load_ods(spark, tables_dir).select(C.DETECTION_ID, C.CAMERA_ID), cams,
+                         C.CAMERA_ID, C.CAMERA_ID, label_cols=["status"], missing="no camera",
+                         right_unique=True, null_matches=False)
+    hit = F.col(C.CAMERA_ID + "_joined").isNotNull()
+    status = F.when(hit, clean_status(F.col("status"))).otherwise(F.lit("no camera"))
+    return (joined.groupBy(status.alias("status"))
+                  .agg(F.count(F.lit(1)).alias("detections"),
+                       F.count_distinct(C.CAMERA_ID).alias("cameras")))
+
+
 def detections_before_install(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid detections timed before their camera's current install time."""
     det = valid_detections(tables.detections(spark, tables_dir)).where(
@@ -129,6 +155,14 @@ FROM valid_detections d JOIN current_cameras c ON d.video_camera_oid = c.video_c
 WHERE d.timestamp_detected IS NOT NULL AND c.installed_at IS NOT NULL
   AND c.installed_at > d.timestamp_detected"""
 
+CAMERA_STATUS_CLEAN_COUNTS_SQL = "WITH " + CLEAN_ODS_CTE + ",\n" + CURRENT_CAMERAS_CTE + """
+SELECT CASE WHEN c.video_camera_oid IS NULL THEN 'no camera'
+            WHEN c.status IS NULL OR trim(c.status) = '' THEN 'unknown'
+            ELSE lower(trim(c.status)) END AS status,
+       count(*) AS detections, count(DISTINCT o.video_camera_oid) AS cameras
+FROM clean_ods o LEFT JOIN current_cameras c ON o.video_camera_oid = c.video_camera_oid
+GROUP BY 1"""
+
 LOCATION_COMPONENTS_VIA_CAMERAS_SQL = """
 WITH RECURSIVE pairs AS (
   SELECT DISTINCT video_camera_oid AS cam, geographical_location_oid AS loc FROM (

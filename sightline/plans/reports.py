@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline import columns as C
+from sightline.functions import time as TM
 from sightline.operators.common import as_list, sort_columns
 from sightline.operators.ranking import add_rank, rank_order, top_n, top_n_per_group
 from sightline.operators.relational import count_by, share_of
@@ -150,6 +151,21 @@ def counts_by_location_id(spark: SparkSession, tables_dir: str) -> DataFrame:
         C.LOCATION_ID, C.LOCATION_NAME, C.ITEM, "count")
 
 
+def daily_top_items_report(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Per detection day, the N most frequent (location name, item) pairs.
+
+    The same report as ``top_items_report`` for each calendar day of the
+    clean store (detections without a time are left out), for trend views.
+    Counts are a partial aggregation per (day, location, item); the per-day
+    ranking keeps at most N rows per day in each task before the shuffle.
+    """
+    ods = load_ods(spark, tables_dir).where(F.col(C.DETECTED_AT).isNotNull())
+    counted = count_by(ods.withColumn("day", TM.day_of(C.DETECTED_AT)), ["day"] + REPORT_GROUP)
+    order = (sort_columns(counted, ["count"], False)
+             + sort_columns(counted, REPORT_GROUP, True))
+    return top_n_per_group(counted, ["day"], order, n).select("day", *REPORT_GROUP, "count", "rank")
+
+
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
 COUNT_BY_LOCATION_ITEM_SQL = "WITH " + CLEAN_ODS_CTE + """
@@ -214,6 +230,15 @@ SELECT CAST(CASE grouping(geographical_location, item_name) WHEN 0 THEN 2 WHEN 1
        geographical_location, item_name, count(*) AS "count"
 FROM clean_ods GROUP BY ROLLUP (geographical_location, item_name)"""
 
+DAILY_TOP_ITEMS_REPORT_SQL = "WITH " + CLEAN_ODS_CTE + """
+SELECT * FROM (
+  SELECT CAST(timestamp_detected AS DATE) AS day, geographical_location, item_name,
+         count(*) AS "count",
+         CAST(row_number() OVER (PARTITION BY CAST(timestamp_detected AS DATE)
+                                 ORDER BY count(*) DESC, geographical_location ASC NULLS LAST,
+                                          item_name ASC NULLS LAST) AS INTEGER) AS "rank"
+  FROM clean_ods WHERE timestamp_detected IS NOT NULL GROUP BY 1, 2, 3) WHERE "rank" <= 10"""
+
 COUNTS_BY_LOCATION_ID_SQL = "WITH " + CLEAN_ODS_CTE + """
 SELECT geographical_location_oid, geographical_location, item_name, count(*) AS "count"
 FROM clean_ods GROUP BY geographical_location_oid, geographical_location, item_name"""

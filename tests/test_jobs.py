@@ -72,3 +72,32 @@ def test_accepted_and_quarantined_lines_partition_the_identities(spark):
     distinct = duckdb_result("SELECT count(*) FROM (SELECT DISTINCT source_file, line_no "
                              "FROM detection_landing)", tables_dir)[1][0][0]
     assert ok.count() + bad.count() == distinct
+
+
+def test_store_and_master_versions_replace_the_previous_ones(spark, scratch):
+    from sightline.plans import master, ods
+    tables_dir = data_dir("odd")
+    store_path, master_path = f"{scratch}/store", f"{scratch}/master"
+    full = ods.clean_ods(spark, tables_dir)
+    ods.write_ods(full.limit(5), store_path)
+    ods.write_ods(full, store_path)
+    assert as_bag(spark.read.parquet(store_path).collect()) == \
+        as_bag(duckdb_result(ods.CLEAN_ODS_SQL, tables_dir)[1])
+    current = master.master_upsert_from_changes(spark, tables_dir)
+    master.write_master(current.limit(3), master_path)
+    master.write_master(current, master_path)
+    assert as_bag(spark.read.parquet(master_path).collect()) == \
+        as_bag(duckdb_result(master.MASTER_UPSERT_FROM_CHANGES_SQL, tables_dir)[1])
+
+
+def test_change_feed_applied_twice_gives_the_same_master(spark):
+    from sightline.plans import master
+    tables_dir = data_dir("odd")
+    changes = spark.read.parquet(f"{tables_dir}/location_changes.parquet")
+    loc = spark.read.parquet(f"{tables_dir}/geo_locations.parquet")
+    once = master.apply_changes(loc, changes)
+    twice = master.apply_changes(loc, changes.unionByName(changes))
+    assert as_bag(once.collect()) == as_bag(twice.collect())
+    # Feeding the result back as the master with the same changes is stable too.
+    again = master.apply_changes(once, changes)
+    assert as_bag(again.collect()) == as_bag(once.collect())

@@ -61,6 +61,8 @@ CASES = [
     (landing.late_arrivals_landing, landing.LATE_ARRIVALS_LANDING_SQL),
     (landing.verified_share_by_location, landing.VERIFIED_SHARE_BY_LOCATION_SQL),
     (landing.confidence_by_item, landing.CONFIDENCE_BY_ITEM_SQL),
+    (reports.daily_top_items_report, reports.DAILY_TOP_ITEMS_REPORT_SQL),
+    (cameras.camera_status_clean_counts, cameras.CAMERA_STATUS_CLEAN_COUNTS_SQL),
 ]
 
 
