@@ -39,8 +39,6 @@ TYPED_LANDING_SCHEMA = T.StructType([
     T.StructField("verified", T.BooleanType()),
 ])
 
-INGESTED_COLUMNS = ["source_file", "line_no", "received_at", C.LOCATION_ID, C.CAMERA_ID,
-                    C.DETECTION_ID, C.ITEM, C.DETECTED_AT]
 QUARANTINE_COLUMNS = ["source_file", "line_no", "received_at", "reason"]
 
 

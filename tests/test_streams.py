@@ -165,3 +165,28 @@ def test_hourly_windows_count_late_rows_across_restarts(spark):
         tables_dir, reverse=True)
     assert as_bag(windows.hourly_windows(spark, out).collect()) == \
         as_bag(duckdb_result(windows.STREAM_HOURLY_LOCATION_COUNTS_SQL, tables_dir)[1])
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    from sightline.streaming import changelog
+    log, folded = f"{scratch}/log", f"{scratch}/folded"
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    second = spark.createDataFrame([(2, "c"), (3, "d")], "k long, v string")
+    changelog.append_epoch(first, log, 0)
+    changelog.append_epoch(second, log, 1)
+    changelog.append_epoch(second, log, 1)
+    want = [(1, "a"), (2, "c"), (3, "d")]
+    assert as_bag(changelog.latest(spark, log, ["k"]).collect()) == as_bag(want)
+    changelog.compact(spark, log, ["k"], folded)
+    assert as_bag(changelog.latest(spark, folded, ["k"]).collect()) == as_bag(want)
+    assert {r[0] for r in spark.read.parquet(folded).select("epoch").distinct().collect()} == {1}
+
+
+def test_current_master_is_written_as_a_table(spark, scratch):
+    tables_dir = data_dir("odd")
+    loc = spark.read.parquet(f"{tables_dir}/geo_locations.parquet")
+    out = f"{scratch}/stream"
+    feeds.start_master_changes(spark, tables_dir, out).awaitTermination()
+    feeds.write_current_master(spark, out, loc, f"{scratch}/master")
+    assert as_bag(spark.read.parquet(f"{scratch}/master").collect()) == \
+        as_bag(duckdb_result(master.MASTER_UPSERT_FROM_CHANGES_SQL, tables_dir)[1])
