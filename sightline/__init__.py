@@ -7,4 +7,13 @@ top of it.  Every operator is a DataFrame-in, DataFrame-out function built
 from Spark's own expressions, so Catalyst plans the whole job.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run inside tasks (text normalization,
+# heavy-hitter summaries, stream state) are shipped with the task, so the
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

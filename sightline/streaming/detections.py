@@ -2,36 +2,30 @@
 
 **Store.**  The valid row per detection id is kept in Spark's state store by
 a streaming aggregation (:func:`keyed_winners`): each micro-batch emits the
-ids whose valid row changed, which are named against the static location
-master and appended to the store's change log.  The store is the newest
-logged row per id.
+ids it touched with their current valid row, which are named against the
+static location master and appended to the store's change log
+(``store/epoch=<batch>``).  The store is the newest logged row per id.
 
 **Running counts.**  A count per (location name, item) moves when an id's
-valid row moves to another group, so the old row must be known.  A
-``applyInPandasWithState`` operator keyed by detection id keeps the current
-row's order key, location id and item, and emits (new group, old group) only
-when a batch brings a row that comes first.  Order keys are built in the JVM
-as text that sorts like the keep-first order (NULL flags and fixed-width
-numbers), so Python compares strings and never converts ids to floats.  Each
-batch's +1/-1 deltas are written to ``deltas/epoch=e`` and the snapshot
-``snapshots/epoch=e`` = the previous snapshot plus those deltas; a replayed
-batch recomputes the same state changes and overwrites the same partitions.
-The report, when asked for, is rewritten as one Parquet file after every
-batch.
+valid row moves to another group, so each batch also looks up the previous
+row of every id it touched: the newest logged row from *earlier* epochs
+(partition pruning on the epoch, a broadcast semi join on the touched ids,
+only the id, name and item columns read).  The batch's +1 (new row) and -1
+(previous row) per group are the deltas; the snapshot
+``counts/snapshots/epoch=e`` is the previous snapshot plus those deltas.
+Because the lookup reads only earlier epochs and every write replaces its
+own epoch partition, a replayed batch writes the same deltas and snapshot
+again.  The report, when asked for, is rewritten as one Parquet file from the
+snapshot after every batch.  No Python runs per key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from sightline import columns as C
-from sightline.functions import time as TM
 from sightline.operators.lookup import fits_broadcast, lookup_join
 from sightline.operators.ranking import add_rank, rank_order, top_n
 from sightline.plans.ods import CLEAN_ODS_SQL, valid_locations
@@ -39,7 +33,7 @@ from sightline.plans.reports import RANKED_LOCATION_ITEMS_SQL, REPORT_GROUP, TOP
 from sightline.session import work_dir
 from sightline.sources import tables
 from sightline.sources.parquet import write_table
-from sightline.streaming.changelog import EPOCH, append_epoch, keyed_winners, latest
+from sightline.streaming.changelog import EPOCH, append_epoch, keyed_winners, latest, read_log
 from sightline.streaming.runner import run_to_end, start_batches, stream_table
 
 
@@ -58,77 +52,7 @@ class LocationNames:
         return joined.drop(C.LOCATION_ID + "_joined")
 
 
-# --- The store --------------------------------------------------------------
-
-def start_detections_to_store(spark: SparkSession, source_dir: str, master: DataFrame,
-                              out_dir: str, available_now: bool = True,
-                              max_files_per_trigger: int | None = None):
-    """Keep ``out_dir/store`` (a change log of valid rows) current from ``source_dir``."""
-    stream = stream_table(spark, source_dir, "camera_detections",
-                          max_files_per_trigger=max_files_per_trigger)
-    winners = keyed_winners(stream, [C.DETECTION_ID], [C.DETECTED_AT], keep="first")
-    names = LocationNames(master)
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        append_epoch(names.name(batch).select(*C.ODS_COLUMNS), f"{out_dir}/store", epoch)
-
-    return start_batches(winners, handle, f"{out_dir}/checkpoint", available_now,
-                         output_mode="update")
-
-
-def read_store(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = latest(spark, f"{out_dir}/store", [C.DETECTION_ID])
-    if rows is None:
-        return spark.createDataFrame([], C.DETECTION_SCHEMA).withColumn(
-            C.LOCATION_NAME, F.lit(None).cast("string"))
-    return rows.select(*C.ODS_COLUMNS)
-
-
-# --- Running counts ----------------------------------------------------------
-
-def _text_of_long(c: Column) -> Column:
-    """'1' for NULL, else '0' and the value shifted to 20 non-negative digits."""
-    offset = F.lit("9223372036854775808").cast("decimal(20,0)")
-    shifted = c.cast("decimal(20,0)") + offset
-    return F.when(c.isNull(), F.lit("1")).otherwise(
-        F.concat(F.lit("0"), F.lpad(shifted.cast("string"), 20, "0")))
-
-
-def order_key() -> Column:
-    """Text that sorts like (time, location id, camera id, item), NULLs last.
-
-    Every part but the last has a fixed width once its NULL flag is known, so
-    comparing two keys compares the parts in order; the item comes last and
-    compares by code point.
-    """
-    item = F.col(C.ITEM)
-    return F.concat(_text_of_long(TM.epoch_micros(C.DETECTED_AT)),
-                    _text_of_long(F.col(C.LOCATION_ID)),
-                    _text_of_long(F.col(C.CAMERA_ID)),
-                    F.when(item.isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), item)))
-
-
-CHANGE_SCHEMA = ("location_text string, item_name string, old_location_text string, "
-                 "old_item_name string, had_old boolean")
-STATE_SCHEMA = "order_key string, location_text string, item_name string"
-
-
-def keep_first_changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per detection id: emit (new group, old group) when a row comes first."""
-    best = None
-    for pdf in batches:
-        for row in zip(pdf["order_key"], pdf["location_text"], pdf["item_name"]):
-            if best is None or row[0] < best[0]:
-                best = row
-    old = state.get if state.exists else None
-    if best is None or (old is not None and old[0] <= best[0]):
-        return
-    state.update(best)
-    yield pd.DataFrame({"location_text": [best[1]], "item_name": [best[2]],
-                        "old_location_text": [old[1] if old else None],
-                        "old_item_name": [old[2] if old else None],
-                        "had_old": [old is not None]})
-
+# --- Store, counts and report ------------------------------------------------
 
 def _snapshots(counts_dir: str) -> str:
     return f"{counts_dir}/snapshots"
@@ -148,53 +72,86 @@ def latest_snapshot(spark: SparkSession, counts_dir: str, before: int | None = N
     return snaps.where(F.col(EPOCH) == newest).select(*REPORT_GROUP, "count")
 
 
-class CountBatches:
-    """The ``foreachBatch`` handler turning group changes into count snapshots."""
+def previous_rows(spark: SparkSession, store_log: str, ids: DataFrame, epoch: int) -> DataFrame | None:
+    """Per touched id, its newest logged row from epochs before ``epoch``."""
+    log = read_log(spark, store_log)
+    if log is None:
+        return None
+    earlier = log.where(F.col(EPOCH) < epoch).select(C.DETECTION_ID, *REPORT_GROUP, EPOCH)
+    touched = F.broadcast(ids) if fits_broadcast(ids) else ids
+    mine = earlier.join(touched, C.DETECTION_ID, "left_semi")
+    newest = F.row_number().over(Window.partitionBy(C.DETECTION_ID).orderBy(F.col(EPOCH).desc()))
+    return mine.withColumn("__newest", newest).where(F.col("__newest") == 1).drop("__newest", EPOCH)
 
-    def __init__(self, names: LocationNames, counts_dir: str, report_path: str | None = None,
-                 n: int = 10):
-        self.names = names
-        self.counts_dir = counts_dir
+
+class DetectionBatches:
+    """The ``foreachBatch`` handler: store log, and optionally counts and report."""
+
+    def __init__(self, master: DataFrame, out_dir: str, counts: bool = False,
+                 report_path: str | None = None, n: int = 10):
+        self.names = LocationNames(master)
+        self.store_log = f"{out_dir}/store"
+        self.counts_dir = f"{out_dir}/counts" if counts or report_path else None
         self.report_path = report_path
         self.n = n
 
-    def __call__(self, changes: DataFrame, epoch: int) -> None:
-        spark = changes.sparkSession
-        new = changes.select(F.col("location_text").cast("long").alias(C.LOCATION_ID),
-                             C.ITEM, F.lit(1).alias("delta"))
-        old = changes.where("had_old").select(
-            F.col("old_location_text").cast("long").alias(C.LOCATION_ID),
-            F.col("old_item_name").alias(C.ITEM), F.lit(-1).alias("delta"))
-        named = self.names.name(new.unionByName(old))
-        deltas = named.groupBy(*REPORT_GROUP).agg(F.sum("delta").cast("long").alias("delta"))
-        append_epoch(deltas, f"{self.counts_dir}/deltas", epoch)
-
-        written = spark.read.parquet(f"{self.counts_dir}/deltas").where(F.col(EPOCH) == epoch)
-        change = written.select(*REPORT_GROUP, F.col("delta").alias("count"))
-        previous = latest_snapshot(spark, self.counts_dir, before=epoch)
-        base = change if previous is None else previous.unionByName(change)
-        counts = (base.groupBy(*REPORT_GROUP).agg(F.sum("count").cast("long").alias("count"))
-                      .where(F.col("count") > 0))
-        append_epoch(counts, _snapshots(self.counts_dir), epoch)
+    def __call__(self, winners: DataFrame, epoch: int) -> None:
+        spark = winners.sparkSession
+        # The batch is read several times (lookup, deltas, log); keep it once.
+        named = self.names.name(winners).select(*C.ODS_COLUMNS).persist()
+        try:
+            if self.counts_dir:
+                self._count(spark, named, epoch)
+            append_epoch(named, self.store_log, epoch)
+        finally:
+            named.unpersist()
         if self.report_path:
             snapshot = latest_snapshot(spark, self.counts_dir)
             order = rank_order(snapshot, "count", False, REPORT_GROUP)
             report = top_n(snapshot, order, self.n).select(*REPORT_GROUP, "rank")
             write_table(report, self.report_path, single_file=True)
 
+    def _count(self, spark: SparkSession, named: DataFrame, epoch: int) -> None:
+        plus = named.select(*REPORT_GROUP, F.lit(1).alias("delta"))
+        old = previous_rows(spark, self.store_log, named.select(C.DETECTION_ID), epoch)
+        moves = plus if old is None else plus.unionByName(
+            old.select(*REPORT_GROUP, F.lit(-1).alias("delta")))
+        deltas = moves.groupBy(*REPORT_GROUP).agg(F.sum("delta").cast("long").alias("count"))
+        previous = latest_snapshot(spark, self.counts_dir, before=epoch)
+        base = deltas if previous is None else previous.unionByName(deltas)
+        counts = (base.groupBy(*REPORT_GROUP).agg(F.sum("count").cast("long").alias("count"))
+                      .where(F.col("count") > 0))
+        append_epoch(counts, _snapshots(self.counts_dir), epoch)
+
+
+def start_detections_to_store(spark: SparkSession, source_dir: str, master: DataFrame,
+                              out_dir: str, counts: bool = False, report_path: str | None = None,
+                              n: int = 10, available_now: bool = True,
+                              max_files_per_trigger: int | None = None):
+    """Keep ``out_dir/store`` (and optionally counts and a report) current from ``source_dir``."""
+    stream = stream_table(spark, source_dir, "camera_detections",
+                          max_files_per_trigger=max_files_per_trigger)
+    winners = keyed_winners(stream, [C.DETECTION_ID], [C.DETECTED_AT], keep="first")
+    handler = DetectionBatches(master, out_dir, counts, report_path, n)
+    return start_batches(winners, handler, f"{out_dir}/checkpoint", available_now,
+                         output_mode="update")
+
 
 def start_running_counts(spark: SparkSession, source_dir: str, master: DataFrame, out_dir: str,
                          report_path: str | None = None, n: int = 10,
                          available_now: bool = True, max_files_per_trigger: int | None = None):
     """Keep ranked counts (and optionally the top-N report file) current."""
-    stream = stream_table(spark, source_dir, "camera_detections",
-                          max_files_per_trigger=max_files_per_trigger)
-    keyed = stream.select(C.DETECTION_ID, order_key().alias("order_key"),
-                          F.col(C.LOCATION_ID).cast("string").alias("location_text"), C.ITEM)
-    changes = keyed.groupBy(C.DETECTION_ID).applyInPandasWithState(
-        keep_first_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    handler = CountBatches(LocationNames(master), f"{out_dir}/counts", report_path, n)
-    return start_batches(changes, handler, f"{out_dir}/checkpoint", available_now)
+    return start_detections_to_store(spark, source_dir, master, out_dir, counts=True,
+                                     report_path=report_path, n=n, available_now=available_now,
+                                     max_files_per_trigger=max_files_per_trigger)
+
+
+def read_store(spark: SparkSession, out_dir: str) -> DataFrame:
+    rows = latest(spark, f"{out_dir}/store", [C.DETECTION_ID])
+    if rows is None:
+        return spark.createDataFrame([], C.DETECTION_SCHEMA).withColumn(
+            C.LOCATION_NAME, F.lit(None).cast("string"))
+    return rows.select(*C.ODS_COLUMNS)
 
 
 def ranked_from_counts(spark: SparkSession, out_dir: str) -> DataFrame:

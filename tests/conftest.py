@@ -19,10 +19,10 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
                .config("spark.sql.warehouse.dir", os.path.join(work, "warehouse"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    # Use the checkpoint folder the session names; only an unset one gets a test folder.
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(os.path.join(work, "checkpoints"))
     yield session

@@ -1,5 +1,6 @@
 """Streaming jobs: final results against the batch answers, and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -91,34 +92,22 @@ def test_counts_and_report_survive_a_restart(spark, reverse):
 def test_replayed_count_batch_leaves_counts_unchanged(spark, scratch):
     loc = spark.createDataFrame([(1, "A"), (2, "B")], "geographical_location_oid long, "
                                                       "geographical_location string")
-    names = detections.LocationNames(loc)
-    sink = detections.CountBatches(names, f"{scratch}/counts")
-    schema = detections.CHANGE_SCHEMA
-    first = spark.createDataFrame([("1", "car", None, None, False), ("2", "bus", None, None, False),
-                                   ("9", "car", None, None, False)], schema)
-    moved = spark.createDataFrame([("2", "car", "1", "car", True)], schema)
+    schema = ("geographical_location_oid long, video_camera_oid long, detection_oid long, "
+              "item_name string, timestamp_detected timestamp_ntz")
+    sink = detections.DetectionBatches(loc, scratch, counts=True)
+    t = dt.datetime(2026, 1, 1)
+    # Batch 0 names three ids; batch 1 brings an earlier row for id 11, moving it
+    # from (A, car) to (B, car), and touches id 12 without changing it.
+    first = spark.createDataFrame([(1, 5, 10, "car", t), (2, 5, 11, "bus", t),
+                                   (9, 5, 12, "car", t)], schema)
+    second = spark.createDataFrame([(2, 5, 11, "car", t - dt.timedelta(hours=1)),
+                                    (9, 5, 12, "car", t)], schema)
     sink(first, 0)
-    sink(moved, 1)
+    sink(second, 1)
     once = as_bag(detections.ranked_from_counts(spark, scratch).collect())
-    sink(moved, 1)
+    sink(second, 1)
     assert as_bag(detections.ranked_from_counts(spark, scratch).collect()) == once
-    assert once == as_bag([("B", "bus", 1, 1), ("B", "car", 1, 2), ("not found", "car", 1, 3)])
-
-
-def test_order_key_sorts_like_the_keep_first_order(spark):
-    import datetime as dt
-    rows = [(None, 1, 1, "a"), (dt.datetime(2026, 1, 1), 5, None, "b"),
-            (dt.datetime(2026, 1, 1), 5, 3, None), (dt.datetime(2026, 1, 1), 5, 3, "b"),
-            (dt.datetime(2025, 12, 31, 23, 59), -7, 3, "z"), (dt.datetime(2026, 1, 1), None, 1, "a"),
-            (dt.datetime(2026, 1, 1), 5, 3, "B"), (dt.datetime(2026, 1, 1), 5, 3, "b\u00e9")]
-    df = spark.createDataFrame(rows, "timestamp_detected timestamp_ntz, geographical_location_oid "
-                                     "long, video_camera_oid long, item_name string")
-    by_key = [r[:-1] for r in sorted(df.select("*", detections.order_key().alias("k")).collect(),
-                                     key=lambda r: r[-1])]
-
-    def natural(r):
-        return tuple((v is None, v) for v in r)
-    assert by_key == sorted(rows, key=natural)
+    assert once == as_bag([("A", "car", 1, 1), ("B", "car", 1, 2), ("not found", "car", 1, 3)])
 
 
 @pytest.mark.parametrize("reverse", [False, True])
