@@ -3,11 +3,13 @@
 ``export_by_day`` writes the store partitioned into one folder per detection
 day, replacing only the days present in the data.
 
-``upsert_store`` merges a batch of detections into a stored clean store so that
-the result equals a full rebuild.  The store is a keyed table
-(:mod:`sightline.sources.keyed`) by detection id: a merge rewrites only the
-buckets the batch touches, and re-applying a batch rewrites them with the
-same rows.
+A **stored clean store** is kept as batches: each merge writes the batch's
+valid rows (one per detection id) into its own ``batch=<id>`` partition, and
+reading the store takes, per detection id, the first row in the keep-first
+order over all batches.  Keep-first is associative, so the result equals a
+full rebuild however the rows were split into batches, a merge costs as much
+as its batch (not the store), and merging the same batch again replaces its
+partition with the same rows.  ``compact_store`` folds all batches into one.
 """
 
 from __future__ import annotations
@@ -17,10 +19,11 @@ from pyspark.sql import functions as F
 
 from sightline import columns as C
 from sightline.functions import time as TM
+from sightline.operators.dedupe import deduplicate
 from sightline.operators.skew import salted_repartition
 from sightline.plans.ods import CLEAN_ODS_CTE, CLEAN_ODS_SQL, build_ods, load_ods
 from sightline.session import work_dir
-from sightline.sources import keyed, tables
+from sightline.sources import tables
 
 DAY_COL = "day"
 EXPORT_COLUMNS = C.ODS_COLUMNS + [DAY_COL]
@@ -49,25 +52,32 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*C.ODS_COLUMNS, F.col(DAY_COL).cast("date").alias(DAY_COL))
 
 
-def write_store(ods: DataFrame, path: str, buckets: int = keyed.DEFAULT_BUCKETS) -> None:
-    """Write a full store in ``bucket=`` folders by detection id, replacing ``path``."""
-    keyed.write(ods, path, [C.DETECTION_ID], buckets)
+BATCH_COL = "batch"
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return keyed.read(spark, path).select(*C.ODS_COLUMNS)
+def merge_batch(store_path: str, batch_ods: DataFrame, batch_id: int) -> None:
+    """Merge clean-store rows into the store at ``store_path`` as batch ``batch_id``.
 
+    Only the batch's own valid row per detection id is written; whether it
+    replaces a stored row is decided when the store is read.
+    """
+    rows = deduplicate(batch_ods.select(*C.ODS_COLUMNS), [C.DETECTION_ID],
+                       order_by=[C.DETECTED_AT], keep="first")
+    (rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH_COL).parquet(store_path))
 
-def upsert_store(spark: SparkSession, path: str, batch_ods: DataFrame,
-                 buckets: int = keyed.DEFAULT_BUCKETS) -> None:
-    """Merge clean-store rows into the store at ``path`` by detection id.
 
-    A batch row replaces the stored row of its id when it comes first in the
-    keep-first order (time, location id, camera id, item, NULLs last) and is
-    inserted when its id is new.
-    """
-    keyed.upsert(spark, path, batch_ods.select(*C.ODS_COLUMNS), [C.DETECTION_ID],
-                 order_by=[C.DETECTED_AT], keep="first", buckets=buckets)
+def read_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The store: per detection id, the keep-first row over all merged batches."""
+    rows = spark.read.parquet(store_path).select(*C.ODS_COLUMNS)
+    return deduplicate(rows, [C.DETECTION_ID], order_by=[C.DETECTED_AT], keep="first")
+
+
+def compact_store(spark: SparkSession, store_path: str, target: str) -> None:
+    """Write the store at ``store_path`` as a single batch at ``target``."""
+    top = spark.read.parquet(store_path).agg(F.max(BATCH_COL)).first()[0]
+    merge_batch(target, read_store(spark, store_path), int(top))
 
 
 # --- Jobs over the named tables ---------------------------------------------
@@ -83,7 +93,7 @@ SPLIT_TIME = "2026-04-01 00:00:00"
 
 
 def incremental_ods_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build a store from detections before the split time, then upsert all later rows.
+    """Build a store from detections before the split time, then merge all later rows.
 
     The result is read back from the store table after the merge.
     """
@@ -93,8 +103,8 @@ def incremental_ods_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     early = det.where(F.col(C.DETECTED_AT) < split)
     late = det.where(~(F.col(C.DETECTED_AT) < split) | F.col(C.DETECTED_AT).isNull())
     path = work_dir(spark, "ods-store")
-    write_store(build_ods(master, early), path)
-    upsert_store(spark, path, enrich_batch(master, late))
+    merge_batch(path, build_ods(master, early), 0)
+    merge_batch(path, enrich_batch(master, late), 1)
     return read_store(spark, path)
 
 

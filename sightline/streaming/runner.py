@@ -2,7 +2,7 @@
 
 Streams read Parquet files landing in a folder; ``pathGlobFilter`` picks the
 files of one table, so a folder can receive several tables.  Every job keeps
-its progress in a checkpoint location; the sinks are keyed tables whose
+its progress in a checkpoint location; the sinks are change logs whose
 merges are idempotent, so a batch replayed after a failure or restart leaves
 the same result (exactly-once results over at-least-once delivery).
 """

@@ -1,5 +1,6 @@
 """Jobs whose results are checked by bounds, round trips or brute force."""
 
+import glob
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -173,13 +174,17 @@ def test_reapplying_a_batch_changes_nothing(spark, scratch):
     master = spark.read.parquet(f"{tables_dir}/geo_locations.parquet")
     det = spark.read.parquet(f"{tables_dir}/camera_detections.parquet")
     first, second = det.randomSplit([0.5, 0.5], seed=1)
-    store.write_store(ods.build_ods(master, first), path)
+    store.merge_batch(path, ods.build_ods(master, first), 0)
     batch = ods.build_ods(master, second)
-    store.upsert_store(spark, path, batch)
+    store.merge_batch(path, batch, 1)
     once = as_bag(store.read_store(spark, path).collect())
-    store.upsert_store(spark, path, batch)
+    files = sorted(p for p in glob.glob(f"{path}/**/*.parquet", recursive=True))
+    store.merge_batch(path, batch, 1)
     assert as_bag(store.read_store(spark, path).collect()) == once
+    assert len(glob.glob(f"{path}/**/*.parquet", recursive=True)) == len(files)
     assert once == as_bag(exact(ods.CLEAN_ODS_SQL, "odd"))
+    store.compact_store(spark, path, f"{scratch}/compact")
+    assert as_bag(store.read_store(spark, f"{scratch}/compact").collect()) == once
 
 
 def test_salted_repartition_keeps_rows_and_spreads_the_hot_key(spark):
