@@ -69,6 +69,10 @@ def lookup_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
         if not isinstance(right.schema[c].dataType, T.StringType):
             raise TypeError(f"label column {c!r} must be a string to hold {missing!r}")
 
+    if broadcast is None:
+        # Measured before any deduplication: the raw side bounds the result
+        # from above and needs no shuffle to measure.
+        broadcast = fits_broadcast(right)
     if not right_unique:
         right = deduplicate(right, [right_on], keep="last")
 
@@ -88,8 +92,6 @@ def lookup_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
     right_side = right.select(*[F.col(c).alias(renames.get(c, c)) for c in right.columns],
                               F.lit(True).alias(marker))
 
-    if broadcast is None:
-        broadcast = fits_broadcast(right_side)
     if broadcast:
         right_side = F.broadcast(right_side)
 

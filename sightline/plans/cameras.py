@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sightline import columns as C
 from sightline.operators.dedupe import deduplicate
 from sightline.operators.graph import connected_components
-from sightline.operators.lookup import lookup_join
+from sightline.operators.lookup import fits_broadcast, lookup_join
 from sightline.plans.ods import CLEAN_ODS_CTE, VALID_DETECTIONS_CTE, load_ods, valid_detections
 from sightline.sources import tables
 
@@ -24,13 +24,19 @@ def cameras_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_cameras(tables.cameras(spark, tables_dir))
 
 
-def _camera_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cams = cameras_deduplicated(spark, tables_dir)
-    return cams.select(C.CAMERA_ID, "camera_model", "status",
-                       F.col(C.LOCATION_ID).alias(CAMERA_LOCATION), "installed_at")
+def _camera_lookup(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, bool]:
+    """The current camera rows, and whether they may be broadcast.
+
+    The raw camera table bounds the current rows' size from above, so it is
+    measured instead of the deduplicated rows (no shuffle for the check).
+    """
+    raw = tables.cameras(spark, tables_dir)
+    cams = current_cameras(raw).select(C.CAMERA_ID, "camera_model", "status",
+                                       F.col(C.LOCATION_ID).alias(CAMERA_LOCATION), "installed_at")
+    return cams, fits_broadcast(raw)
 
 
-def enrich_with_camera(ods: DataFrame, cams: DataFrame) -> DataFrame:
+def enrich_with_camera(ods: DataFrame, cams: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """The store plus camera model, status and registered location (NULL on a miss).
 
     A NULL camera id matches no camera.  The camera table is broadcast only
@@ -38,20 +44,22 @@ def enrich_with_camera(ods: DataFrame, cams: DataFrame) -> DataFrame:
     """
     right = cams.select(C.CAMERA_ID, "camera_model", "status", CAMERA_LOCATION)
     joined = lookup_join(ods, right, C.CAMERA_ID, C.CAMERA_ID, right_unique=True,
-                         null_matches=False)
+                         null_matches=False, broadcast=broadcast)
     return joined.select(*ods.columns, "camera_model", "status", CAMERA_LOCATION)
 
 
 def ods_with_camera(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich_with_camera(load_ods(spark, tables_dir), _camera_lookup(spark, tables_dir))
+    cams, small = _camera_lookup(spark, tables_dir)
+    return enrich_with_camera(load_ods(spark, tables_dir), cams, small)
 
 
 def camera_location_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid detections at a location other than their camera's registered one."""
     det = valid_detections(tables.detections(spark, tables_dir)).where(F.col(C.CAMERA_ID).isNotNull())
-    cams = _camera_lookup(spark, tables_dir).where(F.col(CAMERA_LOCATION).isNotNull())
+    cams, small = _camera_lookup(spark, tables_dir)
+    cams = cams.where(F.col(CAMERA_LOCATION).isNotNull())
     joined = lookup_join(det, cams.select(C.CAMERA_ID, CAMERA_LOCATION), C.CAMERA_ID, C.CAMERA_ID,
-                         right_unique=True)
+                         right_unique=True, broadcast=small)
     differs = F.col(CAMERA_LOCATION).isNotNull() & \
         ~F.col(C.LOCATION_ID).eqNullSafe(F.col(CAMERA_LOCATION))
     return joined.where(differs).select(C.DETECTION_ID, C.CAMERA_ID, C.LOCATION_ID,
@@ -80,10 +88,11 @@ def camera_status_clean_counts(spark: SparkSession, tables_dir: str) -> DataFram
     id has no camera row (or is NULL) read 'no camera'; a camera row with a
     NULL or empty status reads 'unknown'.
     """
-    cams = _camera_lookup(spark, tables_dir).select(C.CAMERA_ID, "status")
-    joined = lookup_join(load_ods(spark, tables_dir).select(C.DETECTION_ID, C.CAMERA_ID), cams,
-                         C.CAMERA_ID, C.CAMERA_ID, label_cols=["status"], missing="no camera",
-                         right_unique=True, null_matches=False)
+    cams, small = _camera_lookup(spark, tables_dir)
+    joined = lookup_join(load_ods(spark, tables_dir).select(C.DETECTION_ID, C.CAMERA_ID),
+                         cams.select(C.CAMERA_ID, "status"), C.CAMERA_ID, C.CAMERA_ID,
+                         label_cols=["status"], missing="no camera", right_unique=True,
+                         null_matches=False, broadcast=small)
     hit = F.col(C.CAMERA_ID + "_joined").isNotNull()
     status = F.when(hit, clean_status(F.col("status"))).otherwise(F.lit("no camera"))
     return (joined.groupBy(status.alias("status"))
@@ -95,9 +104,10 @@ def detections_before_install(spark: SparkSession, tables_dir: str) -> DataFrame
     """Valid detections timed before their camera's current install time."""
     det = valid_detections(tables.detections(spark, tables_dir)).where(
         F.col(C.CAMERA_ID).isNotNull() & F.col(C.DETECTED_AT).isNotNull())
-    cams = _camera_lookup(spark, tables_dir).where(F.col("installed_at").isNotNull())
+    cams, small = _camera_lookup(spark, tables_dir)
+    cams = cams.where(F.col("installed_at").isNotNull())
     joined = lookup_join(det, cams.select(C.CAMERA_ID, "installed_at"), C.CAMERA_ID, C.CAMERA_ID,
-                         right_unique=True)
+                         right_unique=True, broadcast=small)
     return (joined.where(F.col("installed_at") > F.col(C.DETECTED_AT))
                   .select(C.DETECTION_ID, C.CAMERA_ID, C.DETECTED_AT, "installed_at"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sightline import columns as C
 from sightline.operators.dedupe import deduplicate, duplicate_exceptions, flag_duplicates
-from sightline.operators.lookup import lookup_join
+from sightline.operators.lookup import fits_broadcast, lookup_join
 from sightline.operators.relational import keep_columns
 from sightline.sources import tables
 
@@ -52,8 +52,20 @@ def join_locations(valid_det: DataFrame, valid_loc: DataFrame,
                        broadcast=broadcast, right_unique=True)
 
 
+def master_fits_broadcast(master: DataFrame) -> bool:
+    """Whether the valid master may be broadcast.
+
+    The raw master's two columns bound the valid master's size from above, and
+    measuring them needs only a scan and a partial aggregate, not the
+    deduplication shuffle.
+    """
+    return fits_broadcast(master.select(*C.LOCATION_COLUMNS))
+
+
 def build_ods(master: DataFrame, det: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """The clean store: one row per detection id plus its location name."""
+    if broadcast is None:
+        broadcast = master_fits_broadcast(master)
     joined = join_locations(valid_detections(det), valid_locations(master), broadcast)
     return keep_columns(joined, C.ODS_COLUMNS)
 
@@ -99,8 +111,8 @@ def clean_ods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detections_lookup_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid detections left-joined to valid locations, keeping both keys."""
     det = valid_detections(tables.detections(spark, tables_dir))
-    loc = valid_locations(tables.locations(spark, tables_dir))
-    return join_locations(det, loc)
+    master = tables.locations(spark, tables_dir)
+    return join_locations(det, valid_locations(master), master_fits_broadcast(master))
 
 
 def lineitem_duplicate_flags(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,21 +17,13 @@ from pyspark.sql import types as T
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """All rows of a Parquet file or folder.
 
-    With ``schema``, the declared columns are read (in that order) and the
-    file's types must match them.
+    With ``schema`` the reader is given the declared columns and types, so no
+    job is spent inferring them from file footers; a file whose column types
+    differ fails when it is read.  Without it the schema is inferred.
     """
-    df = spark.read.parquet(path)
-    if schema is not None:
-        missing = [f.name for f in schema.fields if f.name not in df.columns]
-        if missing:
-            raise ValueError(f"{path}: missing columns {missing}")
-        df = df.select(*[f.name for f in schema.fields])
-        for f in schema.fields:
-            actual = df.schema[f.name].dataType
-            if actual != f.dataType:
-                raise TypeError(f"{path}: column {f.name} is {actual.simpleString()}, "
-                                f"expected {f.dataType.simpleString()}")
-    return df
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite",
