@@ -9,8 +9,8 @@ lines are read from the newest logged copy per identity, validated by the
 same rules as the batch job, so each line counts once however files arrive
 and however often the job restarts.
 
-**Lateness alerts.**  The same state judges every line on its first copy;
-each batch appends the verdict of the identities it changed to the alert
+**Lateness alerts.**  The same state assesses every line on its first copy;
+each batch appends the assessment of the identities it changed to the alert
 table, so a redelivery never raises a second alert.
 
 **Change feed.**  The deciding change per location id (latest ``changed_at``,
@@ -78,7 +78,7 @@ def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- Lateness alerts ------------------------------------------------------------
 
-def judge_lateness(lines: DataFrame, allowance_seconds: int) -> DataFrame:
+def lateness_of(lines: DataFrame, allowance_seconds: int) -> DataFrame:
     parsed = lines.select(*LINE_ID, "received_at",
                           parse_timestamp(C.DETECTED_AT).alias(C.DETECTED_AT))
     lag = TM.micros_between(C.DETECTED_AT, "received_at")
@@ -96,17 +96,17 @@ def start_late_alerts(spark: SparkSession, source_dir: str, out_dir: str,
                           max_files_per_trigger=max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        append_epoch(judge_lateness(batch, allowance_seconds), f"{out_dir}/alerts", epoch)
+        append_epoch(lateness_of(batch, allowance_seconds), f"{out_dir}/alerts", epoch)
 
     return start_batches(first_copies(stream), handle, f"{out_dir}/checkpoint", available_now,
                          output_mode="update")
 
 
 def alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    judged = latest(spark, f"{out_dir}/alerts", LINE_ID)
-    if judged is None:
-        judged = judge_lateness(spark.createDataFrame([], C.LANDING_SCHEMA), 0)
-    return judged.where(F.col("is_alert")).select(*LINE_ID, "received_at", C.DETECTED_AT,
+    marked = latest(spark, f"{out_dir}/alerts", LINE_ID)
+    if marked is None:
+        marked = lateness_of(spark.createDataFrame([], C.LANDING_SCHEMA), 0)
+    return marked.where(F.col("is_alert")).select(*LINE_ID, "received_at", C.DETECTED_AT,
                                                    "lag_seconds")
 
 

@@ -124,7 +124,7 @@ def test_landing_stream_is_exactly_once_across_restarts(spark, reverse):
 
 
 @pytest.mark.parametrize("reverse", [False, True])
-def test_late_alerts_judge_the_first_copy_across_restarts(spark, reverse):
+def test_late_alerts_use_the_first_copy_across_restarts(spark, reverse):
     tables_dir = data_dir("odd")
     out = land_in_two_runs(
         spark, "detection_landing",
