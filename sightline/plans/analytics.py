@@ -106,16 +106,25 @@ def detection_rate_anomalies(spark: SparkSession, tables_dir: str, z_min: float
 def co_occurring_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of different items seen by one camera within one minute, counted over baskets.
 
-    Rows are first reduced to distinct (camera, minute, item) baskets, so the
-    pairing join only meets the distinct items of one camera in one minute.
+    Each (camera, minute) basket is reduced to its sorted set of distinct
+    items, and baskets with the same set are counted together (a partial
+    aggregation, so a common set collapses map-side).  Pairs are then
+    generated once per distinct set with array functions and weighted by its
+    basket count, so the pairing work grows with the distinct item sets, not
+    with the rows or the baskets.
     """
     det = _camera_times(spark, tables_dir).where(F.col(C.ITEM).isNotNull())
-    baskets = det.select(C.CAMERA_ID, TM.truncate(C.DETECTED_AT, "minute").alias("minute"),
-                         C.ITEM).distinct()
-    a = baskets.select(C.CAMERA_ID, "minute", F.col(C.ITEM).alias("item_a"))
-    b = baskets.select(C.CAMERA_ID, "minute", F.col(C.ITEM).alias("item_b"))
-    pairs = a.join(b, [C.CAMERA_ID, "minute"]).where(F.col("item_a") < F.col("item_b"))
-    return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
+    baskets = (det.groupBy(C.CAMERA_ID, TM.truncate(C.DETECTED_AT, "minute").alias("minute"))
+                  .agg(F.array_sort(F.collect_set(C.ITEM)).alias("items")))
+    sets = (baskets.where(F.size("items") >= 2)
+                   .groupBy("items").agg(F.count(F.lit(1)).alias("weight")))
+    # For each item, pair it with every later item of the sorted set.
+    pairs = F.flatten(F.transform(
+        "items", lambda a, i: F.transform(F.slice("items", i + 2, F.size("items")),
+                                          lambda b: F.struct(a.alias("item_a"), b.alias("item_b")))))
+    exploded = sets.select(F.explode(pairs).alias("p"), "weight")
+    return (exploded.groupBy(F.col("p.item_a").alias("item_a"), F.col("p.item_b").alias("item_b"))
+                    .agg(F.sum("weight").cast("long").alias("baskets")))
 
 
 def item_transitions_per_camera(spark: SparkSession, tables_dir: str) -> DataFrame:
