@@ -128,8 +128,15 @@ def write_ods(ods: DataFrame, path: str) -> None:
 
 
 def unknown_location_detections(valid_det: DataFrame, master: DataFrame) -> DataFrame:
-    """Valid detections whose location id has no master row (NULL equals NULL)."""
-    ids = master.select(C.LOCATION_ID).distinct()
+    """Valid detections whose location id has no master row (NULL equals NULL).
+
+    The master's distinct ids are broadcast when their measured size allows,
+    so the detections are not shuffled for the anti join.
+    """
+    raw_ids = master.select(C.LOCATION_ID)
+    ids = raw_ids.distinct()
+    if fits_broadcast(raw_ids):
+        ids = F.broadcast(ids)
     return valid_det.join(ids, valid_det[C.LOCATION_ID].eqNullSafe(ids[C.LOCATION_ID]),
                           "left_anti")
 
@@ -142,7 +149,8 @@ def detections_unknown_location(spark: SparkSession, tables_dir: str) -> DataFra
 def locations_without_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid master rows that no valid detection refers to."""
     loc = valid_locations(tables.locations(spark, tables_dir))
-    used = valid_detections(tables.detections(spark, tables_dir)).select(C.LOCATION_ID)
+    # Distinct ids first: a partial aggregation leaves about one row per location.
+    used = valid_detections(tables.detections(spark, tables_dir)).select(C.LOCATION_ID).distinct()
     return loc.join(used, loc[C.LOCATION_ID].eqNullSafe(used[C.LOCATION_ID]), "left_anti")
 
 
