@@ -64,3 +64,10 @@ def test_flags_use_one_window_without_hot_keys(spark):
     text = plan(ods.detections_flagged(spark, data_dir("sf0.01")))
     assert "SortMergeJoin" not in text and "Window" in text
     assert not any(p in text for p in PYTHON_OPERATORS)
+
+
+def test_anti_joins_broadcast_the_small_id_side(spark):
+    for job in (ods.locations_without_detections, ods.detections_unknown_location):
+        text = plan(job(spark, data_dir("sf0.01")))
+        assert "BroadcastHashJoin" in text and "LeftAnti" in text
+        assert "SortMergeJoin" not in text
