@@ -408,3 +408,16 @@ def test_connected_components_match_union_find(spark, seed):
     got = {r.node: (r.component_oid, r.component_size)
            for r in connected_components(df, "node", "link").collect()}
     assert got == want
+
+
+def test_store_and_report_ignore_input_order_and_partitioning(spark):
+    import os
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    loc = spark.read.parquet(f"{tables_dir}/geo_locations.parquet")
+    det = spark.read.parquet(f"{tables_dir}/camera_detections.parquet")
+    shuffled_loc = loc.repartition(3).orderBy(F.rand(5))
+    shuffled_det = det.repartition(7, "item_name").orderBy(F.rand(6))
+    assert as_bag(build_ods(shuffled_loc, shuffled_det).collect()) == \
+        as_bag(build_ods(loc, det).collect())
+    assert top_report(build_ods(shuffled_loc, shuffled_det), 10).collect() == \
+        top_report(build_ods(loc, det), 10).collect()
