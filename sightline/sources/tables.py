@@ -13,7 +13,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Table ``name`` from ``tables_dir``, checked against its declared schema."""
+    """Table ``name`` from ``tables_dir``, read with its declared schema when it has one."""
     return read_table(spark, table_path(tables_dir, name), TABLE_SCHEMAS.get(name))
 
 
