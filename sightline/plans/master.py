@@ -22,6 +22,7 @@ from sightline.operators.relational import count_by
 from sightline.operators.sequences import with_previous
 from sightline.plans.ods import (VALID_DETECTIONS_CTE, VALID_LOCATIONS_CTE, valid_detections,
                                  valid_locations)
+from sightline.session import checkpoint_dir
 from sightline.sources import tables
 
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -38,16 +39,17 @@ def last_changes(changes: DataFrame) -> DataFrame:
                        keep="last")
 
 
-def apply_changes(master: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(master: DataFrame, changes: DataFrame, deciding: DataFrame | None = None) -> DataFrame:
     """The valid master with each id's last change applied.
 
     Upserts set the name (NULL allowed) and create new ids; deletes and
     merges remove the id.  Ids without changes keep their name.  Applying
-    the same feed again gives the same rows.
+    the same feed again gives the same rows.  ``deciding`` may pass the
+    result of :func:`last_changes` when the caller already has it.
     """
     base = valid_locations(master).select(C.LOCATION_ID, F.col(C.LOCATION_NAME).alias("__old"))
-    last = last_changes(changes).select(C.LOCATION_ID, "change_type",
-                                        F.col(C.LOCATION_NAME).alias("__new"))
+    deciding = last_changes(changes) if deciding is None else deciding
+    last = deciding.select(C.LOCATION_ID, "change_type", F.col(C.LOCATION_NAME).alias("__new"))
     merged = base.join(last, C.LOCATION_ID, "full")
     keep = F.col("change_type").isNull() | (F.col("change_type") == "upsert")
     name = F.when(F.col("change_type") == "upsert", F.col("__new")).otherwise(F.col("__old"))
@@ -107,9 +109,10 @@ def name_as_of(valid_det: DataFrame, history: DataFrame) -> DataFrame:
     return joined.select(*[valid_det[c] for c in valid_det.columns], name.alias(C.LOCATION_NAME))
 
 
-def merge_survivors(changes: DataFrame) -> DataFrame:
+def merge_survivors(changes: DataFrame, deciding: DataFrame | None = None) -> DataFrame:
     """Per id whose last change is a merge: the id that finally survives."""
-    last = last_changes(changes).where(F.col("change_type") == "merge")
+    deciding = last_changes(changes) if deciding is None else deciding
+    last = deciding.where(F.col("change_type") == "merge")
     edges = last.select(C.LOCATION_ID, "merged_into_oid")
     out = follow_pointers(edges, C.LOCATION_ID, "merged_into_oid")
     return out.select(F.col("src").alias(C.LOCATION_ID), F.col("survivor").alias("surviving_oid"),
@@ -145,15 +148,19 @@ def resolve_location_merges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_items_report_current_names(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The top-N report with current names; merged ids count under their survivor."""
     changes = tables.location_changes(spark, tables_dir)
+    # The deciding change per id serves both the merges and the names; it is
+    # cut from its lineage once (one row per location id, a dimension).
+    checkpoint_dir(spark)
+    deciding = last_changes(changes).checkpoint(eager=True)
     det = valid_detections(tables.detections(spark, tables_dir))
-    survivors = merge_survivors(changes)
+    survivors = merge_survivors(changes, deciding)
     moved = lookup_join(det, survivors.select(C.LOCATION_ID, "surviving_oid"), C.LOCATION_ID,
                         C.LOCATION_ID, right_unique=True)
     resolved = moved.select(
         *[c for c in det.columns if c != C.LOCATION_ID],
         F.when(F.col(C.LOCATION_ID + "_joined").isNotNull(), F.col("surviving_oid"))
          .otherwise(F.col(C.LOCATION_ID)).alias(C.LOCATION_ID))
-    current = apply_changes(tables.locations(spark, tables_dir), changes)
+    current = apply_changes(tables.locations(spark, tables_dir), changes, deciding)
     named = lookup_join(resolved, current, C.LOCATION_ID, C.LOCATION_ID,
                         label_cols=[C.LOCATION_NAME], right_unique=True)
     counted = count_by(named, [C.LOCATION_NAME, C.ITEM])
