@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.common import count_words, hashed_order, load, materialize
-from sightline.operators.lookup import fits_broadcast
+from sightline.operators.sizes import fits_broadcast
 from sightline.operators.ranking import add_rank
 
 MAX_EPOCHS = 3

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm.common import SPACES, let, load, materialize, words
-from sightline.operators.lookup import fits_broadcast
+from sightline.operators.sizes import fits_broadcast
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30

@@ -183,7 +183,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     anchor_rows = _anchor_rows(window, prefix)
     anchors = written(texts.select("id", "text").mapInArrow(
         lambda it: _grouped(anchor_rows(it)), "prefix long, id long, place int"), "anchors")
-    shared = anchors.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("prefix")
+    # Written before the join, so that Spark can split the tasks of a very common anchor.
+    shared = written(anchors.groupBy("prefix").agg(F.count(F.lit(1)).alias("n"))
+                            .where("n > 1").select("prefix"), "shared-anchors")
     places = written(anchors.join(shared, "prefix").groupBy("id")
                             .agg(F.collect_list("place").alias("places")), "anchor-places")
     placed = texts.join(places, "id", "left").select("id", "text", "places", "row")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sightline.llm.common import load
 from sightline.llm.components import connected_components
-from sightline.operators.lookup import fits_broadcast
+from sightline.operators.sizes import fits_broadcast
 
 
 class Rule(NamedTuple):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sightline.llm.common import load, materialize
 from sightline.llm.htmltree import read
 from sightline.llm.urls import host_of
-from sightline.operators.lookup import fits_broadcast
+from sightline.operators.sizes import fits_broadcast
 
 LEAST_PAGES = 3          # pages that must agree before a text counts as template
 _HOSTS_HELD = 2_000      # hosts folded at once in a task
