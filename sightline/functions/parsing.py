@@ -22,7 +22,7 @@ INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # Optional surrounding spaces and sign; digits with an optional point and
 # fraction (one side may be empty, not both) and an optional exponent; or
 # NaN / Infinity in any letter case.
-DOUBLE_TEXT = r"(?i)\A\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|infinity)\s*\z"
+DOUBLE_TEXT = r"(?i)\A *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|infinity) *\z"
 
 # YYYY-MM-DD HH:MM:SS, a T allowed for the space, up to six fraction digits.
 TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from sightline.operators.common import (as_list, require_absent, require_columns,
                                         tie_break_order)
+from sightline.operators.sizes import fits_broadcast
 from sightline.session import checkpoint_dir
 
 FLAG_COL = "valid_flag"
@@ -175,8 +176,8 @@ def flag_duplicates(df: DataFrame, keys: str | Sequence[str], order_by: str | Se
     hot = hot_keys(df, keys, max_key_rows)
     if hot is None:
         return _flags_by_window(df, keys, order, flag_col)
-    # The hot keys are few (bounded by the sample), so they are broadcast.
-    hot = F.broadcast(hot)
+    if fits_broadcast(hot):
+        hot = F.broadcast(hot)
     match = [df[k].eqNullSafe(hot[k]) for k in keys]
     cold_rows = df.join(hot, match, "left_anti")
     hot_rows = df.join(hot, match, "left_semi")

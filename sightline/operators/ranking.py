@@ -22,10 +22,6 @@ from pyspark.sql import functions as F
 from sightline.operators.common import as_list, require_absent, require_columns, sort_columns
 from sightline.session import checkpoint_dir
 
-# Above this N the top-k heap per task is too large; rank fully and filter.
-TOP_K_LIMIT = 100_000
-
-
 def rank_order(df: DataFrame, by: str | Sequence[str], ascending: bool = False,
                then: Sequence[str] = ()) -> list[Column]:
     """``by`` in the chosen direction, then ``then`` ascending, NULLs last.
@@ -63,12 +59,13 @@ def add_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank",
           rank_type: str = "int") -> DataFrame:
-    """The first ``max(n, 0)`` rows of ``order``, numbered 1..n in ``rank_col``."""
+    """The first ``max(n, 0)`` rows of ``order``, numbered 1..n in ``rank_col``.
+
+    Meant for reports: the N rows end in one task.  Use :func:`add_rank` to number
+    a large part of a table.
+    """
     require_absent(df, rank_col)
     n = max(int(n), 0)
-    if n > TOP_K_LIMIT:
-        ranked = add_rank(df, order, rank_col)
-        return ranked.where(F.col(rank_col) <= n).withColumn(rank_col, F.col(rank_col).cast(rank_type))
     first = df.orderBy(*order).limit(n)
     number = F.row_number().over(Window.orderBy(*order))
     return first.withColumn(rank_col, number.cast(rank_type))

@@ -36,14 +36,15 @@ def time_bucket(time_col: str, bucket_seconds: int):
 def with_previous(df: DataFrame, group_by: str | Sequence[str], order_by: str | Sequence[str],
                   carry: str | Sequence[str] = (), prefix: str = "previous_",
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                  has_previous: str = "has_previous") -> DataFrame:
+                  has_previous: str = "has_previous", keep_bucket: bool = False) -> DataFrame:
     """Add ``previous_<c>`` for each order and carry column, and ``has_previous``.
 
     The previous row is the one just before in ``order_by`` within the group;
     the first row of a group has ``has_previous`` false and NULL values.  The
     first ``order_by`` column is a timestamp used for bucketing.  A carried
     value may itself be NULL, so ``has_previous`` tells "no previous row"
-    apart from "previous value was NULL".
+    apart from "previous value was NULL".  With ``keep_bucket`` the time bucket
+    stays as a column, by which the rows are still partitioned.
     """
     group_by, order_by, carry = as_list(group_by), as_list(order_by), as_list(carry)
     require_columns(df, group_by + order_by + carry)
@@ -72,7 +73,7 @@ def with_previous(df: DataFrame, group_by: str | Sequence[str], order_by: str |
         out = out.withColumn(prefix + c, F.when(first, F.col(f"__carry.v_{c}"))
                                           .otherwise(F.col(f"__lag_{c}")))
     out = out.withColumn(has_previous, ~first | F.col("__carry").isNotNull())
-    drop = [BUCKET, "__nth", "__carry"] + [f"__lag_{c}" for c in values]
+    drop = ["__nth", "__carry"] + [f"__lag_{c}" for c in values] + [BUCKET] * (not keep_bucket)
     return out.drop(*drop)
 
 
@@ -87,12 +88,11 @@ def sessions(df: DataFrame, group_by: str | Sequence[str], time_col: str, gap_se
     final count per session is a partial aggregation.
     """
     group_by = as_list(group_by)
-    prev = with_previous(df, group_by, [time_col], bucket_seconds=bucket_seconds)
+    prev = with_previous(df, group_by, [time_col], bucket_seconds=bucket_seconds, keep_bucket=True)
     gap = TM.micros_between("previous_" + time_col, time_col)
-    starts = prev.withColumn(
+    data = prev.withColumn(
         "__start", F.when(~F.col("has_previous") | (gap > F.lit(gap_seconds * 1_000_000)),
                           F.col(time_col)))
-    data = starts.withColumn(BUCKET, time_bucket(time_col, bucket_seconds))
     keys = group_by + [BUCKET]
     # A range frame includes rows with the same time, whatever their order.
     running = (Window.partitionBy(*keys).orderBy(time_col)

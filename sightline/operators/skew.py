@@ -1,11 +1,11 @@
 """Salted repartitioning for hot keys.
 
 A key that holds a large share of the rows lands in one partition under plain
-hash partitioning.  Adding a salt in ``[0, buckets)`` to the partitioning key
-spreads that key's rows over up to ``buckets`` partitions.  The salt is a hash
+hash partitioning.  Adding a salt in ``[0, buckets)`` to the key's partition number
+spreads its rows over ``buckets`` partitions, or over all if there are fewer.  The salt is a hash
 of the row (or of ``salt_from`` columns) and a seed, never a random draw, so a
-retried task places every row where the first attempt did.  The salt column is
-dropped again: the output is the same bag of rows with the same schema.
+retried task places every row where the first attempt did.  The output is the
+same bag of rows with the same schema.
 
 Salting helps per-row work and writes that follow it; a later ``groupBy`` on
 the key shuffles again, so it is not used in front of aggregations.
@@ -29,7 +29,7 @@ def salt_column(cols: Sequence[str], buckets: int, seed: int = 0):
 def salted_repartition(df: DataFrame, keys: str | Sequence[str] = ("geographical_location_oid",),
                        buckets: int = 10, num_partitions: int | None = None,
                        salt_from: str | Sequence[str] | None = None, seed: int = 0) -> DataFrame:
-    """``df`` hash-partitioned on ``keys`` plus a salt, without the salt column."""
+    """``df`` partitioned by ``keys`` and a salt."""
     keys = as_list(keys)
     require_columns(df, keys)
     if buckets < 1:
@@ -38,7 +38,7 @@ def salted_repartition(df: DataFrame, keys: str | Sequence[str] = ("geographical
     require_columns(df, source)
     if num_partitions is None:
         num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = "__salt"
-    return (df.withColumn(salt, salt_column(source, buckets, seed))
-              .repartition(num_partitions, *[F.col(k) for k in keys], F.col(salt))
-              .drop(salt))
+    # A key's salts follow each other from its own place, so no two of them share a
+    # partition while there are enough of those.
+    place = F.xxhash64(*[F.col(k) for k in keys]) % num_partitions + salt_column(source, buckets, seed)
+    return df.repartitionById(num_partitions, F.pmod(place, F.lit(num_partitions)).cast("int"))

@@ -16,13 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from sightline import columns as C
 from sightline.functions import time as TM
 from sightline.functions.parsing import (coerce, is_integer_text, parse_integer, parse_timestamp)
 from sightline.operators.dedupe import deduplicate
+from sightline.session import work_dir
 from sightline.sources import tables
+from sightline.sources.parquet import read_if_written
 
 LINE_ID = ["source_file", "line_no"]
 
@@ -121,10 +122,8 @@ def late_lines(landing: DataFrame, allowance_seconds: int) -> DataFrame:
 
 
 def _existing_ids(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select(*LINE_ID)
-    except AnalysisException:
-        return None
+    table = read_if_written(spark, path)
+    return None if table is None else table.select(*LINE_ID)
 
 
 def append_new_lines(spark: SparkSession, rows: DataFrame, path: str) -> int:
@@ -167,7 +166,11 @@ def coerce_landing_with_defaults(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def landing_ingest_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return accepted_lines(validate(tables.landing(spark, tables_dir)))
+    """Ingest the feed into a new detections table and quarantine, and read the detections back."""
+    out_dir = work_dir(spark, "landing")
+    ingest_landing(spark, tables.landing(spark, tables_dir), f"{out_dir}/detections",
+                   f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/detections")
 
 
 def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

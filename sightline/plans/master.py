@@ -18,11 +18,11 @@ from sightline.operators.dedupe import deduplicate
 from sightline.operators.graph import follow_pointers
 from sightline.operators.lookup import fits_broadcast, lookup_join
 from sightline.operators.ranking import rank_order, top_n
-from sightline.operators.relational import count_by
+from sightline.operators.relational import count_by, filter_equals
 from sightline.operators.sequences import with_previous
 from sightline.plans.ods import (VALID_DETECTIONS_CTE, VALID_LOCATIONS_CTE, valid_detections,
                                  valid_locations)
-from sightline.session import checkpoint_dir
+from sightline.session import checkpoint_dir, work_dir
 from sightline.sources import tables
 
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -67,7 +67,7 @@ def name_history(master: DataFrame, changes: DataFrame) -> DataFrame:
     base = valid_locations(master).select(
         C.LOCATION_ID, F.lit(None).cast("long").alias("change_id"), C.LOCATION_NAME,
         F.lit(None).cast("timestamp_ntz").alias("valid_from"))
-    opened = feed.where(F.col("change_type") == "upsert").select(
+    opened = filter_equals(feed, "change_type", "upsert").select(
         C.LOCATION_ID, "change_id", C.LOCATION_NAME, F.col("changed_at").alias("valid_from"))
     versions = base.unionByName(opened)
     prev = with_previous(feed.select(C.LOCATION_ID, *CHANGE_ORDER), [C.LOCATION_ID], CHANGE_ORDER)
@@ -112,7 +112,7 @@ def name_as_of(valid_det: DataFrame, history: DataFrame) -> DataFrame:
 def merge_survivors(changes: DataFrame, deciding: DataFrame | None = None) -> DataFrame:
     """Per id whose last change is a merge: the id that finally survives."""
     deciding = last_changes(changes) if deciding is None else deciding
-    last = deciding.where(F.col("change_type") == "merge")
+    last = filter_equals(deciding, "change_type", "merge")
     edges = last.select(C.LOCATION_ID, "merged_into_oid")
     out = follow_pointers(edges, C.LOCATION_ID, "merged_into_oid")
     return out.select(F.col("src").alias(C.LOCATION_ID), F.col("survivor").alias("surviving_oid"),
@@ -122,8 +122,11 @@ def merge_survivors(changes: DataFrame, deciding: DataFrame | None = None) -> Da
 # --- Jobs over the named tables ---------------------------------------------
 
 def master_upsert_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return apply_changes(tables.locations(spark, tables_dir),
-                         tables.location_changes(spark, tables_dir))
+    """Write the master with the change feed applied as a new version, and read it back."""
+    path = work_dir(spark, "master")
+    write_master(apply_changes(tables.locations(spark, tables_dir),
+                               tables.location_changes(spark, tables_dir)), path)
+    return spark.read.parquet(path)
 
 
 def write_master(master: DataFrame, path: str) -> None:

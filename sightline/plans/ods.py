@@ -21,6 +21,7 @@ from sightline import columns as C
 from sightline.operators.dedupe import deduplicate, duplicate_exceptions, flag_duplicates
 from sightline.operators.lookup import fits_broadcast, lookup_join
 from sightline.operators.relational import keep_columns
+from sightline.session import work_dir
 from sightline.sources import tables
 
 
@@ -105,7 +106,10 @@ def detection_duplicate_exceptions(spark: SparkSession, tables_dir: str) -> Data
 
 
 def clean_ods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_ods(spark, tables_dir)
+    """Write the clean store as a table in a new work folder and read it back."""
+    path = work_dir(spark, "clean-ods")
+    write_ods(load_ods(spark, tables_dir), path)
+    return spark.read.parquet(path)
 
 
 def detections_lookup_join(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,8 +21,10 @@ from sightline.operators.common import as_list, sort_columns
 from sightline.operators.ranking import add_rank, rank_order, top_n, top_n_per_group
 from sightline.operators.relational import count_by, share_of
 from sightline.plans.ods import CLEAN_ODS_CTE, VALID_DETECTIONS_CTE, build_ods, load_ods, valid_detections
+from sightline.session import work_dir
 from sightline.sources import tables
 from sightline.sources.parquet import read_table, write_table
+from sightline.sources.tables import table_path
 
 REPORT_GROUP = [C.LOCATION_NAME, C.ITEM]
 
@@ -83,14 +85,22 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 # --- Jobs over the named tables ---------------------------------------------
 
+def _written_report(spark: SparkSession, tables_dir: str, n: int, ascending: bool = False) -> DataFrame:
+    """Write the report as one Parquet file in a new work folder and read it back."""
+    path = work_dir(spark, "report")
+    run_report(spark, table_path(tables_dir, "geo_locations"), table_path(tables_dir, "camera_detections"),
+               path, n, ascending)
+    return spark.read.parquet(path)
+
+
 def top_items_report(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The N most frequent (location name, item) pairs among valid detections."""
-    return top_report(load_ods(spark, tables_dir), n)
+    return _written_report(spark, tables_dir, n)
 
 
 def bottom_items_report(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The N least frequent (location name, item) pairs among valid detections."""
-    return top_report(load_ods(spark, tables_dir), n, ascending=True)
+    return _written_report(spark, tables_dir, n, ascending=True)
 
 
 def count_by_location_item(spark: SparkSession, tables_dir: str) -> DataFrame:

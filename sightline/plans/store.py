@@ -53,6 +53,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 BATCH_COL = "batch"
+FOLDED_BATCH = -1
 
 
 def merge_batch(store_path: str, batch_ods: DataFrame, batch_id: int) -> None:
@@ -75,9 +76,12 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 def compact_store(spark: SparkSession, store_path: str, target: str) -> None:
-    """Write the store at ``store_path`` as a single batch at ``target``."""
-    top = spark.read.parquet(store_path).agg(F.max(BATCH_COL)).first()[0]
-    merge_batch(target, read_store(spark, store_path), int(top))
+    """Write the store at ``store_path`` as a single batch at ``target``.
+
+    The batch is numbered -1, which no merge uses: merging any earlier batch
+    again adds its rows beside the folded ones and replaces none of them.
+    """
+    merge_batch(target, read_store(spark, store_path), FOLDED_BATCH)
 
 
 # --- Jobs over the named tables ---------------------------------------------

@@ -9,7 +9,6 @@ be recomputed.
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,8 +37,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, taken from the session.
 
     ``SparkContext.setCheckpointDir`` wins; otherwise ``spark.checkpoint.dir``
-    is applied.  Without either there is no reliable place to cut lineage, so
-    the job stops with an explanation instead of using a machine-local folder.
+    is applied.  Without either, a folder in the session's warehouse is used,
+    on a cluster and on a single machine alike.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,13 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
-        master = sc.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that "
-                               "every executor can reach (HDFS, S3, a shared mount)")
-        # In local mode every task runs in this process, so a folder of this
-        # machine is shared by all of them.
-        configured = tempfile.mkdtemp(prefix="sightline-checkpoints-")
+        # The warehouse is a place that all executors share already.
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/sightline-checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

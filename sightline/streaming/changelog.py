@@ -6,7 +6,7 @@ value it touched.  The sink appends those rows to a change log partitioned by
 batch id: ``epoch=<id>``.  A replayed batch overwrites its own partition
 (dynamic partition overwrite), so replays never duplicate rows, and the cost
 of a batch grows with the batch, not with the table.  Readers take, per key,
-the row of the newest epoch; :func:`compact` folds the log into one epoch.
+the row of the newest epoch; :func:`compact` folds the older epochs into one.
 
 For very large state, run streams with the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``).
@@ -18,11 +18,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from sightline.operators.common import as_list
+from sightline.sources.parquet import read_if_written
 
 EPOCH = "epoch"
+FOLDED_EPOCH = -1
 
 
 def append_epoch(df: DataFrame, path: str, epoch: int) -> None:
@@ -33,10 +34,7 @@ def append_epoch(df: DataFrame, path: str, epoch: int) -> None:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return read_if_written(spark, path)
 
 
 def latest(spark: SparkSession, path: str, keys: str | Sequence[str]) -> DataFrame | None:
@@ -45,8 +43,10 @@ def latest(spark: SparkSession, path: str, keys: str | Sequence[str]) -> DataFra
     A top-1 window per key: its partial limit runs before the shuffle.
     """
     log = read_log(spark, path)
-    if log is None:
-        return None
+    return None if log is None else _newest(log, keys)
+
+
+def _newest(log: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     keys = as_list(keys)
     newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(EPOCH).desc()))
     return (log.withColumn("__newest", newest).where(F.col("__newest") == 1)
@@ -54,16 +54,19 @@ def latest(spark: SparkSession, path: str, keys: str | Sequence[str]) -> DataFra
 
 
 def compact(spark: SparkSession, path: str, keys: str | Sequence[str], target: str) -> None:
-    """Fold the log at ``path`` into a new log at ``target`` holding one epoch.
+    """Fold the log at ``path`` into a new log at ``target``.
 
-    Run it while the stream is stopped, then point the stream's readers at
-    ``target``; the newest epoch number is kept so later batches sort after it.
+    All epochs but the newest become one epoch numbered -1.  The newest stays as
+    it is, because a stream that stopped before committing replays it: the replay
+    replaces that epoch alone and still finds the history before it.  Run it while
+    the stream is stopped, then point the stream and its readers at ``target``.
     """
     log = read_log(spark, path)
     if log is None:
         return
-    top = log.agg(F.max(EPOCH)).first()[0]
-    append_epoch(latest(spark, path, keys), target, int(top))
+    top = int(log.agg(F.max(EPOCH)).first()[0])
+    append_epoch(_newest(log.where(F.col(EPOCH) < top), keys), target, FOLDED_EPOCH)
+    append_epoch(log.where(F.col(EPOCH) == top).drop(EPOCH), target, top)
 
 
 def _order_struct(cols: Sequence[str], keep: str) -> Column:
@@ -80,18 +83,20 @@ def _order_struct(cols: Sequence[str], keep: str) -> Column:
 
 
 def keyed_winners(df: DataFrame, keys: str | Sequence[str], order_by: str | Sequence[str] = (),
-                  keep: str = "first") -> DataFrame:
+                  keep: str = "first", count_col: str | None = None) -> DataFrame:
     """Per key, the winning row by ``order_by`` then the other columns.
 
     A plain aggregation (``min``/``max`` of an ordered struct), so on a stream
     Spark keeps one row per key in its state store and, in update mode,
     emits the keys whose winner changed.  On a table it is a partial
-    aggregation.
+    aggregation.  ``count_col`` adds the number of rows seen per key so far.
     """
     keys, order_by = as_list(keys), as_list(order_by)
     rest = [c for c in df.columns if c not in keys and c not in order_by]
     ordered = order_by + rest
     pick = F.min if keep == "first" else F.max
-    won = df.groupBy(*keys).agg(pick(_order_struct(ordered, keep)).alias("__w"))
+    counted = [F.count(F.lit(1)).alias(count_col)] if count_col else []
+    won = df.groupBy(*keys).agg(pick(_order_struct(ordered, keep)).alias("__w"), *counted)
     values = {c: F.col(f"__w.v{i}").alias(c) for i, c in enumerate(ordered)}
-    return won.select(*[F.col(c) if c in keys else values[c] for c in df.columns])
+    return won.select(*[F.col(c) if c in keys else values[c] for c in df.columns],
+                      *[F.col(c) for c in [count_col] if c])

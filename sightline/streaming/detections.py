@@ -8,7 +8,7 @@ static location master and appended to the store's change log
 
 **Running counts.**  A count per (location name, item) moves when an id's
 valid row moves to another group, so each batch also looks up the previous
-row of every id it touched: the newest logged row from *earlier* epochs
+row of every id it touched that it had seen before: the newest logged row from *earlier* epochs
 (partition pruning on the epoch, a broadcast semi join on the touched ids,
 only the id, name and item columns read).  The batch's +1 (new row) and -1
 (previous row) per group are the deltas; the snapshot
@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from sightline import columns as C
 from sightline.operators.lookup import fits_broadcast, lookup_join
@@ -32,9 +31,9 @@ from sightline.plans.ods import CLEAN_ODS_SQL, valid_locations
 from sightline.plans.reports import RANKED_LOCATION_ITEMS_SQL, REPORT_GROUP, TOP_ITEMS_REPORT_SQL
 from sightline.session import work_dir
 from sightline.sources import tables
-from sightline.sources.parquet import write_table
+from sightline.sources.parquet import read_if_written, write_table
 from sightline.streaming.changelog import EPOCH, append_epoch, keyed_winners, latest, read_log
-from sightline.streaming.runner import run_to_end, start_batches, stream_table
+from sightline.streaming.runner import run_to_end, start_batches, stream_table, table_source
 
 
 class LocationNames:
@@ -52,17 +51,23 @@ class LocationNames:
         return joined.drop(C.LOCATION_ID + "_joined")
 
 
+SEEN = "rows_seen"    # rows of an id that the stream has read so far
+
+
 # --- Store, counts and report ------------------------------------------------
 
 def _snapshots(counts_dir: str) -> str:
     return f"{counts_dir}/snapshots"
 
 
+def _no_counts(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], f"{C.LOCATION_NAME} string, {C.ITEM} string, count long")
+
+
 def latest_snapshot(spark: SparkSession, counts_dir: str, before: int | None = None) -> DataFrame | None:
     """The newest count snapshot (optionally the newest older than ``before``)."""
-    try:
-        snaps = spark.read.parquet(_snapshots(counts_dir))
-    except AnalysisException:
+    snaps = read_if_written(spark, _snapshots(counts_dir))
+    if snaps is None:
         return None
     if before is not None:
         snaps = snaps.where(F.col(EPOCH) < before)
@@ -98,22 +103,26 @@ class DetectionBatches:
     def __call__(self, winners: DataFrame, epoch: int) -> None:
         spark = winners.sparkSession
         # The batch is read several times (lookup, deltas, log); keep it once.
-        named = self.names.name(winners).select(*C.ODS_COLUMNS).persist()
+        named = self.names.name(winners).select(*C.ODS_COLUMNS, SEEN).persist()
         try:
             if self.counts_dir:
                 self._count(spark, named, epoch)
-            append_epoch(named, self.store_log, epoch)
+            append_epoch(named.drop(SEEN), self.store_log, epoch)
         finally:
             named.unpersist()
         if self.report_path:
             snapshot = latest_snapshot(spark, self.counts_dir)
+            if snapshot is None:
+                snapshot = _no_counts(spark)
             order = rank_order(snapshot, "count", False, REPORT_GROUP)
             report = top_n(snapshot, order, self.n).select(*REPORT_GROUP, "rank")
             write_table(report, self.report_path, single_file=True)
 
     def _count(self, spark: SparkSession, named: DataFrame, epoch: int) -> None:
         plus = named.select(*REPORT_GROUP, F.lit(1).alias("delta"))
-        old = previous_rows(spark, self.store_log, named.select(C.DETECTION_ID), epoch)
+        # An id seen once has no earlier row; without others the log is not read.
+        again = named.where(F.col(SEEN) > 1).select(C.DETECTION_ID)
+        old = None if again.isEmpty() else previous_rows(spark, self.store_log, again, epoch)
         moves = plus if old is None else plus.unionByName(
             old.select(*REPORT_GROUP, F.lit(-1).alias("delta")))
         deltas = moves.groupBy(*REPORT_GROUP).agg(F.sum("delta").cast("long").alias("count"))
@@ -131,7 +140,7 @@ def start_detections_to_store(spark: SparkSession, source_dir: str, master: Data
     """Keep ``out_dir/store`` (and optionally counts and a report) current from ``source_dir``."""
     stream = stream_table(spark, source_dir, "camera_detections",
                           max_files_per_trigger=max_files_per_trigger)
-    winners = keyed_winners(stream, [C.DETECTION_ID], [C.DETECTED_AT], keep="first")
+    winners = keyed_winners(stream, [C.DETECTION_ID], [C.DETECTED_AT], keep="first", count_col=SEEN)
     handler = DetectionBatches(master, out_dir, counts, report_path, n)
     return start_batches(winners, handler, f"{out_dir}/checkpoint", available_now,
                          output_mode="update")
@@ -158,7 +167,7 @@ def ranked_from_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The running ranking: the newest snapshot, ranked by count then names."""
     snap = latest_snapshot(spark, f"{out_dir}/counts")
     if snap is None:
-        snap = spark.createDataFrame([], f"{C.LOCATION_NAME} string, {C.ITEM} string, count long")
+        snap = _no_counts(spark)
     return add_rank(snap, rank_order(snap, "count", False, REPORT_GROUP))
 
 
@@ -167,14 +176,14 @@ def ranked_from_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_detections_to_ods(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = work_dir(spark, "stream-ods")
     master = tables.locations(spark, tables_dir)
-    run_to_end(start_detections_to_store(spark, tables_dir, master, out_dir))
+    run_to_end(start_detections_to_store(spark, table_source(tables_dir, "camera_detections"), master, out_dir))
     return read_store(spark, out_dir)
 
 
 def stream_running_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = work_dir(spark, "stream-counts")
     master = tables.locations(spark, tables_dir)
-    run_to_end(start_running_counts(spark, tables_dir, master, out_dir))
+    run_to_end(start_running_counts(spark, table_source(tables_dir, "camera_detections"), master, out_dir))
     return ranked_from_counts(spark, out_dir)
 
 
@@ -182,7 +191,7 @@ def stream_top_items_report_refresh(spark: SparkSession, tables_dir: str, n: int
     out_dir = work_dir(spark, "stream-report")
     master = tables.locations(spark, tables_dir)
     report = f"{out_dir}/report"
-    run_to_end(start_running_counts(spark, tables_dir, master, out_dir, report_path=report, n=n))
+    run_to_end(start_running_counts(spark, table_source(tables_dir, "camera_detections"), master, out_dir, report_path=report, n=n))
     return spark.read.parquet(report)
 
 

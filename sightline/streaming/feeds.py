@@ -9,8 +9,8 @@ lines are read from the newest logged copy per identity, validated by the
 same rules as the batch job, so each line counts once however files arrive
 and however often the job restarts.
 
-**Lateness alerts.**  The same state assesses every line on its first copy;
-each batch appends the assessment of the identities it changed to the alert
+**Lateness alerts.**  The same state judges every line on its first copy;
+each batch appends the lateness result of the identities it changed to the alert
 table, so a redelivery never raises a second alert.
 
 **Change feed.**  The deciding change per location id (latest ``changed_at``,
@@ -35,7 +35,7 @@ from sightline.plans.ods import valid_locations
 from sightline.session import work_dir
 from sightline.sources import tables
 from sightline.streaming.changelog import append_epoch, keyed_winners, latest
-from sightline.streaming.runner import run_to_end, start_batches, stream_table
+from sightline.streaming.runner import run_to_end, start_batches, stream_table, table_source
 
 LINE_ID = ["source_file", "line_no"]
 
@@ -152,21 +152,22 @@ def write_current_master(spark: SparkSession, out_dir: str, master: DataFrame, p
 
 def stream_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = work_dir(spark, "stream-landing")
-    run_to_end(start_landing_ingest(spark, tables_dir, out_dir))
+    run_to_end(start_landing_ingest(spark, table_source(tables_dir, "detection_landing"), out_dir))
     return ingested(spark, out_dir)
 
 
 def stream_late_detection_alerts(spark: SparkSession, tables_dir: str,
                                  allowance_seconds: int = 24 * 3600) -> DataFrame:
     out_dir = work_dir(spark, "stream-alerts")
-    run_to_end(start_late_alerts(spark, tables_dir, out_dir, allowance_seconds))
+    run_to_end(start_late_alerts(spark, table_source(tables_dir, "detection_landing"), out_dir, allowance_seconds))
     return alerts(spark, out_dir)
 
 
 def stream_master_changes_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = work_dir(spark, "stream-master")
-    run_to_end(start_master_changes(spark, tables_dir, out_dir))
-    return current_master(spark, out_dir, tables.locations(spark, tables_dir))
+    run_to_end(start_master_changes(spark, table_source(tables_dir, "location_changes"), out_dir))
+    write_current_master(spark, out_dir, tables.locations(spark, tables_dir), f"{out_dir}/master")
+    return spark.read.parquet(f"{out_dir}/master")
 
 
 # --- Reference SQL (DuckDB): once every file is processed --------------------

@@ -1,8 +1,7 @@
 """Reading tables as streams and running micro-batch jobs to completion.
 
-Streams read Parquet files landing in a folder; ``pathGlobFilter`` picks the
-files of one table, so a folder can receive several tables.  Every job keeps
-its progress in a checkpoint location; the sinks are change logs whose
+Streams read the Parquet files of one table as they land.  Every job keeps its
+progress in a checkpoint location; the sinks are change logs whose
 merges are idempotent, so a batch replayed after a failure or restart leaves
 the same result (exactly-once results over at-least-once delivery).
 """
@@ -18,15 +17,26 @@ from pyspark.sql.streaming import StreamingQuery
 from sightline.columns import TABLE_SCHEMAS
 
 
-def stream_table(spark: SparkSession, folder: str, name: str,
-                 schema: T.StructType | None = None,
+def table_source(tables_dir: str, name: str) -> str:
+    """Where the files of table ``name`` lie, as a stream source.
+
+    The braces make a pattern of the path, which streams a table stored as one
+    file as well as a folder of part files.
+    """
+    return f"{tables_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
+def stream_table(spark: SparkSession, source: str, name: str, schema: T.StructType | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files ``<name>*.parquet`` arriving in ``folder``, read with the declared schema."""
-    reader = (spark.readStream.schema(schema or TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """All Parquet files arriving in ``source``, read with the declared schema of table ``name``.
+
+    ``source`` is a folder that receives only this table, or a path from
+    :func:`table_source`.
+    """
+    reader = spark.readStream.schema(schema or TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(source)
 
 
 def start_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sightline import columns as C
 from sightline.session import work_dir
 from sightline.streaming.changelog import append_epoch, latest
-from sightline.streaming.runner import run_to_end, start_batches, stream_table
+from sightline.streaming.runner import run_to_end, start_batches, stream_table, table_source
 
 KEYS = [C.LOCATION_ID, "window_start"]
 
@@ -63,7 +63,7 @@ def hourly_windows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_hourly_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = work_dir(spark, "stream-hourly")
-    run_to_end(start_hourly_counts(spark, tables_dir, out_dir))
+    run_to_end(start_hourly_counts(spark, table_source(tables_dir, "camera_detections"), out_dir))
     return hourly_windows(spark, out_dir)
 
 

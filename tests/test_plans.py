@@ -21,7 +21,7 @@ def plan(df, mode="formatted") -> str:
 
 
 def test_report_plan(spark):
-    text = plan(reports.top_items_report(spark, data_dir("sf0.01")))
+    text = plan(reports.top_report(ods.load_ods(spark, data_dir("sf0.01")), 10))
     assert "TakeOrderedAndProject" in text
     assert "BroadcastHashJoin" in text
     # The dedupe windows keep one row per key before and after the shuffle.
@@ -31,7 +31,7 @@ def test_report_plan(spark):
 
 
 def test_store_plan_has_no_python_and_no_shuffle_of_the_fact_table_for_the_join(spark):
-    text = plan(ods.clean_ods(spark, data_dir("sf0.01")))
+    text = plan(ods.load_ods(spark, data_dir("sf0.01")))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
     assert not any(p in text for p in PYTHON_OPERATORS)
 

@@ -9,6 +9,7 @@ import pytest
 
 from sightline.plans import landing, master, ods, reports
 from sightline.streaming import detections, feeds, windows
+from sightline.streaming.runner import table_source
 from tests.compare import as_bag, assert_same, duckdb_result
 from tests.conftest import data_dir
 
@@ -93,15 +94,15 @@ def test_replayed_count_batch_leaves_counts_unchanged(spark, scratch):
     loc = spark.createDataFrame([(1, "A"), (2, "B")], "geographical_location_oid long, "
                                                       "geographical_location string")
     schema = ("geographical_location_oid long, video_camera_oid long, detection_oid long, "
-              "item_name string, timestamp_detected timestamp_ntz")
+              "item_name string, timestamp_detected timestamp_ntz, rows_seen long")
     sink = detections.DetectionBatches(loc, scratch, counts=True)
     t = dt.datetime(2026, 1, 1)
     # Batch 0 names three ids; batch 1 brings an earlier row for id 11, moving it
     # from (A, car) to (B, car), and touches id 12 without changing it.
-    first = spark.createDataFrame([(1, 5, 10, "car", t), (2, 5, 11, "bus", t),
-                                   (9, 5, 12, "car", t)], schema)
-    second = spark.createDataFrame([(2, 5, 11, "car", t - dt.timedelta(hours=1)),
-                                    (9, 5, 12, "car", t)], schema)
+    first = spark.createDataFrame([(1, 5, 10, "car", t, 1), (2, 5, 11, "bus", t, 1),
+                                   (9, 5, 12, "car", t, 1)], schema)
+    second = spark.createDataFrame([(2, 5, 11, "car", t - dt.timedelta(hours=1), 2),
+                                    (9, 5, 12, "car", t, 2)], schema)
     sink(first, 0)
     sink(second, 1)
     once = as_bag(detections.ranked_from_counts(spark, scratch).collect())
@@ -168,14 +169,40 @@ def test_compacted_log_reads_the_same(spark, scratch):
     assert as_bag(changelog.latest(spark, log, ["k"]).collect()) == as_bag(want)
     changelog.compact(spark, log, ["k"], folded)
     assert as_bag(changelog.latest(spark, folded, ["k"]).collect()) == as_bag(want)
-    assert {r[0] for r in spark.read.parquet(folded).select("epoch").distinct().collect()} == {1}
+    assert {r[0] for r in spark.read.parquet(folded).select("epoch").distinct().collect()} == {-1, 1}
+    # A stream that stopped before committing replays its newest batch.
+    changelog.append_epoch(second, folded, 1)
+    assert as_bag(changelog.latest(spark, folded, ["k"]).collect()) == as_bag(want)
 
 
 def test_current_master_is_written_as_a_table(spark, scratch):
     tables_dir = data_dir("odd")
     loc = spark.read.parquet(f"{tables_dir}/geo_locations.parquet")
     out = f"{scratch}/stream"
-    feeds.start_master_changes(spark, tables_dir, out).awaitTermination()
+    feeds.start_master_changes(spark, table_source(tables_dir, "location_changes"), out).awaitTermination()
     feeds.write_current_master(spark, out, loc, f"{scratch}/master")
     assert as_bag(spark.read.parquet(f"{scratch}/master").collect()) == \
         as_bag(duckdb_result(master.MASTER_UPSERT_FROM_CHANGES_SQL, tables_dir)[1])
+
+
+@pytest.fixture(scope="module")
+def part_file_tables(spark):
+    """The tables with every stream source stored as a folder of part files."""
+    tables_dir, out = data_dir("odd"), tempfile.mkdtemp(prefix="sightline-parts-")
+    for name in ("camera_detections", "detection_landing", "location_changes", "geo_locations"):
+        spark.read.parquet(f"{tables_dir}/{name}.parquet").repartition(3).write.parquet(f"{out}/{name}.parquet")
+    return out
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_streams_read_tables_of_part_files(spark, part_file_tables, job, sql):
+    assert as_bag(job(spark, part_file_tables).collect()) == as_bag(duckdb_result(sql, data_dir("odd"))[1])
+
+
+def test_report_stream_starts_with_an_empty_batch(spark, scratch):
+    loc = spark.createDataFrame([(1, "A")], "geographical_location_oid long, geographical_location string")
+    sink = detections.DetectionBatches(loc, scratch, report_path=f"{scratch}/report")
+    sink(spark.createDataFrame([], "geographical_location_oid long, video_camera_oid long, "
+                                   "detection_oid long, item_name string, "
+                                   "timestamp_detected timestamp_ntz, rows_seen long"), 0)
+    assert spark.read.parquet(f"{scratch}/report").count() == 0
