@@ -21,6 +21,7 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 RUN = 8               # words in a run that counts as a repeat
 MAX_HOST_FAILURES = 0.5
+PRIOR_WEIGHTS = (10.0, 1000.0)   # documents that the prior counts for, at least and at most
 
 
 def repeated_words(parts: Column, run: int = RUN) -> Column:
@@ -66,20 +67,21 @@ def host_verdicts(judged: DataFrame, host: str, failed: str,
                   max_failures: float = MAX_HOST_FAILURES) -> DataFrame:
     """``host``, its documents and failures, the shrunk failure ``rate`` and ``rejected``.
 
-    The prior is a beta distribution with the mean and spread of the hosts'
-    rates (method of moments, hosts weighted equally, the spread net of what
-    chance alone gives).  Hosts that do not differ beyond chance get a strong prior.
-    NULL is a host like any other.
+    The prior is a beta distribution with the failure rate of all documents; it
+    weighs as many documents as fits the hosts' differences beyond chance (method
+    of moments), between ``PRIOR_WEIGHTS``.  NULL is a host like any other.
     """
     hosts = materialize(judged.groupBy(host).agg(
         F.count(F.lit(1)).alias("documents"), F.count_if(F.col(failed)).alias("failures")))
-    rate = F.col("failures") / F.col("documents")
-    prior = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("spread"),
-                      F.avg(1 / F.col("documents")).alias("per_document")).first()
-    mean = prior["mean"] or 0.0
+    n, f = F.col("documents").cast("double"), F.col("failures").cast("double")
+    sums = hosts.agg(F.count(F.lit(1)).alias("hosts"), F.sum(n).alias("n"), F.sum(f).alias("f"),
+                     F.sum(n * n).alias("nn"), F.sum(f * f / n).alias("ff")).first()
+    total, (least, most) = sums["n"] or 1.0, PRIOR_WEIGHTS
+    mean = (sums["f"] or 0.0) / total
     chance = mean * (1 - mean)
-    spread = (prior["spread"] or 0.0) - chance * (prior["per_document"] or 0.0)
-    weight = min(max(chance / spread - 1, 1.0), 1000.0) if spread > 0 else 1000.0
+    beyond = (sums["ff"] or 0.0) - total * mean ** 2 - chance * (sums["hosts"] - 1)
+    room = chance * (total - (sums["nn"] or 0.0) / total - (sums["hosts"] - 1))
+    weight = min(max(room / beyond - 1, least), most) if beyond > 0 else most
     shrunk = (F.col("failures") + mean * weight) / (F.col("documents") + weight)
     return hosts.withColumn("rate", shrunk).withColumn("rejected", F.col("rate") > max_failures)
 

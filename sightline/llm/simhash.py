@@ -156,7 +156,7 @@ def near_links(prints: DataFrame, max_distance: int, bucket_limit: int = BUCKET_
     """
     total = prints.count()
     rows = prints.orderBy(F.xxhash64("fingerprint")).limit(sample).collect()
-    known = np.array([r["fingerprint"] for r in rows], np.int64).view(np.uint64)
+    known = np.array([r["fingerprint"] for r in rows] or [0], np.int64).view(np.uint64)
     index, probes = None, None
     for number, (group, threshold) in enumerate(plan_groups(known, total, max_distance)):
         key = F.col("fingerprint").bitwiseAND(F.lit(_signed(sum(1 << b for b in group))).cast("long"))

@@ -27,7 +27,7 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _OTHER = [b for b in range(256) if b not in _PRINTABLE]
 _BYTE_CHARS = {**{b: chr(b) for b in _PRINTABLE}, **{b: chr(256 + i) for i, b in enumerate(_OTHER)}}
 _LAST_LATIN = "\u024f"
-REMEMBERED = 600_000   # words a worker keeps encoded; the memory is cleared when full
+REMEMBERED = 900_000   # words a worker keeps encoded; the memory is cleared when full
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -66,15 +66,17 @@ class WordEncoder(dict):
 
     def merge(self, word: bytes) -> bytes:
         """The ids of one word, merged anew."""
-        if b"<|" not in word:
-            if word.isascii():
-                return b"".join(map(self.pieces.__getitem__,
-                                    _ASCII_PIECES.findall(word.lower().decode("ascii"))))
-            text = word.decode("utf-8", "replace")
-            if max(text) <= _LAST_LATIN:
-                return b"".join(map(self.pieces.__getitem__, _LATIN_PIECES.findall(text.lower())))
         text = word.decode("utf-8", "replace")
-        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if b"<|" in word or max(text) > _LAST_LATIN:
+            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        text = text.lower()
+        # Most words are letters alone or letters with one sign at the end.
+        if text.isalpha():
+            return self.pieces[text]
+        if text[:-1].isalpha() and text[-1] in ",.;:!?":
+            return self.pieces[text[:-1]] + self.pieces[text[-1]]
+        find = _ASCII_PIECES if text.isascii() else _LATIN_PIECES
+        return b"".join(map(self.pieces.__getitem__, find.findall(text)))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; none for NULL."""
@@ -91,7 +93,9 @@ class _PieceEncoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        letters = "".join(map(_BYTE_CHARS.__getitem__, piece.encode("utf-8")))
+        letters = piece
+        if not (piece.isascii() and piece.isalnum()):
+            letters = "".join(map(_BYTE_CHARS.__getitem__, piece.encode("utf-8")))
         ids = self[piece] = _packed([t.id for t in self.model.tokenize(letters)])
         return ids
 
