@@ -301,8 +301,10 @@ def test_ods_invariants(spark):
     counts = count_by(ods, ["geographical_location", "item_name"])
     assert counts.agg(F.sum("count")).first()[0] == distinct_ids
     names = {r.geographical_location_oid: r.geographical_location for r in ods.collect()}
-    assert names.get(1, "B") == "B" and names.get(3, "not found") == "not found"
-    assert names.get(None, "nullname") == "nullname"
+    ids = {r[0] for r in rows}
+    assert {i: names[i] for i in (1, 3, None) if i in names} == \
+        {i: n for i, n in ((1, "B"), (3, "not found"), (None, "nullname")) if i in names}
+    assert set(names) <= ids
 
 
 # --- Ordered sequences against brute force ------------------------------------
