@@ -50,5 +50,6 @@ def test_every_key_is_spread_over_as_many_partitions_as_it_has_salts(spark, part
     rows = spark.range(6000).select((F.col("id") % 4).alias("k"), "id")
     spread = salted_repartition(rows, "k", buckets=10, num_partitions=partitions)
     assert spread.rdd.getNumPartitions() == partitions and spread.columns == ["k", "id"]
-    used = spread.groupBy("k").agg(F.count_distinct(F.spark_partition_id()).alias("n")).collect()
+    placed = spread.select("k", F.spark_partition_id().alias("part"))
+    used = placed.groupBy("k").agg(F.count_distinct("part").alias("n")).collect()
     assert all(r.n == min(10, partitions) for r in used)
