@@ -1,5 +1,7 @@
 """Column names and schemas of the detection domain tables."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import types as T
 
 LOCATION_ID = "geographical_location_oid"
@@ -15,6 +17,20 @@ LOCATION_COLUMNS = [LOCATION_ID, LOCATION_NAME]
 DETECTION_COLUMNS = [LOCATION_ID, CAMERA_ID, DETECTION_ID, ITEM, DETECTED_AT]
 ODS_COLUMNS = DETECTION_COLUMNS + [LOCATION_NAME]
 
+
+@dataclass(frozen=True)
+class StoreColumns:
+    """The columns of a fact table and its master that a clean store is made from."""
+
+    key: tuple[str, ...] = (DETECTION_ID,)        # names one fact
+    order_by: tuple[str, ...] = (DETECTED_AT,)    # the earliest row of a key is the valid one
+    lookup: str = LOCATION_ID                     # the fact's reference to the master
+    master_key: str = LOCATION_ID
+    labels: tuple[str, ...] = (LOCATION_NAME,)    # what the master adds to a fact
+
+
+DETECTION_STORE = StoreColumns()
+
 DETECTION_SCHEMA = T.StructType([
     T.StructField(LOCATION_ID, T.LongType()),
     T.StructField(CAMERA_ID, T.LongType()),

@@ -31,6 +31,25 @@ def require_absent(df: DataFrame, name: str) -> None:
         raise ValueError(f"output column {name!r} already exists in {df.columns}")
 
 
+def maps_as_entries(df: DataFrame) -> DataFrame:
+    """``df`` with each map column as its entries sorted by key, which can be compared and ordered.
+
+    Maps with the same entries in any order become equal.
+    """
+    return df.select(*[F.array_sort(F.map_entries(f.name)).alias(f.name) if isinstance(f.dataType, T.MapType)
+                       else F.col(f.name) for f in df.schema.fields])
+
+
+def entries_as_maps(df: DataFrame, like: DataFrame) -> DataFrame:
+    """Undo :func:`maps_as_entries` for the columns that are maps in ``like``."""
+    maps = {f.name for f in like.schema.fields if isinstance(f.dataType, T.MapType)}
+    return df.select(*[F.map_from_entries(c).alias(c) if c in maps else F.col(c) for c in df.columns])
+
+
+def has_maps(df: DataFrame) -> bool:
+    return any(isinstance(f.dataType, T.MapType) for f in df.schema.fields)
+
+
 def _check_orderable(df: DataFrame, name: str) -> None:
     def walk(dt: T.DataType) -> bool:
         if isinstance(dt, T.MapType):

@@ -23,13 +23,13 @@ partitions).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.operators.common import (as_list, require_absent, require_columns,
-                                        tie_break_order)
+from sightline.operators.common import (as_list, entries_as_maps, has_maps, maps_as_entries,
+                                        require_absent, require_columns, tie_break_order)
 from sightline.operators.sizes import fits_broadcast
 from sightline.session import checkpoint_dir
 
@@ -58,6 +58,8 @@ def deduplicate(df: DataFrame, keys: str | Sequence[str], order_by: str | Sequen
     """
     keys, order_by = as_list(keys), as_list(order_by)
     require_columns(df, keys + order_by)
+    if has_maps(df):
+        return entries_as_maps(deduplicate(maps_as_entries(df), keys, order_by, keep), df)
     order = _winner_order(df, keys, order_by, keep)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return (df.withColumn("__winner_rank", rank)
@@ -170,6 +172,9 @@ def flag_duplicates(df: DataFrame, keys: str | Sequence[str], order_by: str | Se
     keys, order_by = as_list(keys), as_list(order_by)
     require_columns(df, keys + order_by)
     require_absent(df, flag_col)
+    if has_maps(df):
+        return entries_as_maps(flag_duplicates(maps_as_entries(df), keys, order_by, keep, flag_col,
+                                               max_key_rows), df)
     order = _winner_order(df, keys, order_by, keep)
     if max_key_rows is None:
         return _flags_by_aggregation(df, keys, order_by, keep, flag_col)
@@ -201,6 +206,23 @@ def flag_counts(df: DataFrame, keys: str | Sequence[str], order_by: str | Sequen
                                          F.count(F.lit(1)).alias("keys"))
 
 
+def valid_with_duplicate_counts(df: DataFrame, keys: str | Sequence[str], values: Mapping[str, Column],
+                                order_by: str | Sequence[str] = (), keep: str = "first") -> DataFrame:
+    """One row per key: ``values`` of its valid row, and its ``identical`` and ``conflicting`` duplicates.
+
+    ``values`` maps output names to expressions over a row of ``df``.
+    """
+    keys = as_list(keys)
+    flagged = flag_duplicates(df, keys, order_by, keep)
+    valid = F.struct(*[value.alias(name) for name, value in values.items()])
+    flag = F.col(FLAG_COL)
+    return (flagged.groupBy(*keys)
+                   .agg(F.max(F.when(flag == "Y", valid)).alias("__valid"),
+                        F.count_if(flag == "X").alias("identical"), F.count_if(flag == "N").alias("conflicting"))
+                   .select(*keys, *[F.col("__valid")[name].alias(name) for name in values],
+                           "identical", "conflicting"))
+
+
 def duplicate_exceptions(flagged: DataFrame, flags: Sequence[str] = ("N", "X"),
                          flag_col: str = FLAG_COL) -> DataFrame:
     """Rows that lost deduplication, for investigation (``N`` and ``X`` by default)."""

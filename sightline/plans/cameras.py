@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline import columns as C
@@ -100,6 +100,62 @@ def camera_status_clean_counts(spark: SparkSession, tables_dir: str) -> DataFram
                        F.count_distinct(C.CAMERA_ID).alias("cameras")))
 
 
+def location_quality(ods: DataFrame, cams: DataFrame, broadcast: bool | None = None) -> DataFrame:
+    """Per location name: shares of detections whose camera is unknown, registered elsewhere or not yet installed.
+
+    ``cams`` has one row per camera with its registered location and install
+    time.  The shares are partial aggregations, so a location with very many
+    detections leaves each task as one row.
+    """
+    joined = lookup_join(ods, cams.select(C.CAMERA_ID, CAMERA_LOCATION, "installed_at"), C.CAMERA_ID,
+                         C.CAMERA_ID, right_unique=True, null_matches=False, broadcast=broadcast)
+    registered = F.col(CAMERA_LOCATION)
+
+    def share(condition):
+        return F.count_if(condition) / F.count(F.lit(1))
+
+    return joined.groupBy(C.LOCATION_NAME).agg(
+        F.count(F.lit(1)).alias("detections"),
+        share(F.col(C.CAMERA_ID + "_joined").isNull()).alias("unknown_camera_share"),
+        share(registered.isNotNull() & ~registered.eqNullSafe(F.col(C.LOCATION_ID))).alias("elsewhere_share"),
+        share(F.col("installed_at") > F.col(C.DETECTED_AT)).alias("before_install_share"))
+
+
+def location_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the cameras behind each location's detections can be trusted."""
+    cams, small = _camera_lookup(spark, tables_dir)
+    return location_quality(load_ods(spark, tables_dir), cams, small)
+
+
+def placement_as_of(det: DataFrame, cameras: DataFrame) -> DataFrame:
+    """``det`` with the location and install time of its camera's placement at that time.
+
+    Every row of ``cameras`` is a placement that lasts until the camera's next
+    one; without an install time it comes first.  Of placements made at the same
+    time the greatest location id counts.  A detection without a time takes the
+    latest placement.  Placements of a camera do not overlap, so each detection
+    matches at most one; the table is broadcast after a size check.
+    """
+    placements = cameras.groupBy(C.CAMERA_ID, "installed_at").agg(F.max(C.LOCATION_ID).alias(CAMERA_LOCATION))
+    following = F.lead("installed_at").over(
+        Window.partitionBy(C.CAMERA_ID).orderBy(F.col("installed_at").asc_nulls_first()))
+    placements = placements.select(F.col(C.CAMERA_ID).alias("__camera"), CAMERA_LOCATION, "installed_at",
+                                   following.alias("__until"))
+    if fits_broadcast(cameras):
+        placements = F.broadcast(placements)
+    time, start, until = F.col(C.DETECTED_AT), F.col("installed_at"), F.col("__until")
+    in_force = (start.isNull() | (start <= time)) & (until.isNull() | (time < until))
+    latest = time.isNull() & until.isNull()
+    return (det.join(placements, (F.col(C.CAMERA_ID) == F.col("__camera")) & (in_force | latest), "left")
+               .select(*det.columns, CAMERA_LOCATION, "installed_at"))
+
+
+def detections_camera_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid detections with the camera placement in force when they were made."""
+    return placement_as_of(valid_detections(tables.detections(spark, tables_dir)),
+                           tables.cameras(spark, tables_dir))
+
+
 def detections_before_install(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid detections timed before their camera's current install time."""
     det = valid_detections(tables.detections(spark, tables_dir)).where(
@@ -140,6 +196,29 @@ CURRENT_CAMERAS_CTE = """current_cameras AS (
                                           status DESC NULLS LAST) AS rn
     FROM cameras) WHERE rn = 1)"""
 
+LOCATION_QUALITY_SCORECARD_SQL = "WITH " + CLEAN_ODS_CTE + ",\n" + CURRENT_CAMERAS_CTE + """
+SELECT o.geographical_location, count(*) AS detections,
+       avg(CASE WHEN c.video_camera_oid IS NULL THEN 1.0 ELSE 0.0 END) AS unknown_camera_share,
+       avg(CASE WHEN c.geographical_location_oid IS NOT NULL
+                 AND c.geographical_location_oid IS DISTINCT FROM o.geographical_location_oid
+                THEN 1.0 ELSE 0.0 END) AS elsewhere_share,
+       avg(CASE WHEN c.installed_at > o.timestamp_detected THEN 1.0 ELSE 0.0 END) AS before_install_share
+FROM clean_ods o LEFT JOIN current_cameras c ON o.video_camera_oid = c.video_camera_oid
+GROUP BY o.geographical_location"""
+
+DETECTIONS_CAMERA_AS_OF_SQL = "WITH " + VALID_DETECTIONS_CTE + """,
+begun AS (
+  SELECT d.detection_oid, c.geographical_location_oid AS camera_location_oid, c.installed_at,
+         row_number() OVER (PARTITION BY d.detection_oid
+                            ORDER BY c.installed_at DESC NULLS LAST,
+                                     c.geographical_location_oid DESC NULLS LAST) AS rn
+  FROM valid_detections d JOIN cameras c ON d.video_camera_oid = c.video_camera_oid
+  WHERE c.installed_at IS NULL OR d.timestamp_detected IS NULL
+     OR c.installed_at <= d.timestamp_detected)
+SELECT d.*, b.camera_location_oid, b.installed_at
+FROM valid_detections d LEFT JOIN begun b
+  ON d.detection_oid IS NOT DISTINCT FROM b.detection_oid AND b.rn = 1"""
+
 CAMERAS_DEDUPLICATED_SQL = "WITH " + CURRENT_CAMERAS_CTE + " SELECT * FROM current_cameras"
 
 ODS_WITH_CAMERA_SQL = "WITH " + CLEAN_ODS_CTE + ",\n" + CURRENT_CAMERAS_CTE + """

@@ -20,8 +20,8 @@ from sightline.operators.lookup import fits_broadcast, lookup_join
 from sightline.operators.ranking import rank_order, top_n
 from sightline.operators.relational import count_by, filter_equals
 from sightline.operators.sequences import with_previous
-from sightline.plans.ods import (VALID_DETECTIONS_CTE, VALID_LOCATIONS_CTE, valid_detections,
-                                 valid_locations)
+from sightline.plans.ods import (VALID_DETECTIONS_CTE, VALID_LOCATIONS_CTE, load_ods, valid_detections,
+                                 valid_locations, write_ods)
 from sightline.session import checkpoint_dir, work_dir
 from sightline.sources import tables
 
@@ -119,8 +119,82 @@ def merge_survivors(changes: DataFrame, deciding: DataFrame | None = None) -> Da
                       "in_cycle")
 
 
+def current_names(master: DataFrame, changes: DataFrame) -> DataFrame:
+    """The name that detections of a location id carry today, merged ids under their survivor's.
+
+    One row per id that has one.  A merged id whose survivor has gone is
+    ``'not found'``.  The result is a dimension and is cut from its lineage.
+    """
+    checkpoint_dir(master.sparkSession)
+    # The deciding change per id serves both the merges and the names.
+    deciding = last_changes(changes).checkpoint(eager=True)
+    current = apply_changes(master, changes, deciding).checkpoint(eager=True)
+    survivors = merge_survivors(changes, deciding).select(C.LOCATION_ID, "surviving_oid")
+    merged = lookup_join(survivors, current, "surviving_oid", C.LOCATION_ID, right_unique=True,
+                         label_cols=[C.LOCATION_NAME], missing=C.NOT_FOUND, null_matches=False)
+    return current.union(merged.select(*C.LOCATION_COLUMNS)).checkpoint(eager=True)
+
+
+def with_current_names(det: DataFrame, names: DataFrame) -> DataFrame:
+    """``det`` with the location name of :func:`current_names`, ``'not found'`` without one."""
+    named = lookup_join(det, names, C.LOCATION_ID, C.LOCATION_ID, label_cols=[C.LOCATION_NAME],
+                        missing=C.NOT_FOUND, right_unique=True, null_matches=False)
+    return named.select(*det.columns, C.LOCATION_NAME)
+
+
+def refresh_names(store_path: str, names: DataFrame) -> None:
+    """Give the rows of the stored clean store their current location names.
+
+    The new version is complete in the shared folder before it replaces the old
+    one.  Names depend on the detections' location ids, not on the names stored
+    before, so another refresh with the same names changes nothing.
+    """
+    spark = names.sparkSession
+    stored = spark.read.parquet(store_path).select(*C.DETECTION_COLUMNS)
+    path = work_dir(spark, "refreshed-store")
+    with_current_names(stored, names).write.parquet(path)
+    write_ods(spark.read.parquet(path), store_path)
+
+
+def change_impact(old: DataFrame, new: DataFrame, valid_det: DataFrame) -> DataFrame:
+    """Ids that two masters differ in, both names, and how many valid detections each has.
+
+    Each master has one row per id.  NULL equals NULL; names are compared exactly.
+    """
+    is_new = F.col("__new")
+    versions = old.select(*C.LOCATION_COLUMNS, F.lit(False).alias("__new")).union(
+        new.select(*C.LOCATION_COLUMNS, F.lit(True)))
+    both = versions.groupBy(C.LOCATION_ID).agg(
+        F.bool_and(is_new).alias("__added"), F.bool_and(~is_new).alias("__removed"),
+        F.max(F.when(~is_new, F.col(C.LOCATION_NAME))).alias("old_name"),
+        F.max(F.when(is_new, F.col(C.LOCATION_NAME))).alias("new_name"))
+    change = (F.when(F.col("__added"), "added").when(F.col("__removed"), "removed")
+               .when(~F.col("old_name").eqNullSafe(F.col("new_name")), "renamed"))
+    differing = both.withColumn("change", change).where(F.col("change").isNotNull())
+    counted = count_by(valid_det, [C.LOCATION_ID]).withColumnRenamed(C.LOCATION_ID, "__located")
+    return (differing.join(counted, F.col(C.LOCATION_ID).eqNullSafe(F.col("__located")), "left")
+                     .select(C.LOCATION_ID, "change", "old_name", "new_name",
+                             F.coalesce("count", F.lit(0)).cast("long").alias("detections")))
+
+
 # --- Jobs over the named tables ---------------------------------------------
 
+def master_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the change feed would do to the master, to be reviewed before it is applied."""
+    old = tables.locations(spark, tables_dir)
+    return change_impact(valid_locations(old), apply_changes(old, tables.location_changes(spark, tables_dir)),
+                         valid_detections(tables.detections(spark, tables_dir)))
+
+
+def ods_refresh_location_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean store, bring it up to date with the change feed, and read it back."""
+    path = work_dir(spark, "clean-ods")
+    write_ods(load_ods(spark, tables_dir), path)
+    refresh_names(path, current_names(tables.locations(spark, tables_dir),
+                                      tables.location_changes(spark, tables_dir)))
+    return spark.read.parquet(path)
+
+
 def master_upsert_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the master with the change feed applied as a new version, and read it back."""
     path = work_dir(spark, "master")
@@ -150,22 +224,8 @@ def resolve_location_merges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_items_report_current_names(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The top-N report with current names; merged ids count under their survivor."""
-    changes = tables.location_changes(spark, tables_dir)
-    # The deciding change per id serves both the merges and the names; it is
-    # cut from its lineage once (one row per location id, a dimension).
-    checkpoint_dir(spark)
-    deciding = last_changes(changes).checkpoint(eager=True)
-    det = valid_detections(tables.detections(spark, tables_dir))
-    survivors = merge_survivors(changes, deciding)
-    moved = lookup_join(det, survivors.select(C.LOCATION_ID, "surviving_oid"), C.LOCATION_ID,
-                        C.LOCATION_ID, right_unique=True)
-    resolved = moved.select(
-        *[c for c in det.columns if c != C.LOCATION_ID],
-        F.when(F.col(C.LOCATION_ID + "_joined").isNotNull(), F.col("surviving_oid"))
-         .otherwise(F.col(C.LOCATION_ID)).alias(C.LOCATION_ID))
-    current = apply_changes(tables.locations(spark, tables_dir), changes, deciding)
-    named = lookup_join(resolved, current, C.LOCATION_ID, C.LOCATION_ID,
-                        label_cols=[C.LOCATION_NAME], right_unique=True)
+    names = current_names(tables.locations(spark, tables_dir), tables.location_changes(spark, tables_dir))
+    named = with_current_names(valid_detections(tables.detections(spark, tables_dir)), names)
     counted = count_by(named, [C.LOCATION_NAME, C.ITEM])
     ranked = top_n(counted, rank_order(counted, "count", False, [C.LOCATION_NAME, C.ITEM]), n)
     return ranked.select(C.LOCATION_NAME, C.ITEM, "count", "rank")
@@ -250,21 +310,40 @@ resolved AS (
 
 RESOLVE_LOCATION_MERGES_SQL = "WITH RECURSIVE " + MERGE_WALK_CTE + " SELECT * FROM resolved"
 
-TOP_ITEMS_REPORT_CURRENT_NAMES_SQL = ("WITH RECURSIVE " + MERGE_WALK_CTE + ",\n"
-                                      + CURRENT_MASTER_CTE.replace(_FEED_CTE + ",\n", "")
-                                      + ",\n" + VALID_DETECTIONS_CTE + """,
-moved AS (
-  SELECT coalesce(r.surviving_oid, d.geographical_location_oid) AS loc, d.item_name,
-         r.geographical_location_oid IS NOT NULL AS was_merged, r.surviving_oid
-  FROM valid_detections d LEFT JOIN resolved r
-    ON d.geographical_location_oid = r.geographical_location_oid),
+MASTER_CHANGE_IMPACT_SQL = "WITH " + CURRENT_MASTER_CTE + ",\n" + VALID_DETECTIONS_CTE + """,
+both_masters AS (
+  SELECT coalesce(o.geographical_location_oid, n.geographical_location_oid) AS geographical_location_oid,
+         CASE WHEN o.hit IS NULL THEN 'added' WHEN n.hit IS NULL THEN 'removed'
+              WHEN o.geographical_location IS DISTINCT FROM n.geographical_location THEN 'renamed'
+              END AS change,
+         o.geographical_location AS old_name, n.geographical_location AS new_name
+  FROM (SELECT *, true AS hit FROM valid_locations) o
+  FULL JOIN (SELECT *, true AS hit FROM current_master) n
+    ON o.geographical_location_oid = n.geographical_location_oid)
+SELECT b.*, (SELECT count(*) FROM valid_detections d
+             WHERE d.geographical_location_oid = b.geographical_location_oid) AS detections
+FROM both_masters b WHERE change IS NOT NULL"""
+
+# Expects valid_detections; a merged location counts under its survivor.
+CURRENT_NAMES_CTE = (MERGE_WALK_CTE + ",\n" + CURRENT_MASTER_CTE.replace(_FEED_CTE + ",\n", "") + """,
 named AS (
-  SELECT CASE WHEN c.hit IS NULL THEN 'not found' ELSE c.geographical_location END
-           AS geographical_location, m.item_name
-  FROM moved m LEFT JOIN (SELECT *, true AS hit FROM current_master) c
-    ON (CASE WHEN m.was_merged THEN m.surviving_oid ELSE m.loc END) = c.geographical_location_oid)
+  SELECT d.*, CASE WHEN c.hit IS NULL THEN 'not found' ELSE c.geographical_location END
+                AS geographical_location
+  FROM valid_detections d
+  LEFT JOIN resolved r ON d.geographical_location_oid = r.geographical_location_oid
+  LEFT JOIN (SELECT *, true AS hit FROM current_master) c
+    ON (CASE WHEN r.geographical_location_oid IS NULL THEN d.geographical_location_oid
+             ELSE r.surviving_oid END) = c.geographical_location_oid)""")
+
+REPORT_OF_NAMED_SQL = """
 SELECT * FROM (
   SELECT geographical_location, item_name, count(*) AS "count",
          CAST(row_number() OVER (ORDER BY count(*) DESC, geographical_location ASC NULLS LAST,
                                           item_name ASC NULLS LAST) AS INTEGER) AS "rank"
-  FROM named GROUP BY 1, 2) WHERE "rank" <= 10""")
+  FROM named GROUP BY 1, 2) WHERE "rank" <= 10"""
+
+ODS_REFRESH_LOCATION_NAMES_SQL = ("WITH RECURSIVE " + VALID_DETECTIONS_CTE + ",\n" + CURRENT_NAMES_CTE
+                                  + " SELECT * FROM named")
+
+TOP_ITEMS_REPORT_CURRENT_NAMES_SQL = ("WITH RECURSIVE " + VALID_DETECTIONS_CTE + ",\n" + CURRENT_NAMES_CTE
+                                      + REPORT_OF_NAMED_SQL)

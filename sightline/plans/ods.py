@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline import columns as C
+from sightline.operators.common import require_columns
 from sightline.operators.dedupe import deduplicate, duplicate_exceptions, flag_duplicates
 from sightline.operators.lookup import fits_broadcast, lookup_join
 from sightline.operators.relational import keep_columns
@@ -63,12 +64,23 @@ def master_fits_broadcast(master: DataFrame) -> bool:
     return fits_broadcast(master.select(*C.LOCATION_COLUMNS))
 
 
-def build_ods(master: DataFrame, det: DataFrame, broadcast: bool | None = None) -> DataFrame:
-    """The clean store: one row per detection id plus its location name."""
+def build_ods(master: DataFrame, det: DataFrame, broadcast: bool | None = None,
+              names: C.StoreColumns = C.DETECTION_STORE) -> DataFrame:
+    """The clean store: one row per detection id plus its location name.
+
+    ``names`` makes a store of the same kind from other tables; the result has
+    the columns of the fact table and the labels.  Unknown names raise.
+    """
+    require_columns(master, [names.master_key, *names.labels], "master column")
+    labels = master.select(names.master_key, *names.labels)
     if broadcast is None:
-        broadcast = master_fits_broadcast(master)
-    joined = join_locations(valid_detections(det), valid_locations(master), broadcast)
-    return keep_columns(joined, C.ODS_COLUMNS)
+        # The raw columns bound the valid rows' size from above and need no shuffle to measure.
+        broadcast = fits_broadcast(labels)
+    facts = deduplicate(det, names.key, order_by=names.order_by, keep="first")
+    joined = lookup_join(facts, deduplicate(labels, [names.master_key], keep="last"),
+                         names.lookup, names.master_key, label_cols=names.labels,
+                         missing=C.NOT_FOUND, broadcast=broadcast, right_unique=True)
+    return keep_columns(joined, [*det.columns, *names.labels])
 
 
 def load_ods(spark: SparkSession, tables_dir: str) -> DataFrame:

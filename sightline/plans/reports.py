@@ -10,16 +10,17 @@ how rows arrive.  Location names group the report, so ids sharing a name merge.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sightline import columns as C
 from sightline.functions import time as TM
 from sightline.operators.common import as_list, sort_columns
 from sightline.operators.ranking import add_rank, rank_order, top_n, top_n_per_group
-from sightline.operators.relational import count_by, share_of
+from sightline.operators.relational import count_by, filter_equals, share_of
 from sightline.plans.ods import CLEAN_ODS_CTE, VALID_DETECTIONS_CTE, build_ods, load_ods, valid_detections
 from sightline.session import work_dir
 from sightline.sources import tables
@@ -54,16 +55,29 @@ def top_report(ods: DataFrame, n: int, group_by: Sequence[str] = REPORT_GROUP,
 
 
 def run_report(spark: SparkSession, master_path: str, detection_path: str, output_path: str,
-               n: int = 10, ascending: bool = False) -> DataFrame:
+               n: int = 10, ascending: bool = False, *,
+               names: C.StoreColumns = C.DETECTION_STORE, group_by: Sequence[str] = REPORT_GROUP,
+               only: Mapping[str, object] | None = None, keep_count: bool = False,
+               master_schema: T.StructType | None = C.LOCATION_SCHEMA,
+               detection_schema: T.StructType | None = C.DETECTION_SCHEMA,
+               target_schema: T.StructType | None = None) -> DataFrame:
     """The whole report job: clean, join, count, rank and write the first N pairs.
 
     The report is written as one Parquet file, replacing the target; a rerun
     replaces the previous output.  A missing input raises.
+
+    The keyword arguments run the same job on other tables: ``names`` and
+    ``group_by`` are their columns, ``only`` keeps the valid rows whose columns
+    have the given values, and the report is written in ``target_schema``.
+    Unknown column names raise before anything is written.
     """
-    master = read_table(spark, master_path, C.LOCATION_SCHEMA)
-    det = read_table(spark, detection_path, C.DETECTION_SCHEMA)
-    report = top_report(build_ods(master, det), n, ascending=ascending)
-    write_table(report, output_path, single_file=True)
+    master = read_table(spark, master_path, master_schema)
+    det = read_table(spark, detection_path, detection_schema)
+    store = build_ods(master, det, names=names)
+    for column, value in (only or {}).items():
+        store = filter_equals(store, column, value)
+    report = top_report(store, n, group_by, ascending, keep_count)
+    write_table(report, output_path, single_file=True, schema=target_schema)
     return report
 
 
@@ -103,6 +117,26 @@ def bottom_items_report(spark: SparkSession, tables_dir: str, n: int = 10) -> Da
     return _written_report(spark, tables_dir, n, ascending=True)
 
 
+RETURNED_PARTS_SCHEMA = T.StructType([
+    T.StructField("p_brand", T.StringType()), T.StructField("p_type", T.StringType()),
+    T.StructField("count", T.LongType()), T.StructField("rank", T.IntegerType())])
+
+
+def returned_parts_report(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The N (brand, type) pairs of parts with the most returned order lines.
+
+    The report job of the detections, run on order lines and their parts.  A
+    line counts when its earliest shipment is marked as returned.
+    """
+    path = work_dir(spark, "returned-parts")
+    run_report(spark, table_path(tables_dir, "part"), table_path(tables_dir, "lineitem"), path, n,
+               names=C.StoreColumns(key=("l_orderkey", "l_linenumber"), order_by=("l_shipdate",),
+                                    lookup="l_partkey", master_key="p_partkey", labels=("p_brand", "p_type")),
+               group_by=["p_brand", "p_type"], only={"l_returnflag": "R"}, keep_count=True,
+               master_schema=None, detection_schema=None, target_schema=RETURNED_PARTS_SCHEMA)
+    return spark.read.schema(RETURNED_PARTS_SCHEMA).parquet(path)
+
+
 def count_by_location_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by(load_ods(spark, tables_dir), REPORT_GROUP)
 
@@ -249,6 +283,32 @@ SELECT * FROM (
                                           item_name ASC NULLS LAST) AS INTEGER) AS "rank"
   FROM clean_ods WHERE timestamp_detected IS NOT NULL GROUP BY 1, 2, 3) WHERE "rank" <= 10"""
 
+RETURNED_PARTS_REPORT_SQL = """
+WITH lines AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY l_orderkey, l_linenumber
+                                 ORDER BY l_shipdate NULLS LAST, l_partkey NULLS LAST,
+                                          l_suppkey NULLS LAST, l_quantity NULLS LAST,
+                                          l_extendedprice NULLS LAST, l_discount NULLS LAST,
+                                          l_tax NULLS LAST, l_returnflag NULLS LAST,
+                                          l_linestatus NULLS LAST) AS rn
+    FROM lineitem) WHERE rn = 1 AND l_returnflag = 'R'),
+parts AS (
+  SELECT *, true AS hit FROM (
+    SELECT p_partkey, p_brand, p_type,
+           row_number() OVER (PARTITION BY p_partkey
+                              ORDER BY p_brand DESC NULLS LAST, p_type DESC NULLS LAST) AS rn
+    FROM part) WHERE rn = 1),
+named AS (
+  SELECT CASE WHEN hit THEN p_brand ELSE 'not found' END AS p_brand,
+         CASE WHEN hit THEN p_type ELSE 'not found' END AS p_type
+  FROM lines LEFT JOIN parts ON l_partkey IS NOT DISTINCT FROM p_partkey)
+SELECT * FROM (
+  SELECT p_brand, p_type, count(*) AS "count",
+         CAST(row_number() OVER (ORDER BY count(*) DESC, p_brand ASC NULLS LAST,
+                                          p_type ASC NULLS LAST) AS INTEGER) AS "rank"
+  FROM named GROUP BY p_brand, p_type) WHERE "rank" <= 10"""
+
 COUNTS_BY_LOCATION_ID_SQL = "WITH " + CLEAN_ODS_CTE + """
 SELECT geographical_location_oid, geographical_location, item_name, count(*) AS "count"
 FROM clean_ods GROUP BY geographical_location_oid, geographical_location, item_name"""

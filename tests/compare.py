@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["geo_locations", "cameras", "location_changes", "camera_detections",
-          "detection_landing", "lineitem", "customer", "nation", "events"]
+          "detection_landing", "lineitem", "part", "customer", "nation", "events"]
 
 
 def duckdb_result(sql: str, tables_dir: str):

@@ -101,3 +101,65 @@ def test_change_feed_applied_twice_gives_the_same_master(spark):
     # Feeding the result back as the master with the same changes is stable too.
     again = master.apply_changes(once, changes)
     assert as_bag(again.collect()) == as_bag(once.collect())
+
+
+def test_report_job_runs_on_other_tables(spark, scratch):
+    from sightline.columns import StoreColumns
+    # Made-up repairs: number 1 is stored twice, and shop 9 has no row.
+    spark.createDataFrame([(1, 5, "2026-01-02", "paint"), (1, 6, "2026-01-01", "glass"), (2, 6, None, "glass"),
+                           (3, 9, "2026-01-01", "glass"), (4, 6, "2026-01-01", "paint")],
+                          "number int, shop int, day string, work string").write.parquet(f"{scratch}/repairs")
+    spark.createDataFrame([(5, "North"), (6, "South")], "id int, town string").write.parquet(f"{scratch}/shops")
+    names = StoreColumns(key=("number",), order_by=("day",), lookup="shop", master_key="id", labels=("town",))
+    target = "town string, count int, rank long"
+
+    def run(names):
+        reports.run_report(spark, f"{scratch}/shops", f"{scratch}/repairs", f"{scratch}/out", 5, names=names,
+                           group_by=["town"], only={"work": "glass"}, keep_count=True, master_schema=None,
+                           detection_schema=None, target_schema=spark.createDataFrame([], target).schema)
+
+    run(names)
+    written = spark.read.parquet(f"{scratch}/out")
+    assert written.schema.simpleString() == "struct<town:string,count:int,rank:bigint>"
+    assert [tuple(r) for r in written.orderBy("rank").collect()] == [("South", 2, 1), ("not found", 1, 2)]
+    with pytest.raises(ValueError):
+        run(StoreColumns(key=("number",), order_by=("day",), lookup="garage", master_key="id", labels=("town",)))
+    assert spark.read.parquet(f"{scratch}/out").count() == 2
+
+
+def test_second_nightly_run_on_the_same_deliveries_adds_nothing(spark, scratch):
+    from sightline.plans import nightly
+    from sightline.sources import tables
+    d = data_dir("odd")
+    inputs = [read(spark, d) for read in (tables.locations, tables.location_changes, tables.detections,
+                                          tables.landing)]
+    names = ["detections", "quarantine", "master", "store", "report"]
+
+    def run():
+        nightly.run_nightly(*inputs, scratch)
+        return [as_bag(spark.read.parquet(f"{scratch}/{n}").collect()) for n in names]
+
+    first = run()
+    assert all(first) and run() == first
+    assert len(glob.glob(f"{scratch}/report/*.parquet")) == 1
+
+
+def test_refreshing_names_again_leaves_the_store_unchanged(spark, scratch):
+    from sightline.plans import master
+    # Made-up ids: 1 is renamed, 2 merged into 1, 3 deleted, 4 unknown until its change.
+    rows = [(i, 7, 100 + i, "car", None, "old") for i in (1, 2, 3, 4)] + [(None, 7, 105, "car", None, "old")]
+    spark.createDataFrame(rows, "geographical_location_oid long, video_camera_oid long, detection_oid long, "
+                                "item_name string, timestamp_detected timestamp_ntz, geographical_location string"
+                          ).write.parquet(f"{scratch}/store")
+    loc = spark.createDataFrame([(1, "old"), (2, "old"), (3, "old")],
+                                "geographical_location_oid long, geographical_location string")
+    changes = spark.sql("""
+        SELECT * FROM VALUES (1L, 1L, 'upsert', 'new', NULL), (2L, 2L, 'merge', NULL, 1L),
+                             (3L, 3L, 'delete', NULL, NULL), (4L, 4L, 'upsert', NULL, NULL)
+        AS t (change_id, geographical_location_oid, change_type, geographical_location, merged_into_oid)
+        """).selectExpr("*", "TIMESTAMP_NTZ '2026-01-01 00:00:00' AS changed_at")
+    for _ in range(2):
+        master.refresh_names(f"{scratch}/store", master.current_names(loc, changes))
+        stored = spark.read.parquet(f"{scratch}/store").collect()
+        assert {r["detection_oid"]: r["geographical_location"] for r in stored} == {
+            101: "new", 102: "new", 103: "not found", 104: None, 105: "not found"}

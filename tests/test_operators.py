@@ -423,3 +423,31 @@ def test_store_and_report_ignore_input_order_and_partitioning(spark):
         as_bag(build_ods(loc, det).collect())
     assert top_report(build_ods(shuffled_loc, shuffled_det), 10).collect() == \
         top_report(build_ods(loc, det), 10).collect()
+
+
+def test_map_columns_are_compared_by_their_entries(spark):
+    from sightline.operators.dedupe import deduplicate, flag_duplicates, valid_with_duplicate_counts
+    df = spark.sql("""
+        SELECT * FROM VALUES (1, map('b', 'x', 'a', 'y')), (1, map('a', 'y', 'b', 'x')), (1, map('a', 'z')),
+                             (2, map('a', 'y', 'b', 'x')), (2, map('a', 'y')), (3, NULL) AS t (id, m)""")
+    assert {r["id"]: r["m"] for r in deduplicate(df, "id").collect()} == {
+        1: {"a": "y", "b": "x"}, 2: {"a": "y"}, 3: None}
+    flagged = flag_duplicates(df, "id").collect()
+    assert sorted((r["id"], r["valid_flag"]) for r in flagged) == [
+        (1, "N"), (1, "X"), (1, "Y"), (2, "N"), (2, "Y"), (3, "Y")]
+    counted = valid_with_duplicate_counts(df, "id", {"a": F.col("m")["a"]})
+    assert sorted(tuple(r) for r in counted.collect()) == [(1, "y", 1, 1), (2, "y", 0, 1), (3, None, 0, 0)]
+
+
+def test_a_detection_takes_the_placement_in_force_at_its_time(spark):
+    from sightline.plans.cameras import placement_as_of
+    cams = spark.sql("""
+        SELECT c AS video_camera_oid, l AS geographical_location_oid, CAST(t AS TIMESTAMP_NTZ) AS installed_at
+        FROM VALUES (1, 10, NULL), (1, 11, '2026-01-02'), (1, 12, '2026-01-02'), (1, 12, '2026-01-02'),
+                    (1, 13, '2026-01-05'), (2, 20, '2026-01-03') AS t (c, l, t)""")
+    det = spark.sql("""
+        SELECT d AS detection_oid, c AS video_camera_oid, CAST(t AS TIMESTAMP_NTZ) AS timestamp_detected
+        FROM VALUES (1, 1, '2026-01-01'), (2, 1, '2026-01-02'), (3, 1, '2026-01-04'), (4, 1, '2026-01-05'),
+                    (5, 1, NULL), (6, 2, '2026-01-01'), (7, 3, '2026-01-09'), (8, NULL, NULL) AS t (d, c, t)""")
+    found = placement_as_of(det, cams).orderBy("detection_oid").collect()
+    assert [r["camera_location_oid"] for r in found] == [10, 12, 12, 13, 13, None, None, None]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sightline.plans import analytics, cameras, landing, master, ods, quality, reports
+from sightline.plans import analytics, cameras, landing, master, nightly, ods, quality, reports
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -61,6 +61,12 @@ CASES = [
     (landing.late_arrivals_landing, landing.LATE_ARRIVALS_LANDING_SQL),
     (landing.verified_share_by_location, landing.VERIFIED_SHARE_BY_LOCATION_SQL),
     (landing.confidence_by_item, landing.CONFIDENCE_BY_ITEM_SQL),
+    (reports.returned_parts_report, reports.RETURNED_PARTS_REPORT_SQL),
+    (cameras.location_quality_scorecard, cameras.LOCATION_QUALITY_SCORECARD_SQL),
+    (cameras.detections_camera_as_of, cameras.DETECTIONS_CAMERA_AS_OF_SQL),
+    (master.master_change_impact, master.MASTER_CHANGE_IMPACT_SQL),
+    (master.ods_refresh_location_names, master.ODS_REFRESH_LOCATION_NAMES_SQL),
+    (nightly.nightly_report_run, nightly.NIGHTLY_REPORT_RUN_SQL),
     (reports.daily_top_items_report, reports.DAILY_TOP_ITEMS_REPORT_SQL),
     (cameras.camera_status_clean_counts, cameras.CAMERA_STATUS_CLEAN_COUNTS_SQL),
 ]
