@@ -23,14 +23,14 @@ SAMPLES_PER_RANGE = 16
 SEED = 29
 
 
-def _sampled_points(rows: DataFrame, size: int, seed: int) -> list[tuple[int, int]]:
-    """(key, id) of up to ``size`` rows, drawn without replacement in proportion to their bytes.
+def _sampled_points(rows: DataFrame, total: int, points: int, seed: int) -> list[tuple[int, int]]:
+    """(key, id) of about ``points`` rows or fewer, each drawn with a chance that grows with its bytes.
 
-    The rows with the smallest exponential variates of rate ``size`` are such a
-    sample; the variates come from a hash, so a rerun draws the same rows.
+    ``total`` is the bytes of all ``rows``.  Every row is drawn by its own hash,
+    so a rerun draws the same ones and no task sends more than its share.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "key"), 11) + 1) / float(1 << 53)
-    drawn = rows.orderBy(-F.log(uniform) / F.col("size"), "key", "id").limit(size)
+    drawn = rows.where(-F.log(uniform) <= F.col("size") * (points / max(total, 1)))
     return sorted((r["key"], r["id"]) for r in drawn.select("key", "id").collect())
 
 
@@ -69,17 +69,18 @@ def shard_by_size(rows: DataFrame, n_shards: int, ranges_per_shard: int = RANGES
     shards stay empty.
     """
     n_ranges = n_shards * ranges_per_shard
-    splitters = _quantiles(_sampled_points(rows, n_ranges * samples_per_range, seed), n_ranges)
+    total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    splitters = _quantiles(_sampled_points(rows, total, n_ranges * samples_per_range, seed), n_ranges)
     while True:
         placed = rows.withColumn("range", _range_of(sorted(splitters)))
         ranges = materialize(placed.groupBy("range").agg(
             F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"),
             F.max("size").alias("largest")))
-        total = ranges.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
         # Overfull: more than three even shares, and not because of one large row.
-        overfull = ranges.where(F.col("bytes") > 3 * total / n_ranges + F.col("largest")).select("range")
-        more = _quantiles(_sampled_points(placed.join(F.broadcast(overfull), "range", "left_semi"),
-                                          n_ranges, seed), ranges_per_shard) - splitters
+        overfull = ranges.where(F.col("bytes") > 3 * total / n_ranges + F.col("largest"))
+        held = overfull.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+        more = _quantiles(_sampled_points(placed.join(F.broadcast(overfull.select("range")), "range", "left_semi"),
+                                          held, n_ranges, seed), ranges_per_shard) - splitters
         if not more:
             break
         splitters |= more
