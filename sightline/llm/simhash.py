@@ -32,7 +32,7 @@ from sightline.llm.components import connected_components
 
 BITS = 64
 HASH_SEED = 42
-SAMPLE = 2_000        # fingerprints compared with each other to estimate candidate counts
+SAMPLE = 2_000        # fingerprints (up to twice as many) compared with each other to estimate candidate counts
 BUCKET_LIMIT = 200    # distinct fingerprints of a bucket that are compared pair by pair
 _SLICE = 65_536       # shingles whose bits are counted at once
 
@@ -155,7 +155,9 @@ def near_links(prints: DataFrame, max_distance: int, bucket_limit: int = BUCKET_
     nearby member rather than to all, which leaves the components the same.
     """
     total = prints.count()
-    rows = prints.orderBy(F.xxhash64("fingerprint")).limit(sample).collect()
+    # Drawn by hash, so that no task sends more than its share to the driver.
+    drawn = F.pmod(F.xxhash64("fingerprint"), F.lit(max(total // sample, 1))) == 0
+    rows = prints.where(drawn).select("fingerprint").collect()
     known = np.array([r["fingerprint"] for r in rows] or [0], np.int64).view(np.uint64)
     index, probes = None, None
     for number, (group, threshold) in enumerate(plan_groups(known, total, max_distance)):
