@@ -17,10 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightline.llm.common import load
+from sightline.llm.common import load, materialize
 from sightline.llm.vocabulary import (WordEncoder, load_vocabulary, read_vocabulary, vocabulary_path,
                                       worker_encoder)
 
@@ -126,7 +126,11 @@ class LexiconEncoder(WordEncoder):
 
 
 def frequent_words(texts: DataFrame, text_col: str, size: int) -> list[bytes]:
-    """The ``size`` most frequent words of all texts; ties go by code point."""
+    """Up to ``size`` of the most frequent words of all texts, in no order.
+
+    Words of equal frequency are taken together or not at all, and a word seen
+    once is never frequent.  The driver gets no more than ``size`` words.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
 
@@ -144,9 +148,12 @@ def frequent_words(texts: DataFrame, text_col: str, size: int) -> list[bytes]:
         yield rows()
 
     counted = texts.select(text_col).mapInArrow(run, "word binary, n long")
-    top = (counted.groupBy("word").agg(F.sum("n").alias("n"))
-                  .orderBy(F.desc("n"), "word").limit(size).collect())
-    return [bytes(r["word"]) for r in top]
+    counted = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
+    # One row per frequency: texts of n words have fewer than sqrt(2n) different ones.
+    so_far = F.sum("words").over(Window.orderBy(F.desc("n")))
+    least = (counted.groupBy("n").agg(F.count(F.lit(1)).alias("words")).withColumn("so_far", so_far)
+                    .where(F.col("so_far") <= size).agg(F.min("n")).first()[0])
+    return [bytes(r["word"]) for r in counted.where(F.col("n") >= F.lit(least)).select("word").collect()]
 
 
 def encode_and_decode(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id",
