@@ -57,7 +57,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+_made: list[str] = []
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint directory."""
+    """A new, unique folder under the shared checkpoint directory.
+
+    It stays until :func:`remove_work_dirs`, because results are read from it lazily.
+    """
     base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/sightline-{purpose}-{uuid.uuid4().hex[:12]}"
+    _made.append(f"{base}/sightline-{purpose}-{uuid.uuid4().hex[:12]}")
+    return _made[-1]
+
+
+def remove_work_dirs(spark: SparkSession) -> int:
+    """Delete the work folders that this process made; returns how many there were.
+
+    Call it when the results of earlier jobs have been written or are no longer needed.
+    """
+    hadoop, count = spark._jvm.org.apache.hadoop.fs, 0
+    while _made:
+        path = hadoop.Path(_made.pop())
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        count += bool(files.delete(path, True))
+    return count

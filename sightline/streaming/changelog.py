@@ -43,13 +43,14 @@ def latest(spark: SparkSession, path: str, keys: str | Sequence[str]) -> DataFra
     A top-1 window per key: its partial limit runs before the shuffle.
     """
     log = read_log(spark, path)
-    return None if log is None else _newest(log, keys)
+    return None if log is None else newest(log, keys)
 
 
-def _newest(log: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+def newest(log: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """The row of the newest epoch per key of a log, without the epoch column."""
     keys = as_list(keys)
-    newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(EPOCH).desc()))
-    return (log.withColumn("__newest", newest).where(F.col("__newest") == 1)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(EPOCH).desc()))
+    return (log.withColumn("__newest", place).where(F.col("__newest") == 1)
                .drop("__newest", EPOCH))
 
 
@@ -65,7 +66,7 @@ def compact(spark: SparkSession, path: str, keys: str | Sequence[str], target: s
     if log is None:
         return
     top = int(log.agg(F.max(EPOCH)).first()[0])
-    append_epoch(_newest(log.where(F.col(EPOCH) < top), keys), target, FOLDED_EPOCH)
+    append_epoch(newest(log.where(F.col(EPOCH) < top), keys), target, FOLDED_EPOCH)
     append_epoch(log.where(F.col(EPOCH) == top).drop(EPOCH), target, top)
 
 

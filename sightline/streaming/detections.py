@@ -12,10 +12,10 @@ row of every id it touched that it had seen before: the newest logged row from *
 (partition pruning on the epoch, a broadcast semi join on the touched ids,
 only the id, name and item columns read).  The batch's +1 (new row) and -1
 (previous row) per group are the deltas; the snapshot
-``counts/snapshots/epoch=e`` is the previous snapshot plus those deltas.
-Because the lookup reads only earlier epochs and every write replaces its
-own epoch partition, a replayed batch writes the same deltas and snapshot
-again.  The report, when asked for, is rewritten as one Parquet file from the
+snapshot of the counts is the previous one plus those deltas.  The lookup reads
+only earlier epochs, so a replayed batch writes the same deltas and snapshot
+again.  Two snapshots are kept, in turn: the newest, and the one before it,
+which a replay starts from.  The report, when asked for, is rewritten as one Parquet file from the
 snapshot after every batch.  No Python runs per key.
 """
 
@@ -66,7 +66,7 @@ def _no_counts(spark: SparkSession) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, counts_dir: str, before: int | None = None) -> DataFrame | None:
     """The newest count snapshot (optionally the newest older than ``before``)."""
-    snaps = read_if_written(spark, _snapshots(counts_dir))
+    snaps = read_if_written(spark, _snapshots(counts_dir))    # of two batches at most
     if snaps is None:
         return None
     if before is not None:
@@ -130,7 +130,8 @@ class DetectionBatches:
         base = deltas if previous is None else previous.unionByName(deltas)
         counts = (base.groupBy(*REPORT_GROUP).agg(F.sum("count").cast("long").alias("count"))
                       .where(F.col("count") > 0))
-        append_epoch(counts, _snapshots(self.counts_dir), epoch)
+        write_table(counts.withColumn(EPOCH, F.lit(epoch).cast("long")).withColumn("turn", F.lit(epoch % 2)),
+                    _snapshots(self.counts_dir), partition_by=["turn"], replace_partitions_only=True)
 
 
 def start_detections_to_store(spark: SparkSession, source_dir: str, master: DataFrame,

@@ -2,22 +2,22 @@
 
 **Landing lines.**  The copy of each line identity ``(source_file, line_no)``
 received first is kept in Spark's state store by a streaming aggregation; a
-batch emits the identities whose first copy changed (a new line, or a copy
-that was received earlier but arrived later), and the sink appends them to a
-change log.  A redelivered file changes nothing.  Accepted and quarantined
-lines are read from the newest logged copy per identity, validated by the
-same rules as the batch job, so each line counts once however files arrive
-and however often the job restarts.
+batch emits the identities it touched.  Accepted lines are appended, typed, to
+the ``detections`` table and rejected ones, with a reason, to ``quarantine``.
+Should an earlier copy arrive late, its row is appended too, and readers take
+the newest row per identity over both tables, so each line counts once however
+files arrive and however often the job restarts.
 
-**Lateness alerts.**  The same state judges every line on its first copy;
-each batch appends the lateness result of the identities it changed to the alert
-table, so a redelivery never raises a second alert.
+**Lateness alerts.**  The same state judges every line on its first copy.  Only
+alerts go to the ``alerts`` table, and none is raised twice: lines that came
+before are compared with the alerts that exist.  In the rare case that an
+earlier copy shows a line was not late, its identity goes to ``withdrawn``.
 
 **Change feed.**  The deciding change per location id (latest ``changed_at``,
-then ``change_id``) is kept in stream state; each batch logs the ids whose
-deciding change moved, so a late change never wins over a newer one and a
-redelivered change is a no-op.  The current master is the base master with
-the newest logged change per id applied.
+then ``change_id``) is kept in stream state, so a late change never wins over a
+newer one and a redelivered change is a no-op.  Each batch is merged into the
+``master`` table by id: a batch adds the new rows of the ids it touched, and
+readers take the newest row per id.
 """
 
 from __future__ import annotations
@@ -34,17 +34,20 @@ from sightline.plans.master import CHANGE_ORDER, MASTER_UPSERT_FROM_CHANGES_SQL
 from sightline.plans.ods import valid_locations
 from sightline.session import work_dir
 from sightline.sources import tables
-from sightline.streaming.changelog import append_epoch, keyed_winners, latest
+from sightline.streaming.changelog import (EPOCH, FOLDED_EPOCH, append_epoch, keyed_winners, latest,
+                                           newest, read_log)
 from sightline.streaming.runner import run_to_end, start_batches, stream_table, table_source
 
 LINE_ID = ["source_file", "line_no"]
+ALERT_COLUMNS = [*LINE_ID, "received_at", C.DETECTED_AT, "lag_seconds"]
+COPIES = "copies_seen"    # copies of a line that the stream has read so far
 
 
 # --- Landing lines ------------------------------------------------------------
 
-def first_copies(stream: DataFrame) -> DataFrame:
+def first_copies(stream: DataFrame, count_col: str | None = None) -> DataFrame:
     """Per line identity, the copy received first (kept in stream state)."""
-    return keyed_winners(stream, LINE_ID, ["received_at"], keep="first")
+    return keyed_winners(stream, LINE_ID, ["received_at"], keep="first", count_col=count_col)
 
 
 def start_landing_ingest(spark: SparkSession, source_dir: str, out_dir: str,
@@ -53,40 +56,79 @@ def start_landing_ingest(spark: SparkSession, source_dir: str, out_dir: str,
                           max_files_per_trigger=max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        append_epoch(with_reason(batch), f"{out_dir}/lines", epoch)
+        lines = with_reason(batch).persist()
+        try:
+            append_epoch(accepted_lines(lines), f"{out_dir}/detections", epoch)
+            append_epoch(rejected_lines(lines), f"{out_dir}/quarantine", epoch)
+        finally:
+            lines.unpersist()
 
     return start_batches(first_copies(stream), handle, f"{out_dir}/checkpoint", available_now,
                          output_mode="update")
 
 
-def _lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    lines = latest(spark, f"{out_dir}/lines", LINE_ID)
-    if lines is None:
-        return with_reason(spark.createDataFrame([], C.LANDING_SCHEMA))
-    return lines
+def _newest_of(spark: SparkSession, wanted: str, other: str, empty: DataFrame) -> DataFrame:
+    """The newest row per line in the log ``wanted``, unless ``other`` has a newer one for it."""
+    rows, rest = read_log(spark, wanted), read_log(spark, other)
+    if rows is None:
+        return empty
+    mine = rows.withColumn("__wanted", F.lit(True))
+    if rest is not None:
+        mine = mine.unionByName(rest.select(*LINE_ID, EPOCH), allowMissingColumns=True)
+    return newest(mine, LINE_ID).where(F.col("__wanted")).select(*empty.columns)
 
 
 def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """Accepted lines, typed: the detections table of the stream."""
-    return accepted_lines(_lines(spark, out_dir))
+    none = accepted_lines(with_reason(spark.createDataFrame([], C.LANDING_SCHEMA)))
+    return _newest_of(spark, f"{out_dir}/detections", f"{out_dir}/quarantine", none)
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rejected lines with the first failing column as reason."""
-    return rejected_lines(_lines(spark, out_dir))
+    none = rejected_lines(with_reason(spark.createDataFrame([], C.LANDING_SCHEMA)))
+    return _newest_of(spark, f"{out_dir}/quarantine", f"{out_dir}/detections", none)
 
 
 # --- Lateness alerts ------------------------------------------------------------
 
 def lateness_of(lines: DataFrame, allowance_seconds: int) -> DataFrame:
-    parsed = lines.select(*LINE_ID, "received_at",
-                          parse_timestamp(C.DETECTED_AT).alias(C.DETECTED_AT))
+    """The alert columns of every line, and whether it ``is_alert``."""
     lag = TM.micros_between(C.DETECTED_AT, "received_at")
-    return parsed.select(
-        *LINE_ID, "received_at", C.DETECTED_AT,
-        TM.whole_seconds_between(C.DETECTED_AT, "received_at").alias("lag_seconds"),
-        (F.col(C.DETECTED_AT).isNotNull() & (lag > F.lit(allowance_seconds * 1_000_000)))
-        .alias("is_alert"))
+    return (lines.withColumn(C.DETECTED_AT, parse_timestamp(C.DETECTED_AT))
+                 .withColumn("lag_seconds", TM.whole_seconds_between(C.DETECTED_AT, "received_at"))
+                 .withColumn("is_alert", F.col(C.DETECTED_AT).isNotNull()
+                             & (lag > F.lit(allowance_seconds * 1_000_000))))
+
+
+def _matching(rows: DataFrame, known: DataFrame, cols: list[str], how: str) -> DataFrame:
+    """Semi or anti join on ``cols``, where NULL equals NULL."""
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in cols]
+    return rows.alias("r").join(known.alias("k"), same, how)
+
+
+class AlertBatches:
+    """The ``foreachBatch`` handler: new alerts, and alerts that an earlier copy takes back."""
+
+    def __init__(self, out_dir: str, allowance_seconds: int):
+        self.alerts, self.withdrawn = f"{out_dir}/alerts", f"{out_dir}/withdrawn"
+        self.allowance_seconds = allowance_seconds
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        judged = lateness_of(batch, self.allowance_seconds).persist()
+        try:
+            late = judged.where("is_alert").select(*ALERT_COLUMNS)
+            again = judged.where(F.col(COPIES) > 1)
+            # Lines that come for the first time have no alert; without others the table is not read.
+            raised = None if again.isEmpty() else read_log(batch.sparkSession, self.alerts)
+            if raised is not None:
+                raised = raised.where(F.col(EPOCH) < epoch)
+                late = _matching(late, raised, [*LINE_ID, "received_at", C.DETECTED_AT], "left_anti")
+                over = again.where(~F.col("is_alert")).select(*LINE_ID)
+                append_epoch(_matching(over, raised, LINE_ID, "left_semi"), self.withdrawn, epoch)
+            append_epoch(late, self.alerts, epoch)
+        finally:
+            judged.unpersist()
 
 
 def start_late_alerts(spark: SparkSession, source_dir: str, out_dir: str,
@@ -95,19 +137,14 @@ def start_late_alerts(spark: SparkSession, source_dir: str, out_dir: str,
     stream = stream_table(spark, source_dir, "detection_landing",
                           max_files_per_trigger=max_files_per_trigger)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        append_epoch(lateness_of(batch, allowance_seconds), f"{out_dir}/alerts", epoch)
-
-    return start_batches(first_copies(stream), handle, f"{out_dir}/checkpoint", available_now,
-                         output_mode="update")
+    return start_batches(first_copies(stream, COPIES), AlertBatches(out_dir, allowance_seconds),
+                         f"{out_dir}/checkpoint", available_now, output_mode="update")
 
 
 def alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    marked = latest(spark, f"{out_dir}/alerts", LINE_ID)
-    if marked is None:
-        marked = lateness_of(spark.createDataFrame([], C.LANDING_SCHEMA), 0)
-    return marked.where(F.col("is_alert")).select(*LINE_ID, "received_at", C.DETECTED_AT,
-                                                   "lag_seconds")
+    """One alert per late line."""
+    none = (lateness_of(spark.createDataFrame([], C.LANDING_SCHEMA), 0).select(*ALERT_COLUMNS))
+    return _newest_of(spark, f"{out_dir}/alerts", f"{out_dir}/withdrawn", none)
 
 
 # --- Change feed ------------------------------------------------------------
@@ -117,35 +154,30 @@ def deciding_changes(stream: DataFrame) -> DataFrame:
     return keyed_winners(stream, [C.LOCATION_ID], CHANGE_ORDER, keep="last")
 
 
-def start_master_changes(spark: SparkSession, source_dir: str, out_dir: str,
+def start_master_changes(spark: SparkSession, source_dir: str, master: DataFrame, out_dir: str,
                          available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Log the deciding change per location id into ``out_dir/changes``."""
+    """Keep ``out_dir/master`` current; a new one starts from the valid rows of ``master``."""
+    table = f"{out_dir}/master"
+    if read_log(spark, table) is None:
+        first = valid_locations(master).select(C.LOCATION_ID, C.LOCATION_NAME, F.lit(False).alias("removed"))
+        append_epoch(first, table, FOLDED_EPOCH)
     stream = stream_table(spark, source_dir, "location_changes",
                           max_files_per_trigger=max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        append_epoch(batch, f"{out_dir}/changes", epoch)
+        rows = batch.select(C.LOCATION_ID, C.LOCATION_NAME, (F.col("change_type") != "upsert").alias("removed"))
+        append_epoch(rows, table, epoch)
 
     return start_batches(deciding_changes(stream), handle, f"{out_dir}/checkpoint",
                          available_now, output_mode="update")
 
 
-def current_master(spark: SparkSession, out_dir: str, master: DataFrame) -> DataFrame:
-    """The valid master with each id's deciding change applied."""
-    base = valid_locations(master).select(C.LOCATION_ID, F.col(C.LOCATION_NAME).alias("__old"))
-    changes = latest(spark, f"{out_dir}/changes", [C.LOCATION_ID])
-    if changes is None:
-        return base.select(C.LOCATION_ID, F.col("__old").alias(C.LOCATION_NAME))
-    last = changes.select(C.LOCATION_ID, "change_type", F.col(C.LOCATION_NAME).alias("__new"))
-    merged = base.join(last, C.LOCATION_ID, "full")
-    keep = F.col("change_type").isNull() | (F.col("change_type") == "upsert")
-    name = F.when(F.col("change_type") == "upsert", F.col("__new")).otherwise(F.col("__old"))
-    return merged.where(keep).select(C.LOCATION_ID, name.alias(C.LOCATION_NAME))
-
-
-def write_current_master(spark: SparkSession, out_dir: str, master: DataFrame, path: str) -> None:
-    """Write the current master as a new table version at ``path``."""
-    current_master(spark, out_dir, master).write.mode("overwrite").parquet(path)
+def current_master(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The location master with every change read so far."""
+    rows = latest(spark, f"{out_dir}/master", [C.LOCATION_ID])
+    if rows is None:
+        return spark.createDataFrame([], f"{C.LOCATION_ID} long, {C.LOCATION_NAME} string")
+    return rows.where(~F.col("removed")).select(C.LOCATION_ID, C.LOCATION_NAME)
 
 
 # --- Jobs over the named tables ---------------------------------------------
@@ -165,9 +197,9 @@ def stream_late_detection_alerts(spark: SparkSession, tables_dir: str,
 
 def stream_master_changes_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = work_dir(spark, "stream-master")
-    run_to_end(start_master_changes(spark, table_source(tables_dir, "location_changes"), out_dir))
-    write_current_master(spark, out_dir, tables.locations(spark, tables_dir), f"{out_dir}/master")
-    return spark.read.parquet(f"{out_dir}/master")
+    run_to_end(start_master_changes(spark, table_source(tables_dir, "location_changes"),
+                                    tables.locations(spark, tables_dir), out_dir))
+    return current_master(spark, out_dir)
 
 
 # --- Reference SQL (DuckDB): once every file is processed --------------------

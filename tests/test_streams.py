@@ -141,9 +141,9 @@ def test_change_feed_stream_ignores_order_and_redelivery(spark, reverse):
     loc = spark.read.parquet(f"{tables_dir}/geo_locations.parquet")
     out = land_in_two_runs(
         spark, "location_changes",
-        lambda src, o: feeds.start_master_changes(spark, src, o, max_files_per_trigger=1),
+        lambda src, o: feeds.start_master_changes(spark, src, loc, o, max_files_per_trigger=1),
         tables_dir, reverse)
-    assert as_bag(feeds.current_master(spark, out, loc).collect()) == \
+    assert as_bag(feeds.current_master(spark, out).collect()) == \
         as_bag(duckdb_result(master.MASTER_UPSERT_FROM_CHANGES_SQL, tables_dir)[1])
 
 
@@ -175,14 +175,68 @@ def test_compacted_log_reads_the_same(spark, scratch):
     assert as_bag(changelog.latest(spark, folded, ["k"]).collect()) == as_bag(want)
 
 
-def test_current_master_is_written_as_a_table(spark, scratch):
-    tables_dir = data_dir("odd")
-    loc = spark.read.parquet(f"{tables_dir}/geo_locations.parquet")
-    out = f"{scratch}/stream"
-    feeds.start_master_changes(spark, table_source(tables_dir, "location_changes"), out).awaitTermination()
-    feeds.write_current_master(spark, out, loc, f"{scratch}/master")
-    assert as_bag(spark.read.parquet(f"{scratch}/master").collect()) == \
-        as_bag(duckdb_result(master.MASTER_UPSERT_FROM_CHANGES_SQL, tables_dir)[1])
+LINE = ("source_file string, line_no int, received_at timestamp_ntz, geographical_location_oid string, "
+        "video_camera_oid string, detection_oid string, item_name string, timestamp_detected string, "
+        "confidence string, verified string")
+
+
+def feed_line(number, received, detected, detection="1"):
+    """A line of the raw feed, made up for these tests."""
+    return ("f", number, received, "1", "2", detection, "car", detected, "0.5", "true")
+
+
+def run_on_deliveries(spark, scratch, start, deliveries):
+    """Deliver files one by one, with a restart of the stream after each."""
+    for i, lines in enumerate(deliveries):
+        spark.createDataFrame(lines, LINE).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        start(f"{scratch}/in", f"{scratch}/out").awaitTermination()
+    return f"{scratch}/out"
+
+
+def test_landing_stream_writes_detections_and_quarantine(spark, scratch):
+    early, late = dt.datetime(2026, 1, 2), dt.datetime(2026, 1, 3)
+    good, bad = "2026-01-01 00:00:00", "yesterday"
+    out = run_on_deliveries(spark, scratch, lambda i, o: feeds.start_landing_ingest(spark, i, o), [
+        [feed_line(1, late, good), feed_line(2, late, bad), feed_line(3, late, good)],
+        # An earlier copy of line 3 arrives late and is the one that counts.
+        [feed_line(3, early, bad), feed_line(1, dt.datetime(2026, 1, 4), good)]])
+    assert [r["line_no"] for r in feeds.ingested(spark, out).collect()] == [1]
+    assert {(r["line_no"], r["reason"]) for r in feeds.quarantined(spark, out).collect()} == \
+        {(2, "timestamp_detected"), (3, "timestamp_detected")}
+    assert "reason" in spark.read.parquet(f"{out}/quarantine").columns
+    assert dict(spark.read.parquet(f"{out}/detections").dtypes)["detection_oid"] == "bigint"
+
+
+def test_alert_table_holds_each_alert_once(spark, scratch):
+    day = [dt.datetime(2026, 1, d) for d in range(1, 9)]
+    out = run_on_deliveries(spark, scratch, lambda i, o: feeds.start_late_alerts(spark, i, o), [
+        [feed_line(1, day[5], "2026-01-01 00:00:00"), feed_line(2, day[5], "2026-01-05 12:00:00"),
+         feed_line(3, day[5], "2026-01-01 00:00:00")],
+        # Line 1 again; and line 3 turns out to have been received in time.
+        [feed_line(1, day[7], "2026-01-01 00:00:00"), feed_line(3, day[0], "2026-01-01 00:00:00")]])
+    assert sorted(r["line_no"] for r in spark.read.parquet(f"{out}/alerts").collect()) == [1, 3]
+    assert [(r["line_no"], r["lag_seconds"]) for r in feeds.alerts(spark, out).collect()] == [(1, 5 * 86400)]
+
+
+def test_two_count_snapshots_are_kept(spark, scratch):
+    loc = spark.createDataFrame([(1, "A")], "geographical_location_oid long, geographical_location string")
+    sink = detections.DetectionBatches(loc, scratch, counts=True)
+    for epoch in range(4):
+        sink(spark.createDataFrame([(1, 5, epoch, "car", dt.datetime(2026, 1, 1), 1)],
+                                   "geographical_location_oid long, video_camera_oid long, detection_oid long, "
+                                   "item_name string, timestamp_detected timestamp_ntz, rows_seen long"), epoch)
+    kept = spark.read.parquet(f"{scratch}/counts/snapshots").select("epoch", "count").collect()
+    assert as_bag(kept) == as_bag([(2, 3), (3, 4)])
+
+
+def test_work_folders_are_removed_on_request(spark, scratch):
+    from sightline import session
+    path = session.work_dir(spark, "kept-until-removed")
+    spark.range(3).write.parquet(path)
+    mine, session._made[:] = session._made[:], [path]    # other tests may still read theirs
+    assert session.remove_work_dirs(spark) == 1
+    session._made[:] = [p for p in mine if p != path]
+    assert not os.path.exists(path.removeprefix("file:"))
 
 
 @pytest.fixture(scope="module")
