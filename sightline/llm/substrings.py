@@ -1,8 +1,9 @@
 """Removal of passages that repeat across or within documents.
 
-The suffixes of the corpus (one per word position) are sorted into a forest of
-suffix trees by prefixes of variable length, and only the parts of the trees
-that can hold a long repeat are built:
+A repeat is a node of the corpus's suffix tree that lies ``window`` words deep and
+has more than one leaf (a leaf is a word position).  The tree is never built as a
+whole: suffixes are grouped by a short prefix first, and only groups that can hold
+a repeat are followed down to the full depth, without the nodes between:
 
 1. Anchors.  Every window of ``window`` words has one anchor, the ``prefix``
    consecutive words in it with the smallest hash, so equal windows have equal
