@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from html import unescape
-from typing import NamedTuple
 
 # Comments, declarations, tags (with quoted attribute values, or failing that up to the next >), text.
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|</?([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
@@ -12,6 +11,7 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|</?([a-zA-Z][^\s/>]*+)((?
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_PAGE = frozenset(("html", "body"))       # their names describe the whole page
 RAW = frozenset("script style textarea title".split())
 BLOCKS = frozenset(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer "
@@ -24,62 +24,108 @@ _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 ASIDE_TAGS = frozenset(
     "aside audio button canvas datalist dialog footer form head iframe map menu nav noscript object "
     "script select style svg template textarea title video".split())
-# Words in a class, id or role that mark what is not the article.
+# Whole classes, ids and roles that mark what is not the article.
 ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar "
-    "navigation newsletter notice notices paywall popup promo promoted promotion related reply replies "
-    "respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+    "ad ad-banner ad-container ad-slot ad-unit ad-wrapper ads adsbygoogle advert advertisement advertising adverts "
+    "banner banner-ad breadcrumb breadcrumbs comment comment-form comment-list comment-respond comments "
+    "comments-area comments-section complementary consent contentinfo cookie cookie-banner cookie-bar cookie-consent "
+    "cookie-message cookie-notice cookies disqus disqus-thread footer gdpr main-menu main-nav main-navigation menu "
+    "modal nav nav-menu navbar navigation newsletter newsletter-form newsletter-signup notice notices page-footer "
+    "paywall popup post-navigation primary-menu promo promoted promotion related related-articles related-posts "
+    "reply replies respond search search-box search-form searchform share share-bar share-buttons share-links sharing "
+    "sidebar site-footer site-navigation social social-icons social-links social-media social-share sponsor sponsored "
+    "sponsored-content subscribe toolbar widget widget-area".split())
+HEADER_NAMES = frozenset(("header", "masthead", "page-header", "site-header"))
 ARTICLE_TAGS = frozenset(("article", "main"))
-ARTICLE_NAMES = frozenset(("articlebody", "main"))
+ARTICLE_NAMES = frozenset(("article-body", "articlebody", "main", "main-content"))
 
 
-class Element(NamedTuple):
-    tag: str
-    names: str        # words of class, id and role, sorted
-    aside: bool       # inside something that is not the article
-    article: bool     # inside an article or main element
+class Element:
+    """An open element; ``aside`` (not part of the article) is known once the whole page is read."""
+
+    __slots__ = ("parent", "tag", "words", "named", "hidden", "top", "holds_article", "aside")
+
+    def __init__(self, tag: str, attributes: str = "", parent: Element | None = None):
+        found = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if attributes else ""
+        self.words = " ".join(sorted(set(re.split(r"[^a-z]+", found)) - {""}))
+        # Names are compared whole; only a number at the end (comment-12) does not count.
+        names = {re.sub(r"-?\d+$", "", n.replace("_", "-")) for n in found.split()} if tag not in _PAGE else set()
+        self.parent, self.tag = parent, tag
+        self.hidden = parent is not None and parent.hidden or tag in ASIDE_TAGS and tag != "form"
+        self.top = parent.top if parent else None       # the outermost article or main element around it
+        if self.top is None and not self.hidden and (tag in ARTICLE_TAGS or names & ARTICLE_NAMES):
+            self.top = self
+        # A header belongs to the page, unless it heads the article.
+        self.named = (tag in ASIDE_TAGS or bool(names & ASIDE_NAMES)
+                      or self.top is None and (tag == "header" or bool(names & HEADER_NAMES)))
+        self.holds_article = False
+        self.aside = self.named or parent is not None and parent.aside
+
+    @property
+    def path(self) -> str:
+        marks, element = [], self
+        while element.parent:
+            marks.append(f"{element.tag}.{element.words}" if element.words else element.tag)
+            element = element.parent
+        return "/".join(reversed(marks))
 
     @property
-    def mark(self) -> str:
-        return f"{self.tag}.{self.names}" if self.names else self.tag
+    def article(self) -> bool:
+        return self.top is not None
+
 
+def _free_article(opened: list[Element], texts: list[tuple[Element, str | None]]) -> None:
+    """Take back the names around the page's article.
 
-def _element(tag: str, attributes: str, parent: Element) -> Element:
-    found = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if attributes else ""
-    names = set(re.split(r"[^a-z]+", found)) - {""}
-    article = parent.article or tag in ARTICLE_TAGS or bool(names & ARTICLE_NAMES)
-    # A header belongs to the page, unless it heads the article.
-    aside = (parent.aside or tag in ASIDE_TAGS or bool(names & ASIDE_NAMES)
-             or (not article and (tag == "header" or "header" in names)))
-    return Element(tag, " ".join(sorted(names)), aside, article)
+    Other articles, such as comments and teasers, are often inside named
+    elements too.  One is the page's own if it is longer than each article
+    outside of them, or without such, than all other text.
+    """
+    inside, outside, rest = {}, {}, 0
+    for element, text in texts:
+        if text and not element.hidden:
+            if element.top is None:
+                rest += 0 if element.aside else len(text.strip())
+            else:
+                sizes = inside if element.top.aside else outside
+                sizes[element.top] = sizes.get(element.top, 0) + len(text.strip())
+    if not inside:
+        return
+    element = max(inside, key=inside.get)
+    if inside[element] <= (max(outside.values()) if outside else rest):
+        return
+    while element:
+        element.holds_article, element = True, element.parent
+    for element in opened:
+        element.aside = not element.holds_article and (element.named or element.parent.aside)
 
 
-def read(html: str):
-    """The page's texts in order: yields (open elements, text), and (open elements, None) between blocks.
+def read(html: str) -> list[tuple[Element, str | None]]:
+    """The page's texts in order, as (innermost open element, text), with None for text between blocks.
 
     Unclosed and stray tags are dealt with as browsers do in the common cases;
     character references are decoded; the contents of scripts and styles are
     not read for tags.
     """
-    stack = [Element("", "", False, False)]
+    stack, texts = [Element("")], []
+    opened = stack[:]
     at = 0
     while match := _TOKEN.match(html, at):
         token, at = match[0], match.end()
         tag = (match[1] or match[3] or "").lower()
         if not tag:
             if token[0] != "<" or token == "<":
-                yield stack, unescape(token)
+                texts.append((stack[-1], unescape(token)))
             continue
         if token[1] == "/":
             places = [i for i, e in enumerate(stack) if e.tag == tag]
             if tag in BLOCKS:
-                yield stack, None
+                texts.append((stack[-1], None))
             if places:
                 del stack[places[-1]:]
             continue
         if tag in BLOCKS:
-            yield stack, None
+            texts.append((stack[-1], None))
             closes = _SIBLINGS.get(tag, {"p"})
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i].tag in closes:
@@ -89,9 +135,12 @@ def read(html: str):
                     break
         if tag in VOID:
             if tag == "br":
-                yield stack, " "
+                texts.append((stack[-1], " "))
             continue
-        stack.append(_element(tag, match[2] or match[4] or "", stack[-1]))
+        stack.append(Element(tag, match[2] or match[4] or "", stack[-1]))
+        opened.append(stack[-1])
         if tag in RAW:
             end = re.compile(rf"</{tag}\b", re.IGNORECASE).search(html, at)
             at = end.start() if end else len(html)
+    _free_article(opened, texts)
+    return texts

@@ -41,14 +41,14 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
     """(mark, text, aside, article) of every block of text, white space turned into single spaces."""
     parts: list[str] = []
     where = None
-    for stack, text in read(html):
-        if text is None or where is not None and (stack[-1].aside, stack[-1].article) != where[1:]:
+    for element, text in read(html):
+        if text is None or where is not None and (element.aside, element.article) != where[1:]:
             if line := " ".join("".join(parts).split()):
                 yield where[0], line, *where[1:]
             parts, where = [], None
         if text:
             if where is None and text.strip():
-                where = ("/".join(e.mark for e in stack[1:]), stack[-1].aside, stack[-1].article)
+                where = (element.path, element.aside, element.article)
             parts.append(text)
     if line := " ".join("".join(parts).split()):
         yield where[0], line, *where[1:]

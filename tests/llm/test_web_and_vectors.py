@@ -15,6 +15,21 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert webtext.main_text(page) == "A & B\none two three four\nfive <six>\nx\ny"
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="single no-sidebar"><article><p>story</p></article>',
+    '<body class="sidebar"><p>story</p>',
+    '<div class="content-with-sidebar"><article><p>story</p></article></div>',
+    '<div class="widget"><article><p>story</p></article></div><div class="ad">Buy</div>',
+    '<form id="search"><main><p>story</p><div class="share">Share</div></main></form>',
+    '<article><p class="share-price">story</p><p class="share_2">Share</p></article>',
+    '<article><div id="search-results">story</div></article>',
+    '<article>story</article><div id="comments"><article>I</article></div>',
+    '<div>story</div><div id="comments"><article>I</article></div>',
+])
+def test_names_around_the_article_or_part_of_other_names_do_not_drop_it(page):
+    assert webtext.main_text(page) == "story"
+
+
 def test_text_that_all_pages_of_a_host_share_is_template(spark):
     pages = [(i, f"http://h.example.org/{i}", f"<div class=top>Welcome</div><div><p>story {i}</p>"
               + "<p>more</p>" * (i % 3) + f"<p>end {i}</p></div><div>Bye</div>") for i in range(6)]
