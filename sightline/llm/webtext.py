@@ -1,24 +1,21 @@
-"""The main text of web pages, with wrappers learned per host.
+"""The main text of web pages, with each host's template learned from its pages.
 
-Pages of one host come from a few templates.  Their token streams are aligned one
-after another into a wrapper, a regular expression without unions: where streams
-differ in text there is a slot, where one has more elements there is an optional
-group, and equal groups in a row are a repeated one.  Text of the wrapper that
-stayed the same on all pages belongs to the template, not to the article.
+Pages of one host come from a template, and what differs between them is the
+content.  A block of text that reads the same, in the same place, on nearly all
+different pages of a host belongs to the template.  Where a page has an article
+element, that alone is its text.
 
-Each task folds its pages into one wrapper per host.  These are aligned with each
-other in two steps, so that a host with very many pages is shared out as well.
+Blocks are counted per host and text, so a host with very many pages is shared
+out over all tasks.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from hashlib import blake2b
 
-import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +24,9 @@ from sightline.llm.htmltree import read
 from sightline.llm.urls import host_of
 from sightline.operators.sizes import fits_broadcast
 
-LEAST_PAGES = 3          # pages that must agree before a text counts as template
-_HOSTS_HELD = 2_000      # hosts folded at once in a task
-_SHARES = 64             # groups that one host's partial wrappers are first aligned in
-_LONGEST_GROUP = 4       # elements in a repeated group
-
-# A wrapper is a list of items [mark, text, optional, repeated, pages].  ``mark`` names a block of
-# text by its open elements; ``text`` is None for a slot.
-Item = list
+LEAST_PAGES = 3          # different pages that a host needs before a template is learned
+TEMPLATE_SHARE = 0.9     # part of a host's different pages that a template text is on
+_PAGE = 0                # stands for the page itself among the keys of its blocks
 
 
 def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
@@ -54,97 +46,52 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
         yield where[0], line, *where[1:]
 
 
-def _merge(a: Item, b: Item, same_page: bool = False) -> Item:
-    return [a[0], a[1] if a[1] == b[1] else None, a[2] or b[2], a[3] or b[3] or same_page,
-            max(a[4], b[4]) if same_page else a[4] + b[4]]
-
-
-def fold(items: list[Item]) -> list[Item]:
-    """Turn equal groups in a row, of one to a few elements, into one repeated group."""
-    for length in range(1, _LONGEST_GROUP + 1):
-        out: list[Item] = []
-        for item in items:
-            out.append(item)
-            while len(out) >= 2 * length and all(
-                    x[0] == y[0] for x, y in zip(out[-2 * length:-length], out[-length:])):
-                out[-2 * length:] = [_merge(x, y, same_page=True)
-                                     for x, y in zip(out[-2 * length:-length], out[-length:])]
-        items = out
-    return items
-
-
-def align(a: list[Item], b: list[Item]) -> list[Item]:
-    """One wrapper that fits what either fits; elements of only one of them become optional."""
-    if [x[0] for x in a] == [x[0] for x in b]:
-        return [_merge(x, y) for x, y in zip(a, b)]
-    out: list[Item] = []
-    matcher = SequenceMatcher(None, [x[0] for x in a], [x[0] for x in b], autojunk=False)
-    for kind, i, k, j, m in matcher.get_opcodes():
-        if kind == "equal":
-            out += [_merge(x, y) for x, y in zip(a[i:k], b[j:m])]
-        else:
-            out += [[*x[:2], True, *x[3:]] for x in (*a[i:k], *b[j:m])]
-    return fold(out)
-
-
-def page_wrapper(html: str) -> list[Item]:
-    """The wrapper of a single page: its blocks outside articles and asides."""
-    return fold([[mark, text, False, False, 1] for mark, text, aside, article in blocks(html)
-                 if not aside and not article])
-
-
-def _host_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and its ``wrapper`` as JSON, for hosts with blocks that may belong to a template."""
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share, known = TaskContext.get().partitionId() % _SHARES, {}
-
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(known.keys(), pa.string()), pa.array([share] * len(known), pa.int32()),
-                 pa.array([json.dumps(w) for w in known.values()], pa.string())],
-                names=["host", "share", "wrapper"])
+def content(html: str) -> list[tuple[str, str]]:
+    """(mark, text) of the article's blocks; without an article element, of all that are no aside."""
+    found = [b for b in blocks(html) if not b[2]]
+    whole = not any(article for *_, article in found)
+    return [(mark, text) for mark, text, _, article in found if whole or article]
+
+
+def block_key(mark: str, text: str) -> int:
+    """A 64-bit key of a block's place and text."""
+    return int.from_bytes(blake2b(f"{mark}\n{text}".encode(), digest_size=8).digest(), "big", signed=True)
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``host`` and ``template``, a JSON list of block keys, for hosts with template texts.
 
+    Pages with the same content count once, whatever their scripts, menus and adverts are.
+    """
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if wrapper := page_wrapper(html.as_py() or ""):
-                    known[host] = align(known[host], wrapper) if host in known else wrapper
-            if len(known) > _HOSTS_HELD:
-                yield rows()
-                known.clear()
-        yield rows()
-
-    def join(rows: pd.DataFrame) -> pd.DataFrame:
-        first, *others = map(json.loads, sorted(rows["wrapper"]))
-        for other in others:
-            first = align(first, other)
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "share": 0, "wrapper": json.dumps(first)})
-
-    schema = "host string, share int, wrapper string"
-    return (pages.mapInArrow(learn, schema)
-                 .groupBy("host", "share").applyInPandas(join, schema)
-                 .groupBy("host").applyInPandas(join, schema).select("host", "wrapper"))
-
-
-def template_texts(wrapper: str, least_pages: int = LEAST_PAGES) -> list[str]:
-    """Mark and text of the wrapper's blocks that read the same on all of at least so many pages."""
-    return [f"{mark}\n{text}" for mark, text, _, _, pages in json.loads(wrapper)
-            if text is not None and pages >= least_pages]
-
-
-def main_text(html: str, template: frozenset[str] = frozenset()) -> str:
-    """The article's blocks, one per line; without an article element, all that is no template or aside."""
-    found = [b for b in blocks(html) if not b[2]]
-    if any(article for *_, article in found):
-        return "\n".join(text for _, text, _, article in found if article)
-    return "\n".join(text for mark, text, *_ in found if f"{mark}\n{text}" not in template)
+            found = [sorted({block_key(mark, text) for mark, text, aside, article in blocks(html.as_py() or "")
+                             if not aside and not article}) for html in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))],
+                                             names=["host", "blocks"])
+
+    different = pages.mapInArrow(keys, "host string, blocks array<long>").where(F.size("blocks") > 0).distinct()
+    counts = materialize(
+        different.select("host", F.explode(F.concat(F.array(F.lit(_PAGE).cast("long")), "blocks")).alias("block"))
+                 .groupBy("host", "block").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_PAGES))
+    totals = counts.where(F.col("block") == _PAGE).select("host", F.col("n").alias("pages"))
+    return (counts.where(F.col("block") != _PAGE).join(totals, "host")
+                  .where(F.col("n") >= F.col("pages") * TEMPLATE_SHARE)
+                  .groupBy("host").agg(F.to_json(F.sort_array(F.collect_list("block"))).alias("template")))
+
+
+def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
+    """The page's content without the template's blocks, one block per line."""
+    return "\n".join(text for mark, text in content(html)
+                     if not template or block_key(mark, text) not in template)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                  html_col: str = "html") -> DataFrame:
     """``id``, ``url`` and the main ``text`` of every page.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and readers' comments are left out.  Character references are decoded, white
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles,
+    readers' comments and what nearly all pages of a host repeat are left out.  Character references are decoded, white
     space in a block becomes one space, and blocks are joined by line breaks.
     NULL and empty pages have an empty text.  Pages without a host form a group
     of their own.  One row per input row; other columns are ignored.
@@ -152,16 +99,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                         host_of(F.col(url_col)).alias("host"))
 
-    def constant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(h, t) for h, w in zip(*(c.to_pylist() for c in batch.columns)) if (t := template_texts(w))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([h for h, _ in found], pa.string()), pa.array([t for _, t in found], pa.list_(pa.string()))],
-                names=["host", "template"])
-
-    templates = _host_wrappers(rows.select("host", "html")).mapInArrow(
-        constant, "host string, template array<string>").select("host", F.to_json("template").alias("template"))
-    templates = materialize(templates)
+    templates = materialize(host_templates(rows.select("host", "html")))
     if fits_broadcast(templates):
         templates = F.broadcast(templates)
 

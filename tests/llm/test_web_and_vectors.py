@@ -40,12 +40,18 @@ def test_text_that_all_pages_of_a_host_share_is_template(spark):
     assert got[7] == got[8] == "" and got[9] == "plain < text & more"
 
 
-def test_wrappers_find_slots_options_and_repeats():
-    one = webtext.page_wrapper("<h2>a</h2><p>x</p><h2>b</h2><p>y</p><div>same</div>")
-    two = webtext.page_wrapper("<h2>c</h2><p>z</p><h3>only here</h3><div>same</div>")
-    assert [item[:4] for item in webtext.align(one, two)] == [
-        ["h2", None, False, True], ["p", None, False, True], ["h3", "only here", True, False],
-        ["div", "same", False, False]]
+def page_texts(spark, pages):
+    """Texts by page, for (host, html) pairs."""
+    rows = [(i, f"http://{host}/{i}", html) for i, (host, html) in enumerate(pages)]
+    found = webtext.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("id").collect()]
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    copy = "<script>id={}</script><h1>Title</h1><blockquote>Quote</blockquote>"
+    pages = [("a.example", copy.format(i)) for i in range(5)] + [("b.example", copy.format(i)) for i in range(5)]
+    pages += [("b.example", f"<div>Top</div><p>story {i}</p>") for i in range(20)] + [("c.example", "<p>one</p>")] * 4
+    assert page_texts(spark, pages) == (["Title\nQuote"] * 10 + [f"story {i}" for i in range(20)] + ["one"] * 4)
 
 
 def test_blocks_pass_on_to_aliases_but_not_over_an_allow(spark):
