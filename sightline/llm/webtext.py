@@ -2,8 +2,9 @@
 
 Pages of one host come from a template, and what differs between them is the
 content.  A block of text that reads the same, in the same place, on nearly all
-different pages of a host belongs to the template.  Where a page has an article
-element, that alone is its text.
+different pages of a host belongs to the template, inside an article element as
+well as outside.  Tags and class names then tell menus, comments and other text
+that changes from page to page from the article.
 
 Blocks are counted per host and text, so a host with very many pages is shared
 out over all tasks.
@@ -65,8 +66,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
     """
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted({block_key(mark, text) for mark, text, aside, article in blocks(html.as_py() or "")
-                             if not aside and not article}) for html in batch.column(1)]
+            found = [sorted({block_key(*b) for b in content(html.as_py() or "")}) for html in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))],
                                              names=["host", "blocks"])
 

@@ -54,6 +54,12 @@ def test_copies_of_a_page_are_no_template(spark):
     assert page_texts(spark, pages) == (["Title\nQuote"] * 10 + [f"story {i}" for i in range(20)] + ["one"] * 4)
 
 
+def test_template_texts_inside_articles_are_left_out(spark):
+    pages = [("a.example", f"<article><h1>title {i}</h1>" + f"<p>story {i}</p>" * (i % 3 + 1)
+              + "<p>Buy our tea</p><div class=x1>Call us</div></article>") for i in range(6)]
+    assert page_texts(spark, pages) == ["\n".join([f"title {i}"] + [f"story {i}"] * (i % 3 + 1)) for i in range(6)]
+
+
 def test_blocks_pass_on_to_aliases_but_not_over_an_allow(spark):
     pages = spark.createDataFrame([
         (1, "http://a.example.org/x#f", '<link rel="canonical" href="http://b.example.net/x">'),
