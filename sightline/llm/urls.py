@@ -63,8 +63,10 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def address(url: Column) -> Column:
-    """The url without its fragment, which is never sent to a server."""
-    return F.regexp_replace(url, r"(?s)#.*$", "")
+    """The url without its fragment, which is never sent to a server; scheme and host A-Z lower-cased."""
+    site = F.regexp_extract(url, r"^[^:/?#]*://[^/?#]*", 0)
+    rest = F.regexp_replace(F.substr(url, F.length(site) + 1), r"(?s)#.*$", "")
+    return F.concat(F.translate(site, _UPPER, _LOWER), rest)
 
 
 def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -98,6 +100,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url_col: st
     replaced.
     """
     pages = pages.drop("rule", "verdict").withColumn("__address", address(F.col(url_col)))
+    links = links.select(address(F.col("url")).alias("url"), address(F.col("alias")).alias("alias"))
     groups = connected_components(links, "url", "alias").select(F.col("node").alias("url"), "component")
     named = match_rules(pages.select(F.col("__address").alias("url")).union(groups.select("url"))
                              .where(F.col("url").isNotNull()).distinct(), rules)

@@ -66,12 +66,15 @@ def test_blocks_pass_on_to_aliases_but_not_over_an_allow(spark):
         (2, "http://c.example.org/q", '<meta http-equiv="refresh" content="0; url=http://a.example.org/x">'),
         (3, "http://d.example.org/fr/1", '<link href="http://b.example.net/x" rel=canonical>'),
         (4, "http://E.example.COM/de/?q", None), (5, None, None), (6, "no scheme", ""), (7, "http://net", ""),
+        (8, "HTTP://G.Example.org/X", None), (9, "http://g.example.org/x", None),
+        (10, "http://h.example.net/x", '<link rel="canonical" href="http://g.example.ORG/X">'),
     ], "page_id long, url string, html string")
     rules = spark.createDataFrame(list(urls.RULES), "action string, host string, path string")
     got = {r.page_id: (r.rule, r.verdict)
            for r in urls.judge_urls(pages, rules, urls.alias_links(pages)).collect()}
     assert got == {1: (None, "block"), 2: (None, "block"), 3: ("org/fr/", "allow"),
-                   4: ("example.com/de/", "block"), 5: (None, "allow"), 6: (None, "allow"), 7: (None, "allow")}
+                   4: ("example.com/de/", "block"), 5: (None, "allow"), 6: (None, "allow"), 7: (None, "allow"),
+                   8: (None, "block"), 9: (None, "allow"), 10: ("net/", "block")}
 
 
 @pytest.mark.parametrize("block_rows", [7, 2048])
