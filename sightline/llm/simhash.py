@@ -217,10 +217,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its group of near copies."""
-    groups = near_duplicates(docs, id_col, text_col, shingle, max_distance)
-    first = groups.where("id = component").select(F.col("id").alias("__first"))
-    return docs.join(first, F.col(id_col) == F.col("__first"), "left_semi")
+    """The rows of ``docs`` whose id is the smallest of its group of near copies.
+
+    Rows without an id belong to no group and are all kept.
+    """
+    groups = near_duplicates(docs.where(F.col(id_col).isNotNull()), id_col, text_col, shingle, max_distance)
+    copies = groups.where("id <> component").select(F.col("id").alias("__copy"))
+    return docs.join(copies, F.col(id_col) == F.col("__copy"), "left_anti")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,6 +69,12 @@ def test_components_of_chains_stars_and_loops(spark):
     assert got == {**{i: 0 for i in range(31)}, 90: 90, **{i: 90 for i in range(100, 140)}, 201: 201, 202: 201}
 
 
+def test_rows_without_an_id_stay_when_near_copies_go(spark):
+    rows = [(3, "a b c d"), (1, "a b c d"), (None, "a b c d"), (None, "only here in this table"), (None, None), (4, "")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(rows[1:], key=str)
+
+
 @pytest.mark.parametrize("bucket_limit", [0, 200])
 def test_near_duplicates_link_all_fingerprints_within_two_bits(docs, texts, bucket_limit):
     def expected(text):
