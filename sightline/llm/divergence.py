@@ -4,7 +4,7 @@ Only terms that enough documents of a language have are compared.  They are foun
 without ever counting the endless tail of rare ones: first, documents are counted
 for short byte prefixes of terms.  A term cannot be in more documents than its
 prefix, so prefixes below the threshold are dropped, and only terms behind the
-others are counted by a prefix of twice the length, until whole terms are left.
+others are counted by a much longer prefix, until whole terms are left.
 
 What survives a level reaches the next one as a bitmap of hashes with a fixed size,
 whatever the number of terms.  A term that is let through by a clash of hashes is
@@ -30,7 +30,8 @@ MIN_DOCS = 30
 TOP_TERMS = 50
 SMOOTHING = 5             # occurrences that every kept term has on top in every source
 UNITS = 1_000_000_000     # a share of 1
-FIRST_PREFIX = 4          # bytes; each level doubles them
+FIRST_PREFIX = 6          # bytes
+GROWTH = 4                # how much longer the prefixes of the next level are; each level reads the texts again
 FILTER_BITS = 1 << 26
 HELD = 1_000_000          # counts that a task holds before it passes them on
 _END = b"\0"              # follows a whole term, and is in none
@@ -76,7 +77,7 @@ def _counted(batches: Iterator[pa.RecordBatch], add: Callable[[pa.RecordBatch, d
     """What ``add`` counts per group, passed on whenever a task holds many counts."""
     def rows() -> Iterator[pa.RecordBatch]:
         for group, found in counts.items():
-            columns = [pa.array([part] * len(found), pa.string()) for part in group]
+            columns = [pa.repeat(pa.scalar(part, pa.string()), len(found)) for part in group]
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=names)
 
@@ -123,7 +124,7 @@ def frequent_terms(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
         if open_.isEmpty():
             return reduce(DataFrame.union, levels)
         survivors = docs.sparkSession.sparkContext.broadcast(hash_filter(open_))
-        length, shorter = 2 * length, length
+        length, shorter = GROWTH * length, length
 
 
 def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -134,13 +135,15 @@ def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
         passed: dict[str, _Passed] = {}
 
         def add(batch: pa.RecordBatch, counts: dict) -> None:
+            # Terms are counted per source before they are looked up, so that common ones are looked up once.
+            every: dict[tuple[str, str], Counter] = defaultdict(Counter)
             for lang, source, text in zip(*(batch.column(i).to_pylist() for i in range(2)), batch.column(2)):
+                every[lang, source].update(terms_of(text.as_py()))
+            for (lang, source), found in every.items():
                 if lang not in passed:
                     passed[lang] = _Passed(lang, kept.value)
-                known, found = passed[lang], counts[lang, source]
-                for term, n in Counter(terms_of(text.as_py())).items():
-                    if known[key := term + _END]:
-                        found[key] += n
+                known = passed[lang]
+                counts[lang, source].update({key: n for term, n in found.items() if known[key := term + _END]})
         return _counted(batches, add, ["lang", "source", "prefix", "n"])
 
     if fits_broadcast(terms):

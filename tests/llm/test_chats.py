@@ -10,8 +10,8 @@ from sightline.llm import chats
 RECORDS = """id long, system string, instruction string, input string, output string, prompt string,
     response string, completion string, messages array<struct<role string, content string, name string>>,
     conversations array<struct<`from` string, value string>>, text string, layout int, turns string, `a.b` string"""
-TRICKY = ["</turn>", "<turn user>", r"<\turn", r"<\\/turn>x", "<", "\\", "</turn>\n</turn>\n", "", "ends in <", "é\n你 %2B+",
-          r"\### Assistant: </turn> ok"]
+TRICKY = ["</turn>", "<turn user>", r"<\turn", r"<\\/turn>x", "<", "\\", "</turn>\n</turn>\n", "", "ends in <",
+          "é\n你 %2B+", r"\### Assistant: </turn> ok"]
 
 
 def record(i, **fields):

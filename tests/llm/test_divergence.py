@@ -39,8 +39,10 @@ def made_up_rows():
     sizes = [1, 2, 3, 4, 5, 7, 8, 9, 15, 16, 17, 40]
     words = ["".join(rng.choices("abcdé你", k=rng.choice(sizes))) for _ in range(150)]
     rows = [(" ".join(rng.choices(words[:rng.choice([20, 150])], k=rng.randrange(60)))
-             + rng.choice([" A1b", "\0x", "_Ab"]), rng.choice(["en", "en", "en", "de", None, ""]), rng.choice(["s1", "s2", "Z", None, "é"])) for _ in range(250)]
-    return rows + [(None, "fr", "only"), ("", "it", "a"), ("x y", "it", "b"), (words[0] * 3000, "en", "s1")] + rows[:9] * 5
+             + rng.choice([" A1b", "\0x", "_Ab"]), rng.choice(["en", "en", "en", "de", None, ""]),
+             rng.choice(["s1", "s2", "Z", None, "é"])) for _ in range(250)]
+    odd = [(None, "fr", "only"), ("", "it", "a"), ("x y", "it", "b"), (words[0] * 3000, "en", "s1")]
+    return rows + odd + rows[:9] * 5
 
 
 @pytest.mark.parametrize("filter_bits", [1 << 15, 1 << 26])

@@ -15,7 +15,8 @@ PATTERNS = {"line": r"[^\n]*\n|[^\n]+", "word": r"[^\n\t\x0b\x0c\r ]*[\n\t\x0b\x
 
 def made_up_texts():
     rng = random.Random(4)
-    texts = [None, "", "\n", "\n\n", "a", "a\nb", "a\nb\n", "é\n你好\n\n🙂", "has <P> in it\nx", "<S", "<S>", "x\n<M", "<<\n<P"]
+    texts = [None, "", "\n", "\n\n", "a", "a\nb", "a\nb\n", "é\n你好\n\n🙂", "has <P> in it\nx", "<S", "<S>",
+             "x\n<M", "<<\n<P"]
     return texts + ["".join(rng.choices("ab é你🙂.!?\n \t<PSM>", k=rng.randrange(300))) for _ in range(150)]
 
 
@@ -38,7 +39,8 @@ def expected(doc, text, unit):
 def test_cuts_equal_plain_splitting(spark, monkeypatch, unit, matrix_bytes):
     monkeypatch.setattr(infill, "MATRIX_BYTES", matrix_bytes)
     texts = dict(enumerate(made_up_texts()))
-    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in texts.items()], "doc_id long, text string, id string, form int")
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in texts.items()],
+                                 "doc_id long, text string, id string, form int")
     got = {r.id: tuple(r)[1:] for r in infill.fill_in_middle(docs.repartition(3), unit=unit).collect()}
     assert got == {i: expected(i, t, unit) for i, t in texts.items()}
     assert all(infill.restore(row[4], row[1]) == (texts[i] or "") for i, row in got.items())
