@@ -9,7 +9,8 @@ summary (one row per group and bucket, built by partial aggregation) whose
 own window per group is bounded by the number of buckets in the time span,
 not by the number of rows.  The summary is joined on the same (group, bucket)
 keys the data is already partitioned by, so the large side is not shuffled
-again.
+again.  Sessions and gaps need no such join: each bucket is reduced to runs of
+rows first, and only the runs at its edges meet those of other buckets.
 
 Group and order columns must be non-NULL; callers drop rows with a NULL
 group or time first.
@@ -77,35 +78,46 @@ def with_previous(df: DataFrame, group_by: str | Sequence[str], order_by: str |
     return out.drop(*drop)
 
 
+def _runs(df: DataFrame, group_by: list[str], time_col: str, gap_seconds: int, bucket_seconds: int) -> DataFrame:
+    """Runs of rows of one group and time bucket with no silence longer than the gap.
+
+    Only the first and last run of a bucket can have neighbours in other buckets.
+    These share the ``__part`` NULL in their group; every other run keeps the part
+    of its bucket, so a window over parts stays small however busy a group is.
+    """
+    keys = group_by + [BUCKET]
+    in_order = Window.partitionBy(*keys).orderBy("__at")
+    data = (df.select(*group_by, time_col, TM.epoch_micros(time_col).alias("__at"))
+              .withColumn(BUCKET, F.floor(F.col("__at") / F.lit(bucket_seconds * 1_000_000)))
+              .withColumn("__silence", F.col("__at") - F.lag("__at").over(in_order)))
+    opens = F.coalesce(F.col("__silence") > gap_seconds * 1_000_000, F.lit(True)).cast("int")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = (data.withColumn("__run", F.sum(opens).over(so_far))
+                .groupBy(*keys, "__run").agg(F.min(time_col).alias("session_start"), F.max(time_col).alias("session_end"),
+                                             F.count(F.lit(1)).alias("detections")))
+    last = F.max("__run").over(Window.partitionBy(*keys))
+    return runs.withColumn("__part", F.when((F.col("__run") > 1) & (F.col("__run") < last), F.col(BUCKET)))
+
+
 def sessions(df: DataFrame, group_by: str | Sequence[str], time_col: str, gap_seconds: int,
              bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """One row per session: group, ``session_start``, ``session_end``, ``detections``.
 
     A session starts at a group's first row and whenever the time since the
-    previous row exceeds ``gap_seconds``.  Each row's session is identified by
-    the latest start at or before it; that start is a running maximum within
-    the row's bucket, or carried in from the group's earlier buckets.  The
-    final count per session is a partial aggregation.
+    previous row exceeds ``gap_seconds``.  Rows are gathered into runs per time
+    bucket, and only runs at the edges of buckets are joined into sessions.
     """
     group_by = as_list(group_by)
-    prev = with_previous(df, group_by, [time_col], bucket_seconds=bucket_seconds, keep_bucket=True)
-    gap = TM.micros_between("previous_" + time_col, time_col)
-    data = prev.withColumn(
-        "__start", F.when(~F.col("has_previous") | (gap > F.lit(gap_seconds * 1_000_000)),
-                          F.col(time_col)))
-    keys = group_by + [BUCKET]
-    # A range frame includes rows with the same time, whatever their order.
-    running = (Window.partitionBy(*keys).orderBy(time_col)
-                     .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    data = data.withColumn("__open", F.max("__start").over(running))
-    latest = data.groupBy(*keys).agg(F.max("__start").alias("__latest"))
-    earlier = Window.partitionBy(*group_by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry_in = latest.select(*keys, F.max("__latest").over(earlier).alias("__carry"))
-    tagged = (data.join(carry_in, keys, "left")
-                  .withColumn("session_start", F.coalesce("__open", "__carry")))
-    return (tagged.groupBy(*group_by, "session_start")
-                  .agg(F.max(time_col).alias("session_end"),
-                       F.count(F.lit(1)).alias("detections")))
+    runs = _runs(df, group_by, time_col, gap_seconds, bucket_seconds)
+    in_order = Window.partitionBy(*group_by, "__part").orderBy("session_start")
+    silence = TM.micros_between(F.lag("session_end").over(in_order), "session_start")
+    opens = F.col("__part").isNotNull() | F.coalesce(silence > gap_seconds * 1_000_000, F.lit(True))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (runs.withColumn("__opens", opens.cast("int")).withColumn("__session", F.sum("__opens").over(so_far))
+                .groupBy(*group_by, "__part", "__session")
+                .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                     F.sum("detections").alias("detections"))
+                .drop("__part", "__session"))
 
 
 def gaps(df: DataFrame, group_by: str | Sequence[str], time_col: str, threshold_seconds: int,
@@ -116,11 +128,11 @@ def gaps(df: DataFrame, group_by: str | Sequence[str], time_col: str, threshold_
     seconds, rounded down).
     """
     group_by = as_list(group_by)
-    times = df.select(*group_by, time_col).distinct()
-    prev = with_previous(times, group_by, [time_col], bucket_seconds=bucket_seconds)
-    micros = TM.micros_between("previous_" + time_col, time_col)
-    return (prev.where(F.col("has_previous") & (micros > F.lit(threshold_seconds * 1_000_000)))
-                .select(*group_by,
-                        F.col("previous_" + time_col).alias("gap_start"),
-                        F.col(time_col).alias("gap_end"),
+    runs = _runs(df, group_by, time_col, threshold_seconds, bucket_seconds)
+    inside = F.lag("session_end").over(Window.partitionBy(*group_by, BUCKET).orderBy("session_start"))
+    across = F.lag("session_end").over(Window.partitionBy(*group_by, "__part").orderBy("session_start"))
+    micros = TM.micros_between("gap_start", "session_start")
+    return (runs.withColumn("gap_start", F.when(F.col("__run") > 1, inside).otherwise(across))
+                .where(micros > threshold_seconds * 1_000_000)
+                .select(*group_by, "gap_start", F.col("session_start").alias("gap_end"),
                         F.floor(micros / F.lit(1_000_000)).cast("long").alias("gap_seconds")))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sightline.plans import analytics, cameras, landing, master, nightly, ods, quality, reports
+from sightline.plans import activity, analytics, cameras, landing, master, nightly, ods, quality, reports
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -69,6 +69,10 @@ CASES = [
     (nightly.nightly_report_run, nightly.NIGHTLY_REPORT_RUN_SQL),
     (reports.daily_top_items_report, reports.DAILY_TOP_ITEMS_REPORT_SQL),
     (cameras.camera_status_clean_counts, cameras.CAMERA_STATUS_CLEAN_COUNTS_SQL),
+    (activity.overlapping_camera_sessions, activity.OVERLAPPING_CAMERA_SESSIONS_SQL),
+    (activity.item_sequence_matches, activity.ITEM_SEQUENCE_MATCHES_SQL),
+    (activity.feed_camera_silence, activity.FEED_CAMERA_SILENCE_SQL),
+    (activity.detections_trailing_day, activity.DETECTIONS_TRAILING_DAY_SQL),
 ]
 
 
