@@ -81,12 +81,14 @@ def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     site = F.regexp_extract(url_col, r"^[^:/?#]*://[^/?#]*", 0)
     found = (pages.where(F.col(url_col).isNotNull() & html.isNotNull())
                   .select(address(F.col(url_col)).alias("url"), site.alias("site"),
+                          path_of(F.col(url_col)).alias("path"),
                           F.explode(F.array(canonical, redirect)).alias("to"))
                   .where(F.col("to") != ""))
     whole = (F.when(F.startswith("to", F.lit("//")), F.concat(F.regexp_extract("site", "^[^:]*:", 0), "to"))
               .when(F.startswith("to", F.lit("/")), F.concat("site", "to"))
               .when(F.contains("to", F.lit("://")), F.col("to"))
-              .otherwise(F.concat(F.regexp_extract("url", r"^[^?]*/", 0), "to")))
+              .otherwise(F.concat("site", F.coalesce(F.nullif(F.regexp_extract("path", "^.*/", 0), F.lit("")),
+                                                     F.lit("/")), "to")))
     return found.select("url", address(F.regexp_replace(whole, "&amp;", "&")).alias("alias"))
 
 
@@ -99,18 +101,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url_col: st
     no rule and are allowed.  Input columns named ``rule`` or ``verdict`` are
     replaced.
     """
-    pages = pages.drop("rule", "verdict").withColumn("__address", address(F.col(url_col)))
+    pages = pages.drop("rule", "verdict").withColumn("__url", F.col(url_col))
     links = links.select(address(F.col("url")).alias("url"), address(F.col("alias")).alias("alias"))
     groups = connected_components(links, "url", "alias").select(F.col("node").alias("url"), "component")
-    named = match_rules(pages.select(F.col("__address").alias("url")).union(groups.select("url"))
+    # Rules look at a page's own url, links lead to its address.
+    named = match_rules(pages.select(F.col("__url").alias("url")).union(groups.select("url"))
                              .where(F.col("url").isNotNull()).distinct(), rules)
-    blocked = groups.join(named.where("action = 'block'"), "url").select("component").distinct()
-    inherited = groups.join(blocked, "component").select(
+    blocked = groups.join(named.where("action = 'block'").select(address(F.col("url")).alias("url")).distinct(), "url")
+    inherited = groups.join(blocked.select("component").distinct(), "component").select(
         F.col("url").alias("__address"), F.lit("block").alias("__inherited"))
-    own = named.select(F.col("url").alias("__address"), "rule", "action")
-    return (pages.join(own, "__address", "left").join(inherited, "__address", "left")
-                 .withColumn("verdict", F.coalesce("action", "__inherited", F.lit("allow")))
-                 .drop("__address", "action", "__inherited"))
+    own = named.select(F.col("url").alias("__url"), "rule", F.col("action").alias("__action"))
+    return (pages.withColumn("__address", address(F.col("__url")))
+                 .join(own, "__url", "left").join(inherited, "__address", "left")
+                 .withColumn("verdict", F.coalesce("__action", "__inherited", F.lit("allow")))
+                 .drop("__url", "__address", "__action", "__inherited"))
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str, rules: Sequence[Rule] = RULES) -> DataFrame:

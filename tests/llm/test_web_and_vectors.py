@@ -68,13 +68,17 @@ def test_blocks_pass_on_to_aliases_but_not_over_an_allow(spark):
         (4, "http://E.example.COM/de/?q", None), (5, None, None), (6, "no scheme", ""), (7, "http://net", ""),
         (8, "HTTP://G.Example.org/X", None), (9, "http://g.example.org/x", None),
         (10, "http://h.example.net/x", '<link rel="canonical" href="http://g.example.ORG/X">'),
-    ], "page_id long, url string, html string")
+        (11, "x#y://net/", None), (12, "http://i.example.org", '<link rel="canonical" href="away">'),
+        (13, "http://j.example.net/x", '<link rel="canonical" href="http://i.example.org/away">'),
+    ], "page_id long, url string, html string").selectExpr("*", "'x' action", "1 rule", "'y' alias", "'z' component")
     rules = spark.createDataFrame(list(urls.RULES), "action string, host string, path string")
     got = {r.page_id: (r.rule, r.verdict)
            for r in urls.judge_urls(pages, rules, urls.alias_links(pages)).collect()}
     assert got == {1: (None, "block"), 2: (None, "block"), 3: ("org/fr/", "allow"),
                    4: ("example.com/de/", "block"), 5: (None, "allow"), 6: (None, "allow"), 7: (None, "allow"),
-                   8: (None, "block"), 9: (None, "allow"), 10: ("net/", "block")}
+                   8: (None, "block"), 9: (None, "allow"), 10: ("net/", "block"), 11: ("net/", "block"),
+                   12: (None, "block"), 13: ("net/", "block")}
+    assert urls.judge_urls(pages.limit(0), rules, urls.alias_links(pages.limit(0))).count() == 0
 
 
 @pytest.mark.parametrize("block_rows", [7, 2048])
