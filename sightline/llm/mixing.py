@@ -7,10 +7,11 @@ among the others by weight, until none is above.  A source then takes every
 document as often as its target holds the whole source, and a seeded random
 part of its documents once more to fill the rest.
 
-The random part is the documents whose hash is up to a limit.  The limit is
-found from totals per hash range and source, and only the one range it falls
-into is looked at row by row, so a source with a third of the corpus is never
-gathered in one task.
+The random part is the documents whose hash is up to a limit, as long as they fit
+into the rest, and then a few more, each chosen by its size to fill what is still
+missing.  The limit is found from totals per hash range and source, and only the one
+range it falls into is looked at row by row, so a source with a third of the corpus
+is never gathered in one task.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from sightline.operators.ranking import add_rank
 
 MAX_EPOCHS = 3
 SEED = 17
+FILLERS = 4           # documents per source that are chosen by their size
 _RANGE_BITS = 10      # each source is cut into 2**10 hash ranges
 
 
@@ -57,7 +59,7 @@ def _matched(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def mixing_plan(sized: DataFrame, weights: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """How often each source is taken: ``whole`` times, plus rows with ``draw`` up to ``upto``.
+    """How often each source is taken: ``whole`` times, plus rows with ``draw`` up to ``upto`` or in ``fillers``.
 
     ``sized`` has ``source``, ``size`` and ``draw`` (a random long per row);
     ``weights`` has one ``weight`` above 0 per ``source``.
@@ -82,19 +84,43 @@ def mixing_plan(sized: DataFrame, weights: DataFrame, max_epochs: int = MAX_EPOC
     edge = materialize(edge)
     in_edge = _matched(sized.withColumn("range", hash_range), edge).where("range = edge")
     in_order = Window.partitionBy("source").orderBy("draw")
-    limits = (in_edge.withColumn("middle", F.sum("size").over(in_order) - F.col("size") / 2)
-                     .groupBy("source", "edge")
-                     .agg(F.max(F.when(F.col("middle") <= F.col("need"), F.col("draw"))).alias("last"))
-                     .select(F.col("source").alias("__edge_source"),
-                             F.coalesce("last", F.when(F.col("edge") > -(1 << (_RANGE_BITS - 1)),
-                                                       F.shiftleft("edge", 64 - _RANGE_BITS) - 1)).alias("upto")))
-    return materialize(plan.join(limits, F.col("source").eqNullSafe(F.col("__edge_source")), "left")
+    fits = F.col("so_far") <= F.col("need")
+    limits = materialize(
+        in_edge.withColumn("so_far", F.sum("size").over(in_order)).groupBy("source", "edge", "need")
+               .agg(F.max(F.when(fits, F.col("draw"))).alias("last"), F.max(F.when(fits, F.col("so_far"))).alias("held"))
+               .select("source", (F.col("need") - F.coalesce("held", F.lit(0))).alias("missing"),
+                       F.coalesce("last", F.when(F.col("edge") > -(1 << (_RANGE_BITS - 1)),
+                                                 F.shiftleft("edge", 64 - _RANGE_BITS) - 1)).alias("upto")))
+    limits = limits.withColumn("fillers", F.lit(None).cast("array<bigint>"))
+    for left in reversed(range(FILLERS)):
+        limits = materialize(_with_filler(limits, sized, only_smaller=left > 0))
+    drawn = limits.select(F.col("source").alias("__edge_source"), "upto", "fillers")
+    return materialize(plan.join(drawn, F.col("source").eqNullSafe(F.col("__edge_source")), "left")
                            .drop("__edge_source", "rest"))
 
 
+def _with_filler(limits: DataFrame, sized: DataFrame, only_smaller: bool) -> DataFrame:
+    """One more document per source: the one whose size is nearest to what is missing, if it helps."""
+    off = F.abs(F.col("size") - F.col("missing"))
+    helps = (F.col("size") > 0) & (F.col("size") <= F.col("missing") if only_smaller else off < F.col("missing"))
+    chosen = (_matched(sized, limits).where(~_drawn() & helps)
+              .groupBy("source").agg(F.min(F.struct(off, "draw", "size")).alias("best")))
+    return (limits.join(chosen.withColumnRenamed("source", "__chosen"),
+                        F.col("source").eqNullSafe(F.col("__chosen")), "left")
+                  .select("source", "upto", (F.col("missing") - F.coalesce("best.size", F.lit(0))).alias("missing"),
+                          F.concat(F.coalesce("fillers", F.array().cast("array<bigint>")),
+                                   F.array_compact(F.array("best.draw"))).alias("fillers")))
+
+
+def _drawn() -> Column:
+    """Whether a row joined with its source's plan is in the random part."""
+    return (F.coalesce(F.col("draw") <= F.col("upto"), F.lit(False))
+            | F.coalesce(F.array_contains("fillers", F.col("draw")), F.lit(False)))
+
+
 def repetitions() -> Column:
     """How often a row joined with its source's plan is taken."""
-    return F.col("whole") + F.coalesce(F.col("draw") <= F.col("upto"), F.lit(False)).cast("long")
+    return F.col("whole") + _drawn().cast("long")
 
 
 def repeating_weights(sources: DataFrame, pattern: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
@@ -124,7 +150,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     plan = mixing_plan(sized, repeating_weights(sized.select("source").distinct()), max_epochs)
     rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"),
                        hashed_order(F.col(id_col), seed=seed).alias("draw"))
-    taken = _matched(rows, plan.select("source", "whole", "upto"))
+    taken = _matched(rows, plan.select("source", "whole", "upto", "fillers"))
     return (taken.where(repetitions() > 0)
                  .select("row", F.explode(F.sequence(F.lit(1), repetitions().cast("int"))))
                  .select("row.*"))

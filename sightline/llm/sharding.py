@@ -62,36 +62,38 @@ def shard_by_size(rows: DataFrame, n_shards: int, ranges_per_shard: int = RANGES
     """``rows`` with ``shard`` (0 to n_shards - 1) and ``slot`` (0, 1, ... within the shard).
 
     ``rows`` has a long ``key`` to order by, a long ``id`` that separates rows
-    with equal keys, and ``size`` above 0; other columns are carried along.
+    with equal keys, and ``size`` above 0; other columns are carried along, except
+    that ``shard`` and ``slot`` are replaced.
     Shard sizes differ by about one range, a 128th of a shard, or by one row
     where rows are larger than that.  Rows with equal key and id keep one range.
     An empty table gives an empty result; with fewer rows than shards some
     shards stay empty.
     """
+    rows = rows.drop("shard", "slot")
     n_ranges = n_shards * ranges_per_shard
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     splitters = _quantiles(_sampled_points(rows, total, n_ranges * samples_per_range, seed), n_ranges)
     while True:
-        placed = rows.withColumn("range", _range_of(sorted(splitters)))
-        ranges = materialize(placed.groupBy("range").agg(
+        placed = rows.withColumn("__range", _range_of(sorted(splitters)))
+        ranges = materialize(placed.groupBy("__range").agg(
             F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"),
             F.max("size").alias("largest")))
         # Overfull: more than three even shares, and not because of one large row.
         overfull = ranges.where(F.col("bytes") > 3 * total / n_ranges + F.col("largest"))
         held = overfull.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
-        more = _quantiles(_sampled_points(placed.join(F.broadcast(overfull.select("range")), "range", "left_semi"),
+        more = _quantiles(_sampled_points(placed.join(F.broadcast(overfull.select("__range")), "__range", "left_semi"),
                                           held, n_ranges, seed), ranges_per_shard) - splitters
         if not more:
             break
         splitters |= more
-    before = F.sum("bytes").over(Window.orderBy("range")) - F.col("bytes")
+    before = F.sum("bytes").over(Window.orderBy("__range")) - F.col("bytes")
     shard = F.least(F.lit(n_shards - 1), F.floor((before + F.col("bytes") / 2) * n_shards / total))
     dealt = ranges.withColumn("shard", shard.cast("int"))
-    dealt = dealt.select("range", "shard", (F.sum("rows").over(Window.partitionBy("shard").orderBy("range"))
-                                            - F.col("rows")).alias("first"))
-    number = F.row_number().over(Window.partitionBy("range").orderBy("key", "id")) - 1
-    return (placed.withColumn("slot", number).join(F.broadcast(dealt), "range")
-                  .withColumn("slot", (F.col("slot") + F.col("first")).cast("long")).drop("range", "first"))
+    dealt = dealt.select("__range", "shard", (F.sum("rows").over(Window.partitionBy("shard").orderBy("__range"))
+                                            - F.col("rows")).alias("__first"))
+    number = F.row_number().over(Window.partitionBy("__range").orderBy("key", "id")) - 1
+    return (placed.withColumn("slot", number).join(F.broadcast(dealt), "__range")
+                  .withColumn("slot", (F.col("slot") + F.col("__first")).cast("long")).drop("__range", "__first"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str, n_shards: int = 8) -> DataFrame:

@@ -164,9 +164,42 @@ def test_mix_meets_its_targets_and_repeats_itself(docs, texts):
     assert once == again and max(once.values()) <= 3
     size = {i: len(split(t)) for i, t in texts.items()}
     source = {r.doc_id: r.source for r in docs.collect()}
+    draw = {r.id: r.draw for r in sized.collect()}
     for name, r in rows.items():
-        taken = sum(size[i] * n for i, n in once.items() if source[i] == name)
-        assert abs(taken - r.target) <= max(size[i] for i in size if source[i] == name)
+        own = [i for i in size if source[i] == name]
+        assert {i: once[i] for i in own} == plain_choice({i: (draw[i], size[i]) for i in own}, r.target, r.source_size)
+
+
+def plain_choice(rows, target, total):
+    """How often each document of a source is taken, for (draw, size) by id."""
+    whole, missing, extra = int(target // total), target % total, set()
+    for i in sorted(rows, key=rows.get):
+        if rows[i][1] > missing:
+            break
+        extra, missing = extra | {i}, missing - rows[i][1]
+    for left in (3, 2, 1, 0):
+        best = min(((abs(n - missing), d, i) for i, (d, n) in rows.items() if i not in extra and n
+                    and (n <= missing if left else abs(n - missing) < missing)), default=None)
+        if best:
+            extra, missing = extra | {best[2]}, missing - rows[best[2]][1]
+    return {i: whole + (i in extra) for i in rows}
+
+
+def test_small_sources_come_near_their_targets(spark):
+    """A source with few and long documents, beside ones with many."""
+    rng = random.Random(9)
+    rows = [(i, "w " * n, source) for i, (n, source) in enumerate(
+        [(n, "few") for n in (900, 850, 30, 20, 10, 5, 2, 1)] + [(rng.randrange(1, 60), f"s{i % 5}") for i in range(600)])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(4):
+        sized = mixing.sized_documents(frame, "doc_id", "text", "source", seed=seed)
+        plan = {r.source: r for r in mixing.mixing_plan(
+            sized, mixing.repeating_weights(sized.select("source").distinct())).collect()}
+        taken = Counter()
+        for r in mixing.mix(frame, seed=seed).collect():
+            taken[r.source] += len(split(r.text))
+        assert all(abs(taken[s] - r.target) <= 0.02 * r.target + 1 for s, r in plan.items() if s != "few")
+        assert abs(taken["few"] - plan["few"].target) <= 25
 
 
 def test_shards_are_equal_in_size_and_gapless(spark):
@@ -177,6 +210,10 @@ def test_shards_are_equal_in_size_and_gapless(spark):
     sizes = got.groupby("shard")["size"].sum()
     assert len(sizes) == 8 and sizes.max() - sizes.min() < 0.05 * sizes.mean()
     assert all(sorted(g["slot"]) == list(range(len(g))) for _, g in got.groupby("shard"))
+    named = table.selectExpr("*", "id first", "id range", "'x' shard", "id bytes")
+    again = sharding.shard_by_size(named, 8).toPandas()
+    assert (again["first"] == again["id"]).all() and (again["range"] == again["id"]).all()
+    assert sorted(zip(again["id"], again["shard"], again["slot"])) == sorted(zip(got["id"], got["shard"], got["slot"]))
 
 
 def test_word_encoder_equals_the_library(tokenizer):
