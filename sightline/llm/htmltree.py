@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from zlib import crc32
 
 # Comments, declarations, tags (with quoted attribute values, or failing that up to the next >), text.
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|</?([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
@@ -24,30 +26,38 @@ _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 ASIDE_TAGS = frozenset(
     "aside audio button canvas datalist dialog footer form head iframe map menu nav noscript object "
     "script select style svg template textarea title video".split())
-# Whole classes, ids and roles that mark what is not the article.
-ASIDE_NAMES = frozenset(
-    "ad ad-banner ad-container ad-slot ad-unit ad-wrapper ads adsbygoogle advert advertisement advertising adverts "
-    "banner banner-ad breadcrumb breadcrumbs comment comment-form comment-list comment-respond comments "
-    "comments-area comments-section complementary consent contentinfo cookie cookie-banner cookie-bar cookie-consent "
-    "cookie-message cookie-notice cookies disqus disqus-thread footer gdpr main-menu main-nav main-navigation menu "
-    "modal nav nav-menu navbar navigation newsletter newsletter-form newsletter-signup notice notices page-footer "
-    "paywall popup post-navigation primary-menu promo promoted promotion related related-articles related-posts "
-    "reply replies respond search search-box search-form searchform share share-bar share-buttons share-links sharing "
-    "sidebar site-footer site-navigation social social-icons social-links social-media social-share sponsor sponsored "
-    "sponsored-content subscribe toolbar widget widget-area".split())
+# A class, id or role marks what is not the article if one of its words is in the first list and
+# all others only say where it is or what shape it has: "top-menu", but not "share-price".
+ASIDE_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
+    "commentlist complementary consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navigation "
+    "newsletter notice notices paywall popup promo promoted promotion related replies reply respond search searchform "
+    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split())
+PLACE_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container content desktop fixed footer form global "
+    "group header icons inner item items layer left link links list main media message middle mobile outer overlay "
+    "page panel post posts primary reader readers right row secondary section site slot sticky sub thread title top "
+    "unit user users wrap wrapper".split())
 HEADER_NAMES = frozenset(("header", "masthead", "page-header", "site-header"))
 ARTICLE_TAGS = frozenset(("article", "main"))
 ARTICLE_NAMES = frozenset(("article-body", "articlebody", "main", "main-content"))
 
 
+def _names_aside(name: str) -> bool:
+    words = set(re.split(r"[^a-z]+", name)) - {""}
+    return not words.isdisjoint(ASIDE_WORDS) and words <= ASIDE_WORDS | PLACE_WORDS
+
+
 class Element:
     """An open element; ``aside`` (not part of the article) is known once the whole page is read."""
 
-    __slots__ = ("parent", "tag", "words", "named", "hidden", "top", "holds_article", "aside")
+    __slots__ = ("parent", "tag", "place", "named", "hidden", "top", "holds_article", "aside")
 
     def __init__(self, tag: str, attributes: str = "", parent: Element | None = None):
         found = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if attributes else ""
-        self.words = " ".join(sorted(set(re.split(r"[^a-z]+", found)) - {""}))
+        marks = " ".join(sorted(set(re.split(r"[^a-z]+", found)) - {""})) if found else ""
+        # Stands for the tags and names from the page down to this element.
+        self.place = crc32(f"/{tag}.{marks}".encode(), parent.place) if parent else 0
         # Names are compared whole; only a number at the end (comment-12) does not count.
         names = {re.sub(r"-?\d+$", "", n.replace("_", "-")) for n in found.split()} if tag not in _PAGE else set()
         self.parent, self.tag = parent, tag
@@ -56,19 +66,11 @@ class Element:
         if self.top is None and not self.hidden and (tag in ARTICLE_TAGS or names & ARTICLE_NAMES):
             self.top = self
         # A header belongs to the page, unless it heads the article.
-        self.named = (tag in ASIDE_TAGS or bool(names & ASIDE_NAMES)
+        self.named = (tag in ASIDE_TAGS or any(map(_names_aside, names))
                       or self.top is None and (tag == "header" or bool(names & HEADER_NAMES)))
         self.holds_article = False
         self.aside = self.named or parent is not None and parent.aside
 
-    @property
-    def path(self) -> str:
-        marks, element = [], self
-        while element.parent:
-            marks.append(f"{element.tag}.{element.words}" if element.words else element.tag)
-            element = element.parent
-        return "/".join(reversed(marks))
-
     @property
     def article(self) -> bool:
         return self.top is not None
@@ -109,6 +111,15 @@ def read(html: str) -> list[tuple[Element, str | None]]:
     """
     stack, texts = [Element("")], []
     opened = stack[:]
+    held: Counter[str] = Counter()      # open elements by tag
+    blocks: list[int] = []              # where in the stack the blocks are
+
+    def close(at: int) -> None:
+        held.subtract(e.tag for e in stack[at:])
+        del stack[at:]
+        while blocks and blocks[-1] >= at:
+            blocks.pop()
+
     at = 0
     while match := _TOKEN.match(html, at):
         token, at = match[0], match.end()
@@ -118,20 +129,19 @@ def read(html: str) -> list[tuple[Element, str | None]]:
                 texts.append((stack[-1], unescape(token)))
             continue
         if token[1] == "/":
-            places = [i for i, e in enumerate(stack) if e.tag == tag]
             if tag in BLOCKS:
                 texts.append((stack[-1], None))
-            if places:
-                del stack[places[-1]:]
+            if held[tag] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
             continue
         if tag in BLOCKS:
             texts.append((stack[-1], None))
             closes = _SIBLINGS.get(tag, {"p"})
-            for i in range(len(stack) - 1, 0, -1):
+            for i in reversed(blocks):
                 if stack[i].tag in closes:
-                    del stack[i:]
+                    close(i)
                     break
-                if stack[i].tag in BLOCKS and not (tag == "tr" and stack[i].tag in ("td", "th")):
+                if not (tag == "tr" and stack[i].tag in ("td", "th")):
                     break
         if tag in VOID:
             if tag == "br":
@@ -139,6 +149,9 @@ def read(html: str) -> list[tuple[Element, str | None]]:
             continue
         stack.append(Element(tag, match[2] or match[4] or "", stack[-1]))
         opened.append(stack[-1])
+        held[tag] += 1
+        if tag in BLOCKS:
+            blocks.append(len(stack) - 1)
         if tag in RAW:
             end = re.compile(rf"</{tag}\b", re.IGNORECASE).search(html, at)
             at = end.start() if end else len(html)

@@ -87,7 +87,8 @@ def mixing_plan(sized: DataFrame, weights: DataFrame, max_epochs: int = MAX_EPOC
     fits = F.col("so_far") <= F.col("need")
     limits = materialize(
         in_edge.withColumn("so_far", F.sum("size").over(in_order)).groupBy("source", "edge", "need")
-               .agg(F.max(F.when(fits, F.col("draw"))).alias("last"), F.max(F.when(fits, F.col("so_far"))).alias("held"))
+               .agg(F.max(F.when(fits, F.col("draw"))).alias("last"),
+                    F.max(F.when(fits, F.col("so_far"))).alias("held"))
                .select("source", (F.col("need") - F.coalesce("held", F.lit(0))).alias("missing"),
                        F.coalesce("last", F.when(F.col("edge") > -(1 << (_RANGE_BITS - 1)),
                                                  F.shiftleft("edge", 64 - _RANGE_BITS) - 1)).alias("upto")))

@@ -3,8 +3,9 @@
 Pages of one host come from a template, and what differs between them is the
 content.  A block of text that reads the same, in the same place, on nearly all
 different pages of a host belongs to the template, inside an article element as
-well as outside.  Tags and class names then tell menus, comments and other text
-that changes from page to page from the article.
+well as outside.  Where such blocks make up most of the text, the pages are
+editions of one page and keep it all.  Tags and class names then tell menus,
+comments and other text that changes from page to page from the article.
 
 Blocks are counted per host and text, so a host with very many pages is shared
 out over all tasks.
@@ -13,6 +14,7 @@ out over all tasks.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -25,12 +27,13 @@ from sightline.llm.htmltree import read
 from sightline.llm.urls import host_of
 from sightline.operators.sizes import fits_broadcast
 
-LEAST_PAGES = 3          # different pages that a host needs before a template is learned
+LEAST_PAGES = 5          # different pages that a host needs before a template is learned
 TEMPLATE_SHARE = 0.9     # part of a host's different pages that a template text is on
+MOST_TEXT = 0.5          # part of a host's text that its template may hold
 _PAGE = 0                # stands for the page itself among the keys of its blocks
 
 
-def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
+def blocks(html: str) -> Iterator[tuple[int, str, bool, bool]]:
     """(mark, text, aside, article) of every block of text, white space turned into single spaces."""
     parts: list[str] = []
     where = None
@@ -41,20 +44,20 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
             parts, where = [], None
         if text:
             if where is None and text.strip():
-                where = (element.path, element.aside, element.article)
+                where = (element.place, element.aside, element.article)
             parts.append(text)
     if line := " ".join("".join(parts).split()):
         yield where[0], line, *where[1:]
 
 
-def content(html: str) -> list[tuple[str, str]]:
+def content(html: str) -> list[tuple[int, str]]:
     """(mark, text) of the article's blocks; without an article element, of all that are no aside."""
     found = [b for b in blocks(html) if not b[2]]
     whole = not any(article for *_, article in found)
     return [(mark, text) for mark, text, _, article in found if whole or article]
 
 
-def block_key(mark: str, text: str) -> int:
+def block_key(mark: int, text: str) -> int:
     """A 64-bit key of a block's place and text."""
     return int.from_bytes(blake2b(f"{mark}\n{text}".encode(), digest_size=8).digest(), "big", signed=True)
 
@@ -66,18 +69,33 @@ def host_templates(pages: DataFrame) -> DataFrame:
     """
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted({block_key(*b) for b in content(html.as_py() or "")}) for html in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))],
-                                             names=["host", "blocks"])
-
-    different = pages.mapInArrow(keys, "host string, blocks array<long>").where(F.size("blocks") > 0).distinct()
+            found = []
+            for html in batch.column(1):
+                sizes: Counter[int] = Counter()
+                for mark, text in content(html.as_py() or ""):
+                    sizes[block_key(mark, text)] += len(text)
+                found.append(sorted(sizes.items()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([[k for k, _ in page] for page in found], pa.list_(pa.int64())),
+                 pa.array([[n for _, n in page] for page in found], pa.list_(pa.int64()))],
+                names=["host", "blocks", "sizes"])
+
+    different = (pages.mapInArrow(keys, "host string, blocks array<long>, sizes array<long>")
+                      .where(F.size("blocks") > 0).distinct())
+    whole = F.struct(F.lit(_PAGE).cast("long").alias("blocks"),
+                     F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n).alias("sizes"))
     counts = materialize(
-        different.select("host", F.explode(F.concat(F.array(F.lit(_PAGE).cast("long")), "blocks")).alias("block"))
-                 .groupBy("host", "block").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_PAGES))
-    totals = counts.where(F.col("block") == _PAGE).select("host", F.col("n").alias("pages"))
+        different.select("host", F.explode(F.concat(F.array(whole), F.arrays_zip("blocks", "sizes"))).alias("b"))
+                 .groupBy("host", F.col("b.blocks").alias("block"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("b.sizes").alias("chars"))
+                 .where(F.col("n") >= LEAST_PAGES))
+    totals = counts.where(F.col("block") == _PAGE).select(
+        "host", F.col("n").alias("pages"), F.col("chars").alias("all"))
     return (counts.where(F.col("block") != _PAGE).join(totals, "host")
                   .where(F.col("n") >= F.col("pages") * TEMPLATE_SHARE)
-                  .groupBy("host").agg(F.to_json(F.sort_array(F.collect_list("block"))).alias("template")))
+                  .groupBy("host").agg(F.to_json(F.sort_array(F.collect_list("block"))).alias("template"),
+                                       F.sum("chars").alias("held"), F.first("all").alias("all"))
+                  .where(F.col("held") < F.col("all") * MOST_TEXT).select("host", "template"))
 
 
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:

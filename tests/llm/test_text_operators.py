@@ -188,8 +188,9 @@ def plain_choice(rows, target, total):
 def test_small_sources_come_near_their_targets(spark):
     """A source with few and long documents, beside ones with many."""
     rng = random.Random(9)
-    rows = [(i, "w " * n, source) for i, (n, source) in enumerate(
-        [(n, "few") for n in (900, 850, 30, 20, 10, 5, 2, 1)] + [(rng.randrange(1, 60), f"s{i % 5}") for i in range(600)])]
+    sizes = [(n, "few") for n in (900, 850, 30, 20, 10, 5, 2, 1)]
+    sizes += [(rng.randrange(1, 60), f"s{i % 5}") for i in range(600)]
+    rows = [(i, "w " * n, source) for i, (n, source) in enumerate(sizes)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
     for seed in range(4):
         sized = mixing.sized_documents(frame, "doc_id", "text", "source", seed=seed)

@@ -1,5 +1,8 @@
 """Page texts, URL verdicts and near vectors on small invented tables."""
 
+import random
+import time
+
 import numpy as np
 import pytest
 
@@ -30,6 +33,53 @@ def test_names_around_the_article_or_part_of_other_names_do_not_drop_it(page):
     assert webtext.main_text(page) == "story"
 
 
+@pytest.mark.parametrize("name", [
+    "class=reader-comments", "id=comments-list", "class=ad-top", "class=cookie-notice-bar", "class=top-menu",
+    "class='x sponsored_content'", "role=navigation", "id=comment-12", "class=post-navigation", "class=related-posts"])
+def test_names_are_read_by_their_words(name):
+    page = f"<div {name}><p>Aside</p></div><p>story</p>"
+    assert webtext.main_text(page) == webtext.main_text(f"<article>{page}</article>") == "story"
+
+
+@pytest.mark.parametrize("part", ["<b>x</i>", "<b><p>x", "<i><li>x</b>", "<td><b>x</tr>", "<div>x</p>"])
+def test_time_grows_with_the_page_when_tags_do_not_match(part):
+    start = time.process_time()
+    assert webtext.main_text(part * (1_000_000 // len(part))).count("x") == 1_000_000 // len(part)
+    assert time.process_time() - start < 30
+
+
+def test_editions_of_one_page_keep_what_they_share(spark):
+    shared = "<article><h1>Tide tables</h1><p>High water comes twice a day.</p><p>Boats leave an hour before.</p>"
+    pages = [("a.example", f"{shared}<p>edition {i}</p></article>") for i in range(3)]
+    pages += [("b.example", f"{shared}<p>edition {i}</p></article>") for i in range(20)]
+    want = "Tide tables\nHigh water comes twice a day.\nBoats leave an hour before.\nedition {}"
+    assert page_texts(spark, pages) == [want.format(i) for i in [*range(3), *range(20)]]
+
+
+def test_pages_of_made_up_templates(spark):
+    """Pages built from random templates give back the articles they were built with."""
+    rng = random.Random(6)
+    words = "tide boat lamp river stone bread glass cloud field horse".split()
+
+    def sentence():
+        return " ".join(rng.choices(words, k=rng.randrange(6, 25)))
+
+    pages, want = [], []
+    for host in range(6):
+        box, notice, around = rng.choice(["div", "section"]), sentence(), rng.choice(["main", "article"])
+        for i in range(12):
+            body = [sentence() for _ in range(rng.randrange(3, 9))]
+            marks = ["<p>{}", "<h2>{}</h2>", "<div><blockquote>{}</blockquote></div>"]
+            parts = [rng.choice(marks).format(x) for x in body]
+            parts.insert(rng.randrange(len(parts)), f"<{box} class=z{host}>{notice}</{box}>")
+            comments = f"<{box} class=reader-comments>" + "<p>".join(sentence() for _ in range(i % 4)) + f"</{box}>"
+            page = f"<nav>{notice}</nav><{around}>" + "".join(parts) + comments + f"</{around}>"
+            pages.append((f"h{host}.example", page))
+            want.append("\n".join(body))
+    assert page_texts(spark, pages) == want
+    assert webtext.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_text_that_all_pages_of_a_host_share_is_template(spark):
     pages = [(i, f"http://h.example.org/{i}", f"<div class=top>Welcome</div><div><p>story {i}</p>"
               + "<p>more</p>" * (i % 3) + f"<p>end {i}</p></div><div>Bye</div>") for i in range(6)]
