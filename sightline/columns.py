@@ -39,6 +39,8 @@ DETECTION_SCHEMA = T.StructType([
     T.StructField(DETECTED_AT, T.TimestampNTZType()),
 ])
 
+ODS_SCHEMA = T.StructType([*DETECTION_SCHEMA, T.StructField(LOCATION_NAME, T.StringType())])
+
 LOCATION_SCHEMA = T.StructType([
     T.StructField(LOCATION_ID, T.LongType()),
     T.StructField(LOCATION_NAME, T.StringType()),

@@ -55,8 +55,8 @@ def followed_by(rows: DataFrame, within: str | Sequence[str], time_col: str, id_
     """
     within = as_list(within)
     width = max(bucket_seconds, limit_seconds) * _SECOND
-    given = rows.select(*within, F.col(id_col).alias("id"), F.col(time_col).alias("at"), TM.epoch_micros(time_col).alias("micros"),
-                        first.alias("is_first"), then.alias("is_then"), never.alias("is_never"))
+    given = rows.select(*within, F.col(id_col).alias("id"), F.col(time_col).alias("at"),
+                        TM.epoch_micros(time_col).alias("micros"), first.alias("is_first"), then.alias("is_then"), never.alias("is_never"))
     given = given.fillna(False, ["is_first", "is_then", "is_never"]).where("is_first or is_then or is_never")
     own = F.floor(F.col("micros") / F.lit(width))
     stops = F.col("is_then") | F.col("is_never")
@@ -89,7 +89,8 @@ def latest_before(rows: DataFrame, others: DataFrame, by: str, time_col: str, ot
     there = others.where(F.col(by).isNotNull() & F.col(other_time).isNotNull()).select(
         F.col(by).alias("__by"), bucket(other_time), F.col(other_time).alias("__at"),
         F.struct(F.col(other_time).alias("at"), F.col(other_id).alias("id")).alias("__other"))
-    here = rows.select(F.col(by).alias("__by"), bucket(time_col), F.col(time_col).alias("__at"), F.struct("*").alias("__row"))
+    here = rows.select(F.col(by).alias("__by"), bucket(time_col), F.col(time_col).alias("__at"),
+                       F.struct("*").alias("__row"))
     both = there.unionByName(here, allowMissingColumns=True)
     keys = ["__by", "__bucket"]
     # Of one instant, the others come first, the greatest id last.
@@ -148,5 +149,6 @@ def trailing_counts(rows: DataFrame, by: str, time_col: str, item_col: str, leng
     return (data.withColumn("items", F.when(comes, 1).when(last_copy & ~stays, -1).otherwise(0))
                 .withColumn("copy", last_copy)
                 .withColumn("detections", F.sum(change).over(up_to(*per_bucket)) + F.count_if(~arrives).over(in_bucket))
-                .withColumn("distinct_items", F.sum("items").over(up_to(*per_bucket)) + F.count_if("copy").over(in_bucket))
+                .withColumn("distinct_items",
+                            F.sum("items").over(up_to(*per_bucket)) + F.count_if("copy").over(in_bucket))
                 .where(arrives).select("row.*", "detections", "distinct_items", "same_item"))

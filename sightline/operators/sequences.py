@@ -93,8 +93,9 @@ def _runs(df: DataFrame, group_by: list[str], time_col: str, gap_seconds: int, b
     opens = F.coalesce(F.col("__silence") > gap_seconds * 1_000_000, F.lit(True)).cast("int")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = (data.withColumn("__run", F.sum(opens).over(so_far))
-                .groupBy(*keys, "__run").agg(F.min(time_col).alias("session_start"), F.max(time_col).alias("session_end"),
-                                             F.count(F.lit(1)).alias("detections")))
+                .groupBy(*keys, "__run")
+                .agg(F.min(time_col).alias("session_start"), F.max(time_col).alias("session_end"),
+                     F.count(F.lit(1)).alias("detections")))
     last = F.max("__run").over(Window.partitionBy(*keys))
     return runs.withColumn("__part", F.when((F.col("__run") > 1) & (F.col("__run") < last), F.col(BUCKET)))
 

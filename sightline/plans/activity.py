@@ -89,7 +89,8 @@ FROM f JOIN o ON o.geographical_location_oid = f.geographical_location_oid AND o
 WHERE f.item_name = 'car' AND (f.x IS NULL OR f.p < f.x)
   AND o.timestamp_detected - f.timestamp_detected <= INTERVAL 10 MINUTE"""
 
-FEED_CAMERA_SILENCE_SQL = ("WITH feed AS (" + landing.LANDING_INGEST_DETECTIONS_SQL + "),\n" + VALID_DETECTIONS_CTE + """,
+FEED_CAMERA_SILENCE_SQL = ("WITH feed AS (" + landing.LANDING_INGEST_DETECTIONS_SQL + "),\n"
+                           + VALID_DETECTIONS_CTE + """,
 latest AS (SELECT video_camera_oid, timestamp_detected AS previous_at, max(detection_oid) AS previous_oid
            FROM valid_detections WHERE video_camera_oid IS NOT NULL AND timestamp_detected IS NOT NULL GROUP BY 1, 2)
 SELECT f.source_file, f.line_no, f.video_camera_oid, f.timestamp_detected, l.previous_oid, l.previous_at,

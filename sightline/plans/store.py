@@ -3,27 +3,29 @@
 ``export_by_day`` writes the store partitioned into one folder per detection
 day, replacing only the days present in the data.
 
-A **stored clean store** is kept as batches: each merge writes the batch's
-valid rows (one per detection id) into its own ``batch=<id>`` partition, and
-reading the store takes, per detection id, the first row in the keep-first
-order over all batches.  Keep-first is associative, so the result equals a
-full rebuild however the rows were split into batches, a merge costs as much
-as its batch (not the store), and merging the same batch again replaces its
-partition with the same rows.  ``compact_store`` folds all batches into one.
+A **stored clean store** is a table with one row per detection id.  Each merge adds
+the batch's new ids in a ``batch=<id>`` partition and replaces a stored row only where
+the batch brings an earlier one.  Keep-first is associative, so the table equals a full
+rebuild however the rows were split into batches, and merging the same batch again
+changes nothing.  ``compact_store`` folds all batches into one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sightline import columns as C
 from sightline.functions import time as TM
 from sightline.operators.dedupe import deduplicate
+from sightline.operators.sizes import fits_broadcast
 from sightline.operators.skew import salted_repartition
 from sightline.plans.ods import CLEAN_ODS_CTE, CLEAN_ODS_SQL, build_ods, load_ods
-from sightline.session import work_dir
+from sightline.session import checkpoint_dir, work_dir
 from sightline.sources import tables
+from sightline.sources.keyed import read_keyed, upsert
+from sightline.sources.parquet import read_if_written
 
 DAY_COL = "day"
 EXPORT_COLUMNS = C.ODS_COLUMNS + [DAY_COL]
@@ -48,8 +50,8 @@ def export_by_day(ods: DataFrame, path: str) -> None:
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*C.ODS_COLUMNS, F.col(DAY_COL).cast("date").alias(DAY_COL))
+    # The declared schema also reads a store without rows, which has no files.
+    return spark.read.schema(T.StructType([*C.ODS_SCHEMA, T.StructField(DAY_COL, T.DateType())])).parquet(path)
 
 
 BATCH_COL = "batch"
@@ -57,22 +59,25 @@ FOLDED_BATCH = -1
 
 
 def merge_batch(store_path: str, batch_ods: DataFrame, batch_id: int) -> None:
-    """Merge clean-store rows into the store at ``store_path`` as batch ``batch_id``.
-
-    Only the batch's own valid row per detection id is written; whether it
-    replaces a stored row is decided when the store is read.
-    """
-    rows = deduplicate(batch_ods.select(*C.ODS_COLUMNS), [C.DETECTION_ID],
-                       order_by=[C.DETECTED_AT], keep="first")
-    (rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COL).parquet(store_path))
+    """Merge clean-store rows into the store at ``store_path`` as batch ``batch_id``."""
+    rows = deduplicate(batch_ods.select(*C.ODS_COLUMNS), [C.DETECTION_ID], order_by=[C.DETECTED_AT], keep="first")
+    stored = read_if_written(rows.sparkSession, store_path)
+    if stored is not None:
+        checkpoint_dir(rows.sparkSession)
+        rows = rows.checkpoint(eager=True)
+        ids = rows.select(C.DETECTION_ID)
+        before = stored.where(F.col(BATCH_COL) != batch_id).select(*C.ODS_COLUMNS).join(
+            F.broadcast(ids) if fits_broadcast(ids) else ids, C.DETECTION_ID, "left_semi").select(*C.ODS_COLUMNS)
+        # Of equal rows the stored one wins, because False sorts before True.
+        both = before.withColumn("__new", F.lit(False)).union(rows.withColumn("__new", F.lit(True)))
+        rows = (deduplicate(both, [C.DETECTION_ID], order_by=[C.DETECTED_AT], keep="first")
+                .where("__new").select(*C.ODS_COLUMNS).checkpoint(eager=True))
+    upsert(rows, store_path, C.DETECTION_ID, batch_id, BATCH_COL)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The store: per detection id, the keep-first row over all merged batches."""
-    rows = spark.read.parquet(store_path).select(*C.ODS_COLUMNS)
-    return deduplicate(rows, [C.DETECTION_ID], order_by=[C.DETECTED_AT], keep="first")
+    """The store, with one row per detection id."""
+    return read_keyed(spark, store_path, C.ODS_SCHEMA)
 
 
 def compact_store(spark: SparkSession, store_path: str, target: str) -> None:

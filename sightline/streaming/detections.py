@@ -3,17 +3,17 @@
 **Store.**  The valid row per detection id is kept in Spark's state store by
 a streaming aggregation (:func:`keyed_winners`): each micro-batch emits the
 ids it touched with their current valid row, which are named against the
-static location master and appended to the store's change log
-(``store/epoch=<batch>``).  The store is the newest logged row per id.
+static location master and merged by id into the table ``store``.  It holds every
+id once; a repeated detection adds nothing.
 
 **Running counts.**  A count per (location name, item) moves when an id's
 valid row moves to another group, so each batch also looks up the previous
-row of every id it touched that it had seen before: the newest logged row from *earlier* epochs
-(partition pruning on the epoch, a broadcast semi join on the touched ids,
-only the id, name and item columns read).  The batch's +1 (new row) and -1
-(previous row) per group are the deltas; the snapshot
-snapshot of the counts is the previous one plus those deltas.  The lookup reads
-only earlier epochs, so a replayed batch writes the same deltas and snapshot
+group of every id it touched that it had seen before.  Groups are logged per id
+and batch (``counts/log/epoch=<batch>``), and the lookup reads the newest from
+*earlier* epochs (partition pruning on the epoch, a broadcast semi join on the
+touched ids).  The batch's +1 (new row) and -1 (previous row) per group are the
+deltas; the snapshot of the counts is the previous one plus those deltas.  As only
+earlier epochs are read, a replayed batch writes the same deltas and snapshot
 again.  Two snapshots are kept, in turn: the newest, and the one before it,
 which a replay starts from.  The report, when asked for, is rewritten as one Parquet file from the
 snapshot after every batch.  No Python runs per key.
@@ -31,8 +31,9 @@ from sightline.plans.ods import CLEAN_ODS_SQL, valid_locations
 from sightline.plans.reports import RANKED_LOCATION_ITEMS_SQL, REPORT_GROUP, TOP_ITEMS_REPORT_SQL
 from sightline.session import work_dir
 from sightline.sources import tables
+from sightline.sources.keyed import read_keyed, upsert
 from sightline.sources.parquet import read_if_written, write_table
-from sightline.streaming.changelog import EPOCH, append_epoch, keyed_winners, latest, read_log
+from sightline.streaming.changelog import EPOCH, append_epoch, keyed_winners, read_log
 from sightline.streaming.runner import run_to_end, start_batches, stream_table, table_source
 
 
@@ -60,6 +61,10 @@ def _snapshots(counts_dir: str) -> str:
     return f"{counts_dir}/snapshots"
 
 
+def _groups(counts_dir: str) -> str:
+    return f"{counts_dir}/log"
+
+
 def _no_counts(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], f"{C.LOCATION_NAME} string, {C.ITEM} string, count long")
 
@@ -77,9 +82,9 @@ def latest_snapshot(spark: SparkSession, counts_dir: str, before: int | None = N
     return snaps.where(F.col(EPOCH) == newest).select(*REPORT_GROUP, "count")
 
 
-def previous_rows(spark: SparkSession, store_log: str, ids: DataFrame, epoch: int) -> DataFrame | None:
+def previous_rows(spark: SparkSession, groups_log: str, ids: DataFrame, epoch: int) -> DataFrame | None:
     """Per touched id, its newest logged row from epochs before ``epoch``."""
-    log = read_log(spark, store_log)
+    log = read_log(spark, groups_log)
     if log is None:
         return None
     earlier = log.where(F.col(EPOCH) < epoch).select(C.DETECTION_ID, *REPORT_GROUP, EPOCH)
@@ -90,12 +95,12 @@ def previous_rows(spark: SparkSession, store_log: str, ids: DataFrame, epoch: in
 
 
 class DetectionBatches:
-    """The ``foreachBatch`` handler: store log, and optionally counts and report."""
+    """The ``foreachBatch`` handler: the store, counts and report, as far as they are asked for."""
 
     def __init__(self, master: DataFrame, out_dir: str, counts: bool = False,
-                 report_path: str | None = None, n: int = 10):
+                 report_path: str | None = None, n: int = 10, store: bool = True):
         self.names = LocationNames(master)
-        self.store_log = f"{out_dir}/store"
+        self.store = f"{out_dir}/store" if store else None
         self.counts_dir = f"{out_dir}/counts" if counts or report_path else None
         self.report_path = report_path
         self.n = n
@@ -107,7 +112,9 @@ class DetectionBatches:
         try:
             if self.counts_dir:
                 self._count(spark, named, epoch)
-            append_epoch(named.drop(SEEN), self.store_log, epoch)
+                append_epoch(named.select(C.DETECTION_ID, *REPORT_GROUP), _groups(self.counts_dir), epoch)
+            if self.store:
+                upsert(named.drop(SEEN), self.store, C.DETECTION_ID, epoch, EPOCH, known=named.where(F.col(SEEN) > 1))
         finally:
             named.unpersist()
         if self.report_path:
@@ -122,7 +129,7 @@ class DetectionBatches:
         plus = named.select(*REPORT_GROUP, F.lit(1).alias("delta"))
         # An id seen once has no earlier row; without others the log is not read.
         again = named.where(F.col(SEEN) > 1).select(C.DETECTION_ID)
-        old = None if again.isEmpty() else previous_rows(spark, self.store_log, again, epoch)
+        old = None if again.isEmpty() else previous_rows(spark, _groups(self.counts_dir), again, epoch)
         moves = plus if old is None else plus.unionByName(
             old.select(*REPORT_GROUP, F.lit(-1).alias("delta")))
         deltas = moves.groupBy(*REPORT_GROUP).agg(F.sum("delta").cast("long").alias("count"))
@@ -137,12 +144,12 @@ class DetectionBatches:
 def start_detections_to_store(spark: SparkSession, source_dir: str, master: DataFrame,
                               out_dir: str, counts: bool = False, report_path: str | None = None,
                               n: int = 10, available_now: bool = True,
-                              max_files_per_trigger: int | None = None):
+                              max_files_per_trigger: int | None = None, store: bool = True):
     """Keep ``out_dir/store`` (and optionally counts and a report) current from ``source_dir``."""
     stream = stream_table(spark, source_dir, "camera_detections",
                           max_files_per_trigger=max_files_per_trigger)
     winners = keyed_winners(stream, [C.DETECTION_ID], [C.DETECTED_AT], keep="first", count_col=SEEN)
-    handler = DetectionBatches(master, out_dir, counts, report_path, n)
+    handler = DetectionBatches(master, out_dir, counts, report_path, n, store)
     return start_batches(winners, handler, f"{out_dir}/checkpoint", available_now,
                          output_mode="update")
 
@@ -153,15 +160,12 @@ def start_running_counts(spark: SparkSession, source_dir: str, master: DataFrame
     """Keep ranked counts (and optionally the top-N report file) current."""
     return start_detections_to_store(spark, source_dir, master, out_dir, counts=True,
                                      report_path=report_path, n=n, available_now=available_now,
-                                     max_files_per_trigger=max_files_per_trigger)
+                                     max_files_per_trigger=max_files_per_trigger, store=False)
 
 
 def read_store(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = latest(spark, f"{out_dir}/store", [C.DETECTION_ID])
-    if rows is None:
-        return spark.createDataFrame([], C.DETECTION_SCHEMA).withColumn(
-            C.LOCATION_NAME, F.lit(None).cast("string"))
-    return rows.select(*C.ODS_COLUMNS)
+    """The clean store that the stream keeps."""
+    return read_keyed(spark, f"{out_dir}/store", C.ODS_SCHEMA)
 
 
 def ranked_from_counts(spark: SparkSession, out_dir: str) -> DataFrame:

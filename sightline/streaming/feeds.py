@@ -2,11 +2,10 @@
 
 **Landing lines.**  The copy of each line identity ``(source_file, line_no)``
 received first is kept in Spark's state store by a streaming aggregation; a
-batch emits the identities it touched.  Accepted lines are appended, typed, to
-the ``detections`` table and rejected ones, with a reason, to ``quarantine``.
-Should an earlier copy arrive late, its row is appended too, and readers take
-the newest row per identity over both tables, so each line counts once however
-files arrive and however often the job restarts.
+batch emits the identities it touched.  Accepted lines go, typed, to the
+``detections`` table and rejected ones, with a reason, to ``quarantine``.  Both
+hold each line once: a redelivered line adds nothing, and should an earlier copy
+arrive late, its row takes the place of the one before, in either table.
 
 **Lateness alerts.**  The same state judges every line on its first copy.  Only
 alerts go to the ``alerts`` table, and none is raised twice: lines that came
@@ -16,8 +15,7 @@ earlier copy shows a line was not late, its identity goes to ``withdrawn``.
 **Change feed.**  The deciding change per location id (latest ``changed_at``,
 then ``change_id``) is kept in stream state, so a late change never wins over a
 newer one and a redelivered change is a no-op.  Each batch is merged into the
-``master`` table by id: a batch adds the new rows of the ids it touched, and
-readers take the newest row per id.
+``master`` table by id: names are set, and deleted or merged ids removed.
 """
 
 from __future__ import annotations
@@ -34,8 +32,8 @@ from sightline.plans.master import CHANGE_ORDER, MASTER_UPSERT_FROM_CHANGES_SQL
 from sightline.plans.ods import valid_locations
 from sightline.session import work_dir
 from sightline.sources import tables
-from sightline.streaming.changelog import (EPOCH, FOLDED_EPOCH, append_epoch, keyed_winners, latest,
-                                           newest, read_log)
+from sightline.sources.keyed import read_keyed, upsert
+from sightline.streaming.changelog import EPOCH, FOLDED_EPOCH, append_epoch, keyed_winners, newest, read_log
 from sightline.streaming.runner import run_to_end, start_batches, stream_table, table_source
 
 LINE_ID = ["source_file", "line_no"]
@@ -58,36 +56,29 @@ def start_landing_ingest(spark: SparkSession, source_dir: str, out_dir: str,
     def handle(batch: DataFrame, epoch: int) -> None:
         lines = with_reason(batch).persist()
         try:
-            append_epoch(accepted_lines(lines), f"{out_dir}/detections", epoch)
-            append_epoch(rejected_lines(lines), f"{out_dir}/quarantine", epoch)
+            again = lines.where(F.col(COPIES) > 1)
+            accepted, rejected = again.where("reason IS NULL"), again.where("reason IS NOT NULL")
+            upsert(accepted_lines(lines), f"{out_dir}/detections", LINE_ID, epoch, EPOCH, accepted, gone=rejected)
+            upsert(rejected_lines(lines), f"{out_dir}/quarantine", LINE_ID, epoch, EPOCH, rejected, gone=accepted)
         finally:
             lines.unpersist()
 
-    return start_batches(first_copies(stream), handle, f"{out_dir}/checkpoint", available_now,
+    return start_batches(first_copies(stream, COPIES), handle, f"{out_dir}/checkpoint", available_now,
                          output_mode="update")
 
 
-def _newest_of(spark: SparkSession, wanted: str, other: str, empty: DataFrame) -> DataFrame:
-    """The newest row per line in the log ``wanted``, unless ``other`` has a newer one for it."""
-    rows, rest = read_log(spark, wanted), read_log(spark, other)
-    if rows is None:
-        return empty
-    mine = rows.withColumn("__wanted", F.lit(True))
-    if rest is not None:
-        mine = mine.unionByName(rest.select(*LINE_ID, EPOCH), allowMissingColumns=True)
-    return newest(mine, LINE_ID).where(F.col("__wanted")).select(*empty.columns)
+def _no_lines(spark: SparkSession) -> DataFrame:
+    return with_reason(spark.createDataFrame([], C.LANDING_SCHEMA))
 
 
 def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """Accepted lines, typed: the detections table of the stream."""
-    none = accepted_lines(with_reason(spark.createDataFrame([], C.LANDING_SCHEMA)))
-    return _newest_of(spark, f"{out_dir}/detections", f"{out_dir}/quarantine", none)
+    return read_keyed(spark, f"{out_dir}/detections", accepted_lines(_no_lines(spark)).schema)
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rejected lines with the first failing column as reason."""
-    none = rejected_lines(with_reason(spark.createDataFrame([], C.LANDING_SCHEMA)))
-    return _newest_of(spark, f"{out_dir}/quarantine", f"{out_dir}/detections", none)
+    return read_keyed(spark, f"{out_dir}/quarantine", rejected_lines(_no_lines(spark)).schema)
 
 
 # --- Lateness alerts ------------------------------------------------------------
@@ -143,8 +134,13 @@ def start_late_alerts(spark: SparkSession, source_dir: str, out_dir: str,
 
 def alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """One alert per late line."""
-    none = (lateness_of(spark.createDataFrame([], C.LANDING_SCHEMA), 0).select(*ALERT_COLUMNS))
-    return _newest_of(spark, f"{out_dir}/alerts", f"{out_dir}/withdrawn", none)
+    raised, withdrawn = read_log(spark, f"{out_dir}/alerts"), read_log(spark, f"{out_dir}/withdrawn")
+    if raised is None:
+        return lateness_of(spark.createDataFrame([], C.LANDING_SCHEMA), 0).select(*ALERT_COLUMNS)
+    mine = raised.withColumn("__raised", F.lit(True))
+    if withdrawn is not None:
+        mine = mine.unionByName(withdrawn.select(*LINE_ID, EPOCH), allowMissingColumns=True)
+    return newest(mine, LINE_ID).where(F.col("__raised")).select(*ALERT_COLUMNS)
 
 
 # --- Change feed ------------------------------------------------------------
@@ -159,14 +155,13 @@ def start_master_changes(spark: SparkSession, source_dir: str, master: DataFrame
     """Keep ``out_dir/master`` current; a new one starts from the valid rows of ``master``."""
     table = f"{out_dir}/master"
     if read_log(spark, table) is None:
-        first = valid_locations(master).select(C.LOCATION_ID, C.LOCATION_NAME, F.lit(False).alias("removed"))
-        append_epoch(first, table, FOLDED_EPOCH)
+        append_epoch(valid_locations(master).select(*C.LOCATION_COLUMNS), table, FOLDED_EPOCH)
     stream = stream_table(spark, source_dir, "location_changes",
                           max_files_per_trigger=max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select(C.LOCATION_ID, C.LOCATION_NAME, (F.col("change_type") != "upsert").alias("removed"))
-        append_epoch(rows, table, epoch)
+        named, gone = batch.where("change_type = 'upsert'"), batch.where("change_type != 'upsert'")
+        upsert(named.select(*C.LOCATION_COLUMNS), table, C.LOCATION_ID, epoch, EPOCH, gone=gone)
 
     return start_batches(deciding_changes(stream), handle, f"{out_dir}/checkpoint",
                          available_now, output_mode="update")
@@ -174,10 +169,7 @@ def start_master_changes(spark: SparkSession, source_dir: str, master: DataFrame
 
 def current_master(spark: SparkSession, out_dir: str) -> DataFrame:
     """The location master with every change read so far."""
-    rows = latest(spark, f"{out_dir}/master", [C.LOCATION_ID])
-    if rows is None:
-        return spark.createDataFrame([], f"{C.LOCATION_ID} long, {C.LOCATION_NAME} string")
-    return rows.where(~F.col("removed")).select(C.LOCATION_ID, C.LOCATION_NAME)
+    return read_keyed(spark, f"{out_dir}/master", C.LOCATION_SCHEMA)
 
 
 # --- Jobs over the named tables ---------------------------------------------

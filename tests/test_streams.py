@@ -71,8 +71,9 @@ def test_store_survives_a_restart(spark, reverse):
         lambda src, o: detections.start_detections_to_store(spark, src, loc, o,
                                                             max_files_per_trigger=1),
         tables_dir, reverse)
-    assert as_bag(detections.read_store(spark, out).collect()) == \
-        as_bag(duckdb_result(ods.CLEAN_ODS_SQL, tables_dir)[1])
+    want = as_bag(duckdb_result(ods.CLEAN_ODS_SQL, tables_dir)[1])
+    assert as_bag(detections.read_store(spark, out).collect()) == want
+    assert as_bag(spark.read.parquet(f"{out}/store").drop("epoch").collect()) == want
 
 
 @pytest.mark.parametrize("reverse", [False, True])
@@ -203,6 +204,9 @@ def test_landing_stream_writes_detections_and_quarantine(spark, scratch):
     assert [r["line_no"] for r in feeds.ingested(spark, out).collect()] == [1]
     assert {(r["line_no"], r["reason"]) for r in feeds.quarantined(spark, out).collect()} == \
         {(2, "timestamp_detected"), (3, "timestamp_detected")}
+    # The stored tables themselves hold each line once.
+    assert [r["line_no"] for r in spark.read.parquet(f"{out}/detections").collect()] == [1]
+    assert sorted(r["line_no"] for r in spark.read.parquet(f"{out}/quarantine").collect()) == [2, 3]
     assert "reason" in spark.read.parquet(f"{out}/quarantine").columns
     assert dict(spark.read.parquet(f"{out}/detections").dtypes)["detection_oid"] == "bigint"
 
