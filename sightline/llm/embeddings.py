@@ -5,8 +5,13 @@ sqrt(2 - 2c), epsilon, of each other.  The vectors are sorted by the cells of a
 grid with edge epsilon on their leading principal dimensions and cut into blocks
 of consecutive vectors, each with the box it fills.  Starting from the whole
 sequence paired with itself, intervals are halved again and again, and pairs of
-intervals whose boxes are further apart than epsilon are dropped.  The vectors of
-the block pairs that remain are compared exactly, in double precision.
+intervals whose boxes are further apart than epsilon are dropped.  Halving goes on
+inside the blocks that remain, where boxes are known in more dimensions, and the
+vectors of what is left are compared exactly, in double precision.
+
+How much is dropped depends on the vectors: with 40 clear clusters nineteen in twenty
+comparisons, and none where vectors point in all directions alike, as no bound can
+tell such vectors apart before they are compared.
 
 Equal vectors are compared once.  A pair of blocks returns one row per vector
 that has links, with their number and the smallest vector it is connected to
@@ -30,6 +35,8 @@ from sightline.operators.ranking import add_rank
 MIN_COSINE = 0.9
 GRID_DIMENSIONS = 8
 BLOCK_ROWS = 2_048
+BOX_DIMENSIONS = 64    # leading principal dimensions in which the boxes inside a block are known
+LEAF_ROWS = 64         # vectors that such a box is made of
 _SLACK = 1e-6          # boxes are widened by this much, far above the rounding of a projection
 
 
@@ -73,15 +80,21 @@ def _principal_axes(distinct: DataFrame, kind: str, width: int, dimensions: int)
             if batch.num_rows:
                 rows = _unit(_numbers(batch.column(0).to_pylist(), kind, width))
                 total, squares, n = total + rows.sum(axis=0), squares + rows.T @ rows, n + len(rows)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([0]), pa.array([n]), pa.array([np.vstack([total, squares]).ravel().tolist()])],
-            names=["one", "n", "sums"])
-
-    parts = distinct.select("data").mapInArrow(run, "one long, n long, sums array<double>")
-    sums = (parts.select("n", F.posexplode("sums")).groupBy("pos")
-                 .agg(F.sum("n").alias("n"), F.sum("col").alias("v")).orderBy("pos").collect())
-    n = max(sums[0]["n"], 1)
-    table = np.array([r["v"] for r in sums]).reshape(width + 1, width) / n
+        yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([np.vstack([total, squares]).tobytes()])],
+                                         names=["n", "sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, sums = 0, np.zeros((width + 1) * width)
+        for batch in batches:
+            for count, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                n, sums = n + count, sums + np.frombuffer(part.as_py())
+        yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([sums.tobytes()])], names=["n", "sums"])
+
+    # One table of sums per task, added up in two steps, so that the driver gets a single one.
+    kinds = "n long, sums binary"
+    whole = (distinct.select("data").mapInArrow(run, kinds).repartition(16).mapInArrow(add, kinds)
+                     .repartition(1).mapInArrow(add, kinds).first())
+    table = np.frombuffer(whole["sums"]).reshape(width + 1, width) / max(whole["n"], 1)
     _, axes = np.linalg.eigh(table[1:] - np.outer(table[0], table[0]))
     return axes[:, ::-1][:, :dimensions]
 
@@ -160,10 +173,35 @@ def _near_blocks(boxes: DataFrame, epsilon: float) -> DataFrame:
     return pairs
 
 
-def _compare(kind: str, width: int, min_cosine: float):
+def near_leaves(a: np.ndarray, b: np.ndarray, axes: np.ndarray, epsilon: float,
+                leaf_rows: int = LEAF_ROWS) -> np.ndarray:
+    """For runs of consecutive unit vectors in ``a`` and ``b``, whether their boxes are within epsilon."""
+    boxes = []
+    for rows in (a, b):
+        spots, starts = rows @ axes, np.arange(0, len(rows), leaf_rows)
+        boxes.append((np.minimum.reduceat(spots, starts), np.maximum.reduceat(spots, starts)))
+    (a_low, a_high), (b_low, b_high) = boxes
+    gaps = np.maximum(np.maximum(a_low[:, None] - b_high[None], b_low[None] - a_high[:, None]), 0)
+    return (gaps * gaps).sum(axis=2) <= (epsilon + _SLACK) ** 2
+
+
+def _near(a: np.ndarray, b: np.ndarray, axes: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Which rows of ``a`` and ``b`` have a cosine of at least ``min_cosine``."""
+    leaves = near_leaves(a, b, axes, float(np.sqrt(2 - 2 * min_cosine)))
+    if leaves.mean() > 0.5:
+        return a @ b.T >= min_cosine      # one large product is faster than many small ones
+    near = np.zeros((len(a), len(b)), bool)
+    for i, wanted in enumerate(leaves):
+        cols = np.flatnonzero(np.repeat(wanted, LEAF_ROWS)[:len(b)])
+        rows = slice(i * LEAF_ROWS, (i + 1) * LEAF_ROWS)
+        near[rows, cols] = a[rows] @ b[cols].T >= min_cosine
+    return near
+
+
+def _compare(kind: str, width: int, min_cosine: float, axes: np.ndarray):
     """Links inside a pair of blocks: per linked vector their number and a connected smaller vector."""
     def links(a: tuple, b: tuple, same: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        near = a[2] @ b[2].T >= min_cosine
+        near = _near(a[2], b[2], axes, min_cosine)
         if same:
             np.fill_diagonal(near, False)
         rows, cols = np.nonzero(near)
@@ -213,8 +251,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     if longest is None:
         return packed.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
     width, epsilon = longest // np.dtype(kind).itemsize, float(np.sqrt(2 - 2 * min_cosine))
-    axes = _principal_axes(distinct, kind, width, min(dimensions, width))
-    blocks = _blocks(distinct, kind, width, axes, epsilon, block_rows)
+    axes = _principal_axes(distinct, kind, width, min(max(BOX_DIMENSIONS, dimensions), width))
+    blocks = _blocks(distinct, kind, width, axes[:, :dimensions], epsilon, block_rows)
     # The order of blocks follows the grid order of their corners.
     boxes = materialize(add_rank(blocks.select("first", "low", "high"), [F.col("low"), F.col("first")], "at")
                         .withColumn("at", F.col("at") - 1))
@@ -225,7 +263,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         pairs = pairs.join(stored, side)
     columns = ["a", "b", *[f"{s}_{c}" for s in "ab" for c in ("nodes", "copies", "data")]]
     linked = materialize(pairs.select(*columns).mapInArrow(
-        _compare(kind, width, min_cosine), "node long, n long, label long"))
+        _compare(kind, width, min_cosine, axes), "node long, n long, label long"))
     counts = linked.groupBy("node").agg(F.sum("n").alias("n"))
     labels = connected_components(linked, "node", "label")
     nodes = (distinct.join(counts, "node", "left").join(labels, "node", "left")

@@ -153,3 +153,23 @@ def test_near_vectors_equal_brute_force(spark, block_rows):
     got = embeddings.near_vectors(frame, block_rows=block_rows).collect()
     assert {r.id: (r.n_links, r.component) for r in got} == want
     assert embeddings.near_vectors(frame.limit(0)).count() == 0
+
+
+def test_distant_blocks_are_skipped_in_clustered_vectors(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(12, 32))
+    rows = centres[rng.integers(12, size=3000)] + rng.normal(size=(3000, 32)) * 0.1
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    near = rows @ rows.T >= 0.9
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r.id: (r.n_links, r.component) for r in embeddings.near_vectors(frame, block_rows=1000).collect()}
+    # Every cluster is tight enough for all its vectors to be linked.
+    assert got == {i: (int(near[i].sum()) - 1, int(near[i].argmax())) for i in range(3000)}
+    ordered = rows[np.argsort(near.argmax(axis=1), kind="stable")]
+    assert embeddings.near_leaves(ordered, ordered, np.eye(32), 0.2 ** 0.5).mean() < 0.3
+    packed = embeddings._packed(frame, "vec_id", "embedding", "<f8").selectExpr("id node", "1L copies", "data")
+    axes = embeddings._principal_axes(packed, "<f8", 32, 8)
+    blocks = embeddings._blocks(packed, "<f8", 32, axes, 0.2 ** 0.5, 64).orderBy("low", "first").collect()
+    boxes = spark.createDataFrame([(i, b.low, b.high) for i, b in enumerate(blocks)],
+                                  "at long, low array<double>, high array<double>")
+    assert embeddings._near_blocks(boxes, 0.2 ** 0.5).count() < 0.5 * len(blocks) * (len(blocks) + 1) / 2
