@@ -56,7 +56,8 @@ def followed_by(rows: DataFrame, within: str | Sequence[str], time_col: str, id_
     within = as_list(within)
     width = max(bucket_seconds, limit_seconds) * _SECOND
     given = rows.select(*within, F.col(id_col).alias("id"), F.col(time_col).alias("at"),
-                        TM.epoch_micros(time_col).alias("micros"), first.alias("is_first"), then.alias("is_then"), never.alias("is_never"))
+                        TM.epoch_micros(time_col).alias("micros"),
+                        first.alias("is_first"), then.alias("is_then"), never.alias("is_never"))
     given = given.fillna(False, ["is_first", "is_then", "is_never"]).where("is_first or is_then or is_never")
     own = F.floor(F.col("micros") / F.lit(width))
     stops = F.col("is_then") | F.col("is_never")

@@ -196,7 +196,8 @@ def stream_top_items_report_refresh(spark: SparkSession, tables_dir: str, n: int
     out_dir = work_dir(spark, "stream-report")
     master = tables.locations(spark, tables_dir)
     report = f"{out_dir}/report"
-    run_to_end(start_running_counts(spark, table_source(tables_dir, "camera_detections"), master, out_dir, report_path=report, n=n))
+    run_to_end(start_running_counts(spark, table_source(tables_dir, "camera_detections"), master, out_dir,
+                                    report_path=report, n=n))
     return spark.read.parquet(report)
 
 
