@@ -21,7 +21,8 @@ from sightline import columns as C
 from sightline.functions import time as TM
 from sightline.functions.parsing import (coerce, is_integer_text, parse_integer, parse_timestamp)
 from sightline.operators.dedupe import deduplicate
-from sightline.session import work_dir
+from sightline.operators.medians import medians
+from sightline.session import checkpoint_dir, work_dir
 from sightline.sources import tables
 from sightline.sources.parquet import read_if_written
 
@@ -198,17 +199,41 @@ def verified_share_by_location(spark: SparkSession, tables_dir: str) -> DataFram
                  .withColumn("share", F.col("verified") / F.col("lines")))
 
 
+def _scored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed lines whose detector score is a finite number."""
+    conf = F.col("confidence")
+    return _typed_first(spark, tables_dir).where(~F.isnan(conf) & (F.abs(conf) != F.lit(float("inf"))))
+
+
 def confidence_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
-    typed = _typed_first(spark, tables_dir)
     conf = F.col("confidence")
-    finite = ~F.isnan(conf) & (F.abs(conf) != F.lit(float("inf")))
-    return (typed.where(finite)
+    return (_scored_lines(spark, tables_dir)
                  .groupBy(C.ITEM)
                  .agg(F.count(F.lit(1)).alias("lines"),
                       F.avg(conf).alias("mean_confidence"),
                       F.avg(F.when(conf < 0.5, 1.0).otherwise(0.0)).alias("low_share")))
 
 
+def camera_score_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per camera, its median score and the share of its lines that score below their item's median.
+
+    Low values are a sign of a dirty lens or a bad position.  Lines without a
+    readable camera id count towards the items' medians only.
+    """
+    checkpoint_dir(spark)
+    # Equal scores are counted once for all that follows.
+    scores = (_scored_lines(spark, tables_dir).groupBy(C.CAMERA_ID, C.ITEM, "confidence")
+              .agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True))
+    usual = medians(scores, C.ITEM, "confidence", "n").select(
+        F.col(C.ITEM).alias("__item"), F.col("median").alias("usual"))
+    known = scores.where(F.col(C.CAMERA_ID) != 0)
+    below = F.sum(F.when(F.col("confidence") < F.col("usual"), F.col("n")).otherwise(0))
+    shares = (known.join(usual, F.col(C.ITEM).eqNullSafe(F.col("__item"))).groupBy(C.CAMERA_ID)
+                   .agg(F.sum("n").alias("lines"), (below / F.sum("n")).alias("below_share")))
+    return shares.join(medians(known, C.CAMERA_ID, "confidence", "n"), C.CAMERA_ID).select(
+        C.CAMERA_ID, "lines", F.col("median").alias("median_confidence"), "below_share")
+
+
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
 _INT = r"'[+-]?[0-9]+'"
@@ -297,3 +322,10 @@ CONFIDENCE_BY_ITEM_SQL = "WITH " + _TYPED_FIRST_CTE + """
 SELECT item_name, count(*) AS lines, avg(confidence) AS mean_confidence,
        avg(CASE WHEN confidence < 0.5 THEN 1.0 ELSE 0.0 END) AS low_share
 FROM typed WHERE NOT isnan(confidence) AND NOT isinf(confidence) GROUP BY 1"""
+
+CAMERA_SCORE_CHECK_SQL = "WITH " + _TYPED_FIRST_CTE + """,
+s AS (SELECT * FROM typed WHERE NOT isnan(confidence) AND NOT isinf(confidence)),
+m AS (SELECT item_name, median(confidence) AS usual FROM s GROUP BY 1)
+SELECT video_camera_oid, count(*) AS lines, median(confidence) AS median_confidence,
+       avg(CASE WHEN confidence < usual THEN 1.0 ELSE 0.0 END) AS below_share
+FROM s JOIN m ON s.item_name IS NOT DISTINCT FROM m.item_name WHERE video_camera_oid <> 0 GROUP BY 1"""

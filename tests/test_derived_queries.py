@@ -1,12 +1,15 @@
 """Jobs whose results are checked by bounds, round trips or brute force."""
 
 import glob
+import random
+import statistics
 import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from sightline.operators.medians import medians
 from sightline.plans import approx, ods, quality, store
 from tests.compare import as_bag, duckdb_result
 from tests.conftest import data_dir
@@ -38,6 +41,50 @@ def test_approx_daily_active_cameras_within_five_percent(spark):
         assert abs(got[k] - v) <= 0.05 * v
 
 
+def exact_active_cameras(tables_dir):
+    rows = duckdb_result("""
+        WITH d AS (SELECT DISTINCT CAST(timestamp_detected AS DATE) AS day, video_camera_oid AS cam
+                   FROM camera_detections WHERE timestamp_detected IS NOT NULL AND video_camera_oid IS NOT NULL)
+        SELECT a.day, count(DISTINCT CASE WHEN b.day > a.day - 7 THEN b.cam END), count(DISTINCT b.cam)
+        FROM (SELECT DISTINCT day FROM d) a JOIN d b ON b.day BETWEEN a.day - 27 AND a.day GROUP BY 1""", tables_dir)[1]
+    return {r[0]: r[1:] for r in rows}
+
+
+@pytest.mark.parametrize("sf", [SF, "odd"])
+def test_active_cameras_by_period_within_five_percent(spark, sf):
+    got = {r[0]: r[1:] for r in approx.active_cameras_by_period(spark, data_dir(sf)).collect()}
+    want = exact_active_cameras(data_dir(sf))
+    assert set(got) == set(want)
+    assert all(abs(a - e) <= 0.05 * e for day in want for a, e in zip(got[day], want[day]))
+
+
+def test_camera_days_take_late_rows_without_rebuilding(spark, scratch):
+    det = spark.read.parquet(f"{data_dir('odd')}/camera_detections.parquet")
+    first, late = det.randomSplit([0.7, 0.3], seed=2)
+    for part in (first, late, late):
+        approx.add_camera_days(part, f"{scratch}/days")
+    approx.add_camera_days(det, f"{scratch}/whole")
+    parts, whole = (approx.cameras_up_to_each_day(spark, f"{scratch}/{x}", day1=1, week=7).collect()
+                    for x in ("days", "whole"))
+    # Merged sketches may estimate slightly differently from one built in a single pass.
+    whole = {r["day"]: r for r in whole}
+    assert {r["day"] for r in parts} == set(whole)
+    assert all(abs(r[c] - whole[r["day"]][c]) <= 0.02 * whole[r["day"]][c] for r in parts for c in ("day1", "week"))
+
+
+@pytest.mark.parametrize("step", [0.001, 0.3, 1e9])
+def test_medians_are_exact_for_groups_of_any_size(spark, step):
+    rng = random.Random(3)
+    groups = {g: [round(rng.choice([rng.random(), 0.5, -rng.random() * 1e20]), 3) for _ in range(n)]
+              for g, n in (("hot", 900), ("two", 2), ("one", 1), (None, 31), ("even", 40))}
+    counts = Counter((g, v) for g, values in groups.items() for v in values)
+    # Some values come in two rows.
+    rows = [(g, v, k) for (g, v), n in counts.items() for k in ([n - 1, 1] if n > 1 else [n])]
+    df = spark.createDataFrame(rows, "g string, v double, n long")
+    got = {r["g"]: r["median"] for r in medians(df, "g", "v", "n", step).collect()}
+    assert got == {g: pytest.approx(statistics.median(values)) for g, values in groups.items()}
+
+
 def test_approx_hourly_quantiles_are_counts_near_the_exact_rank(spark):
     tables_dir = data_dir(SF)
     hourly = defaultdict(list)

@@ -17,7 +17,8 @@ def busy_rows(seed, n=250, minutes=3000):
     """Made-up detections: camera 1 has two thirds of them, and many fall on the same minute."""
     rng = random.Random(seed)
     return [(rng.choice([1, 1, 2]) if rng.random() < 0.9 else 3,
-             START + dt.timedelta(minutes=rng.randrange(minutes)), i, rng.choice(["car", "person", "truck", "dog", None])) for i in range(n)]
+             START + dt.timedelta(minutes=rng.randrange(minutes)), i,
+             rng.choice(["car", "person", "truck", "dog", None])) for i in range(n)]
 
 
 def minutes(a, b):

@@ -69,6 +69,8 @@ CASES = [
     (nightly.nightly_report_run, nightly.NIGHTLY_REPORT_RUN_SQL),
     (reports.daily_top_items_report, reports.DAILY_TOP_ITEMS_REPORT_SQL),
     (cameras.camera_status_clean_counts, cameras.CAMERA_STATUS_CLEAN_COUNTS_SQL),
+    (landing.camera_score_check, landing.CAMERA_SCORE_CHECK_SQL),
+    (nightly.nightly_store_changes, nightly.NIGHTLY_STORE_CHANGES_SQL),
     (activity.overlapping_camera_sessions, activity.OVERLAPPING_CAMERA_SESSIONS_SQL),
     (activity.item_sequence_matches, activity.ITEM_SEQUENCE_MATCHES_SQL),
     (activity.feed_camera_silence, activity.FEED_CAMERA_SILENCE_SQL),
