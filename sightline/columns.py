@@ -23,10 +23,11 @@ class StoreColumns:
     """The columns of a fact table and its master that a clean store is made from."""
 
     key: tuple[str, ...] = (DETECTION_ID,)        # names one fact
-    order_by: tuple[str, ...] = (DETECTED_AT,)    # the earliest row of a key is the valid one
+    order_by: tuple[str, ...] = (DETECTED_AT,)    # puts the rows of a key in order
     lookup: str = LOCATION_ID                     # the fact's reference to the master
     master_key: str = LOCATION_ID
     labels: tuple[str, ...] = (LOCATION_NAME,)    # what the master adds to a fact
+    keep: str = "first"                           # which row of a key is the valid one, or "last"
 
 
 DETECTION_STORE = StoreColumns()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sightline import columns as C
 from sightline.functions import time as TM
 from sightline.operators import sequences
+from sightline.operators.associations import association_rules
 from sightline.operators.relational import count_by
 from sightline.plans.ods import VALID_DETECTIONS_CTE, valid_detections
 from sightline.sources import tables
@@ -103,6 +104,14 @@ def detection_rate_anomalies(spark: SparkSession, tables_dir: str, z_min: float
                  .select(C.LOCATION_ID, "hour_start", "count", "mean", "stddev", "z_score"))
 
 
+def item_association_rules(spark: SparkSession, tables_dir: str, one_in: int = 10_000) -> DataFrame:
+    """Which items a camera tends to see in the same hour as certain others."""
+    det = _camera_times(spark, tables_dir).where(F.col(C.ITEM).isNotNull())
+    baskets = (det.groupBy(C.CAMERA_ID, TM.truncate(C.DETECTED_AT, "hour").alias("hour"))
+                  .agg(F.collect_set(C.ITEM).alias("items")))
+    return association_rules(baskets, "items", one_in)
+
+
 def co_occurring_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of different items seen by one camera within one minute, counted over baskets.
 
@@ -214,6 +223,22 @@ FROM b x JOIN b y ON x.video_camera_oid = y.video_camera_oid AND x.m = y.m
                  AND x.item_name < y.item_name
 GROUP BY 1, 2"""
 
+# Every subset of every basket, grown in the order of names.
+ITEM_ASSOCIATION_RULES_SQL = _VD.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+b AS (SELECT DISTINCT video_camera_oid AS cam, date_trunc('hour', timestamp_detected) AS h, item_name AS item
+      FROM valid_detections
+      WHERE video_camera_oid IS NOT NULL AND timestamp_detected IS NOT NULL AND item_name IS NOT NULL),
+s AS (SELECT cam, h, [item] AS items, item AS last FROM b
+      UNION ALL
+      SELECT s.cam, s.h, list_append(s.items, b.item), b.item
+      FROM s JOIN b ON s.cam = b.cam AND s.h = b.h AND b.item > s.last),
+total AS (SELECT count(*) AS n FROM (SELECT DISTINCT cam, h FROM b)),
+f AS (SELECT items, count(*) AS n FROM s GROUP BY items HAVING count(*) * 10000 >= (SELECT n FROM total)),
+r AS (SELECT items, n, unnest(items) AS consequent FROM f WHERE len(items) > 1)
+SELECT a.items AS antecedent, r.consequent, r.n AS baskets, r.n / a.n AS confidence,
+       r.n / a.n / (c.n / (SELECT n FROM total)) AS lift
+FROM r JOIN f a ON a.items = list_filter(r.items, lambda x: x <> r.consequent) JOIN f c ON c.items = [r.consequent]"""
+
 ITEM_TRANSITIONS_PER_CAMERA_SQL = _VD + """,
 s AS (SELECT item_name AS to_item,
              lag(item_name) OVER (PARTITION BY video_camera_oid

@@ -9,7 +9,9 @@ from sightline import columns as C
 from sightline.operators.dedupe import deduplicate
 from sightline.operators.graph import connected_components
 from sightline.operators.lookup import fits_broadcast, lookup_join
-from sightline.plans.ods import CLEAN_ODS_CTE, VALID_DETECTIONS_CTE, load_ods, valid_detections
+from sightline.plans.ods import (CLEAN_ODS_CTE, VALID_DETECTIONS_CTE, VALID_LOCATIONS_CTE, load_ods,
+                                 master_fits_broadcast, valid_detections, valid_locations, write_ods)
+from sightline.session import work_dir
 from sightline.sources import tables
 
 CAMERA_LOCATION = "camera_location_oid"
@@ -156,6 +158,35 @@ def detections_camera_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
                            tables.cameras(spark, tables_dir))
 
 
+def repair_unknown_locations(det: DataFrame, master: DataFrame, cameras: DataFrame) -> DataFrame:
+    """Named detections, those with an unknown location moved to where their camera stood.
+
+    A location id that is NULL or not in ``master`` gives way to that of the camera's
+    placement at the time, if the master knows that one.  All other rows keep theirs.
+    ``original_location_oid`` is the id before, ``repaired`` whether it was replaced.
+    Repairing the result again changes no location.
+    """
+    small, names = master_fits_broadcast(master), valid_locations(master)
+    placed = lookup_join(placement_as_of(det, cameras).drop("installed_at"), names, C.LOCATION_ID, C.LOCATION_ID,
+                         label_cols=[C.LOCATION_NAME], missing=C.NOT_FOUND, right_unique=True, broadcast=small)
+    stands = names.select(F.col(C.LOCATION_ID).alias("__stands_at"), F.col(C.LOCATION_NAME).alias("__stands_in"))
+    both = lookup_join(placed, stands, CAMERA_LOCATION, "__stands_at", right_unique=True, null_matches=False,
+                       broadcast=small)
+    moved = F.col(C.LOCATION_ID + "_joined").isNull() & F.col("__stands_at").isNotNull()
+    new = {C.LOCATION_ID: F.when(moved, F.col("__stands_at")).otherwise(F.col(C.LOCATION_ID)).alias(C.LOCATION_ID)}
+    return both.select(*[new.get(c, F.col(c)) for c in det.columns],
+                       F.when(moved, F.col("__stands_in")).otherwise(F.col(C.LOCATION_NAME)).alias(C.LOCATION_NAME),
+                       F.col(C.LOCATION_ID).alias("original_location_oid"), moved.alias("repaired"))
+
+
+def ods_unknown_locations_repaired(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean store with unknown locations repaired, and read it back."""
+    path = work_dir(spark, "repaired-ods")
+    write_ods(repair_unknown_locations(valid_detections(tables.detections(spark, tables_dir)),
+                                       tables.locations(spark, tables_dir), tables.cameras(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
 def detections_before_install(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid detections timed before their camera's current install time."""
     det = valid_detections(tables.detections(spark, tables_dir)).where(
@@ -219,6 +250,20 @@ SELECT d.*, b.camera_location_oid, b.installed_at
 FROM valid_detections d LEFT JOIN begun b
   ON d.detection_oid IS NOT DISTINCT FROM b.detection_oid AND b.rn = 1"""
 
+ODS_UNKNOWN_LOCATIONS_REPAIRED_SQL = "WITH " + VALID_LOCATIONS_CTE + """,
+placed AS (""" + DETECTIONS_CAMERA_AS_OF_SQL + """),
+judged AS (
+  SELECT p.*, o.geographical_location AS own_name, s.geographical_location AS stands_in, o.hit AS known,
+         o.hit IS NULL AND s.hit IS NOT NULL AS repaired
+  FROM placed p
+  LEFT JOIN (SELECT *, true AS hit FROM valid_locations) o USING (geographical_location_oid)
+  LEFT JOIN (SELECT *, true AS hit FROM valid_locations) s ON p.camera_location_oid = s.geographical_location_oid)
+SELECT CASE WHEN repaired THEN camera_location_oid ELSE geographical_location_oid END AS geographical_location_oid,
+       video_camera_oid, detection_oid, item_name, timestamp_detected,
+       CASE WHEN repaired THEN stands_in WHEN known THEN own_name ELSE 'not found' END AS geographical_location,
+       geographical_location_oid AS original_location_oid, repaired
+FROM judged"""
+
 CAMERAS_DEDUPLICATED_SQL = "WITH " + CURRENT_CAMERAS_CTE + " SELECT * FROM current_cameras"
 
 ODS_WITH_CAMERA_SQL = "WITH " + CLEAN_ODS_CTE + ",\n" + CURRENT_CAMERAS_CTE + """

@@ -76,7 +76,7 @@ def build_ods(master: DataFrame, det: DataFrame, broadcast: bool | None = None,
     if broadcast is None:
         # The raw columns bound the valid rows' size from above and need no shuffle to measure.
         broadcast = fits_broadcast(labels)
-    facts = deduplicate(det, names.key, order_by=names.order_by, keep="first")
+    facts = deduplicate(det, names.key, order_by=names.order_by, keep=names.keep)
     joined = lookup_join(facts, deduplicate(labels, [names.master_key], keep="last"),
                          names.lookup, names.master_key, label_cols=names.labels,
                          missing=C.NOT_FOUND, broadcast=broadcast, right_unique=True)

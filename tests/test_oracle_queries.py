@@ -2,7 +2,8 @@
 
 import pytest
 
-from sightline.plans import activity, analytics, cameras, landing, master, nightly, ods, quality, reports
+from sightline.plans import (activity, analytics, cameras, configured, history, landing, master, nightly, ods,
+                             profiles, quality, reports)
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -75,6 +76,11 @@ CASES = [
     (activity.item_sequence_matches, activity.ITEM_SEQUENCE_MATCHES_SQL),
     (activity.feed_camera_silence, activity.FEED_CAMERA_SILENCE_SQL),
     (activity.detections_trailing_day, activity.DETECTIONS_TRAILING_DAY_SQL),
+    (history.location_history_as_known, history.LOCATION_HISTORY_AS_KNOWN_SQL),
+    (analytics.item_association_rules, analytics.ITEM_ASSOCIATION_RULES_SQL),
+    (cameras.ods_unknown_locations_repaired, cameras.ODS_UNKNOWN_LOCATIONS_REPAIRED_SQL),
+    (profiles.input_profile, profiles.INPUT_PROFILE_SQL),
+    (configured.configured_reports_run, configured.CONFIGURED_REPORTS_RUN_SQL),
 ]
 
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sightline.plans import landing, master, ods, reports
-from sightline.streaming import detections, feeds, windows
+from sightline.streaming import confirmations, detections, feeds, windows
 from sightline.streaming.runner import table_source
 from tests.compare import as_bag, assert_same, duckdb_result
 from tests.conftest import data_dir
@@ -21,6 +21,7 @@ CASES = [
     (feeds.stream_master_changes_apply, feeds.STREAM_MASTER_CHANGES_APPLY_SQL),
     (feeds.stream_late_detection_alerts, feeds.STREAM_LATE_DETECTION_ALERTS_SQL),
     (windows.stream_hourly_location_counts, windows.STREAM_HOURLY_LOCATION_COUNTS_SQL),
+    (confirmations.stream_feed_confirmations, confirmations.STREAM_FEED_CONFIRMATIONS_SQL),
 ]
 
 
