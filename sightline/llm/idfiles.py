@@ -30,6 +30,7 @@ from sightline.session import work_dir
 BLOCK = 65_536         # ids that are transposed together
 CHUNK = 1_000_000      # a chunk ends with the document that reaches this many ids
 END_ID = 1
+TASK_BYTES = 32 << 20  # text that a task encodes, about
 _WIDTH = 4             # bytes of an id
 _CHUNK_SCHEMA = ("part int, chunk int, n_ids long, doc_ids array<long>, lengths array<long>, "
                  "planes array<binary>")
@@ -82,8 +83,14 @@ def _chunk_rows(vocabulary, end_id: int):
     return run
 
 
+def _tasks(texts: DataFrame, task_bytes: int) -> int:
+    """How many tasks encode the texts, so that a task's share stays the same as the table grows."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(-(-size // task_bytes), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def write_ids(docs: DataFrame, path: str, vocabulary_file: str, id_col: str = "doc_id",
-              text_col: str = "text", end_id: int = END_ID) -> None:
+              text_col: str = "text", end_id: int = END_ID, task_bytes: int = TASK_BYTES) -> None:
     """Encode all documents and write their ids to ``path`` in ascending order of ``id_col``.
 
     ``end_id`` follows each document.  NULL and empty texts are written as the
@@ -91,10 +98,10 @@ def write_ids(docs: DataFrame, path: str, vocabulary_file: str, id_col: str = "d
     Ids must be unique and not NULL.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_file))
-    (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-         .repartitionByRange("id").sortWithinPartitions("id")
-         .mapInArrow(_chunk_rows(vocabulary, end_id), _CHUNK_SCHEMA)
-         .write.parquet(path))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    (texts.repartitionByRange(_tasks(texts, task_bytes), "id").sortWithinPartitions("id")
+          .mapInArrow(_chunk_rows(vocabulary, end_id), _CHUNK_SCHEMA)
+          .write.parquet(path))
 
 
 def _document_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -241,11 +241,12 @@ def test_codes_and_files_equal_the_library(spark, docs, texts, tokenizer, scratc
     coded = lexicon.encode_and_decode(docs, vocabulary.vocabulary_path(), lexicon_words=50).collect()
     assert {r.id: (np.frombuffer(r.ids, "<u4").tolist(), r.decoded) for r in coded} == \
         {i: (x, tokenizer.decode(x, skip_special_tokens=False)) for i, x in ids.items()}
-    path, start = os.path.join(scratch, "ids"), 0
-    idfiles.write_ids(docs, path, vocabulary.vocabulary_path())
-    for r in sorted(idfiles.read_ids(spark, path).collect()):
-        assert (r.start, np.frombuffer(r.ids, "<u4").tolist()) == (start, ids[r.id] + [1])
-        start += len(ids[r.id]) + 1
+    for task_bytes in (idfiles.TASK_BYTES, 5_000):      # the files do not depend on how many tasks write them
+        path, start = os.path.join(scratch, f"ids-{task_bytes}"), 0
+        idfiles.write_ids(docs, path, vocabulary.vocabulary_path(), task_bytes=task_bytes)
+        for r in sorted(idfiles.read_ids(spark, path).collect()):
+            assert (r.start, np.frombuffer(r.ids, "<u4").tolist()) == (start, ids[r.id] + [1])
+            start += len(ids[r.id]) + 1
 
 
 def test_planes_give_back_their_ids():
