@@ -145,8 +145,9 @@ def with_current_names(det: DataFrame, names: DataFrame) -> DataFrame:
 def refresh_names(store_path: str, names: DataFrame) -> None:
     """Give the rows of the stored clean store their current location names.
 
-    The new version is complete in the shared folder before it replaces the old
-    one.  Names depend on the detections' location ids, not on the names stored
+    The new version is complete in the shared folder (``sightline-refreshed-store-...``)
+    before it replaces the old one; should the job be stopped while it does, restore
+    the store from there.  Names depend on the detections' location ids, not on the names stored
     before, so another refresh with the same names changes nothing.
     """
     spark = names.sparkSession
