@@ -1,21 +1,18 @@
 """The main text of web pages, with each host's template learned from its pages.
 
 Pages of one host come from a template, and what differs between them is the
-content.  A block of text that reads the same, in the same place, on nearly all
-different pages of a host belongs to the template, inside an article element as
-well as outside.  Where such blocks make up most of the text, the pages are
-editions of one page and keep it all.  Tags and class names then tell menus,
-comments and other text that changes from page to page from the article.
-
-Blocks are counted per host and text, so a host with very many pages is shared
-out over all tasks.
+content.  Aligning a host's pages gives its wrapper: fixed texts in a fixed order, with
+slots between them (``wrappers``).  A fixed text on nearly all different pages is
+template, inside an article element as well as outside; the slots hold the content.
+Where fixed texts make up most of the text, the pages are editions of one page and
+keep it all.  Tags and class names then tell menus, comments and other text that
+changes from page to page from the article.
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -25,12 +22,12 @@ from pyspark.sql import functions as F
 from sightline.llm.common import load, materialize
 from sightline.llm.htmltree import read
 from sightline.llm.urls import host_of
+from sightline.llm.wrappers import in_order, infer_wrappers
 from sightline.operators.sizes import fits_broadcast
 
 LEAST_PAGES = 5          # different pages that a host needs before a template is learned
 TEMPLATE_SHARE = 0.9     # part of a host's different pages that a template text is on
 MOST_TEXT = 0.5          # part of a host's text that its template may hold
-_PAGE = 0                # stands for the page itself among the keys of its blocks
 
 
 def blocks(html: str) -> Iterator[tuple[int, str, bool, bool]]:
@@ -62,46 +59,32 @@ def block_key(mark: int, text: str) -> int:
     return int.from_bytes(blake2b(f"{mark}\n{text}".encode(), digest_size=8).digest(), "big", signed=True)
 
 
+def keyed_content(html: str) -> list[tuple[int, int]]:
+    """(key, characters) of the article's blocks."""
+    return [(block_key(mark, text), len(text)) for mark, text in content(html)]
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``template``, a JSON list of block keys, for hosts with template texts.
+    """``host`` and ``template``, a JSON list of block keys in page order, for hosts with template texts.
 
     Pages with the same content count once, whatever their scripts, menus and adverts are.
     """
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for html in batch.column(1):
-                sizes: Counter[int] = Counter()
-                for mark, text in content(html.as_py() or ""):
-                    sizes[block_key(mark, text)] += len(text)
-                found.append(sorted(sizes.items()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([[k for k, _ in page] for page in found], pa.list_(pa.int64())),
-                 pa.array([[n for _, n in page] for page in found], pa.list_(pa.int64()))],
-                names=["host", "blocks", "sizes"])
-
-    different = (pages.mapInArrow(keys, "host string, blocks array<long>, sizes array<long>")
-                      .where(F.size("blocks") > 0).distinct())
-    whole = F.struct(F.lit(_PAGE).cast("long").alias("blocks"),
-                     F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n).alias("sizes"))
-    counts = materialize(
-        different.select("host", F.explode(F.concat(F.array(whole), F.arrays_zip("blocks", "sizes"))).alias("b"))
-                 .groupBy("host", F.col("b.blocks").alias("block"))
-                 .agg(F.count(F.lit(1)).alias("n"), F.sum("b.sizes").alias("chars"))
-                 .where(F.col("n") >= LEAST_PAGES))
-    totals = counts.where(F.col("block") == _PAGE).select(
-        "host", F.col("n").alias("pages"), F.col("chars").alias("all"))
-    return (counts.where(F.col("block") != _PAGE).join(totals, "host")
-                  .where(F.col("n") >= F.col("pages") * TEMPLATE_SHARE)
-                  .groupBy("host").agg(F.to_json(F.sort_array(F.collect_list("block"))).alias("template"),
-                                       F.sum("chars").alias("held"), F.first("all").alias("all"))
-                  .where(F.col("held") < F.col("all") * MOST_TEXT).select("host", "template"))
-
-
-def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
+    wrappers = infer_wrappers(pages, keyed_content).where(F.col("pages") >= LEAST_PAGES)
+    fixed = F.filter(F.arrays_zip("texts", "counts", "sizes"), lambda t: t["counts"] >= F.col("pages") * TEMPLATE_SHARE)
+    held = F.aggregate("fixed", F.lit(0).cast("long"), lambda total, t: total + t["sizes"])
+    return (wrappers.withColumn("fixed", fixed)
+                    .where((F.size("fixed") > 0) & (held < F.col("chars") * MOST_TEXT))
+                    .select("host", F.to_json("fixed.texts").alias("template")))
+
+
+def main_text(html: str, template: Sequence[int] = ()) -> str:
     """The page's content without the template's blocks, one block per line."""
-    return "\n".join(text for mark, text in content(html)
-                     if not template or block_key(mark, text) not in template)
+    found = content(html)
+    if template:
+        keys = [block_key(mark, text) for mark, text in found]
+        fixed = in_order(template, keys)
+        found = [block for key, block in zip(keys, found) if key not in fixed]
+    return "\n".join(text for _, text in found)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -123,7 +106,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html.as_py() or "", frozenset(json.loads(t)) if t else frozenset())
+            texts = [main_text(html.as_py() or "", json.loads(t) if t else ())
                      for html, t in zip(batch.column(2), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              names=["id", "url", "text"])

@@ -173,3 +173,14 @@ def test_distant_blocks_are_skipped_in_clustered_vectors(spark):
     boxes = spark.createDataFrame([(i, b.low, b.high) for i, b in enumerate(blocks)],
                                   "at long, low array<double>, high array<double>")
     assert embeddings._near_blocks(boxes, 0.2 ** 0.5).count() < 0.5 * len(blocks) * (len(blocks) + 1) / 2
+
+
+def test_shared_texts_that_change_places_are_content(spark):
+    """A league table lists the same clubs on every page, but in another order."""
+    rng = random.Random(8)
+    clubs = "Avon Brook Cliff Dale Eden Fell Glen Heath Isle Knoll".split()
+    tables = [rng.sample(clubs, len(clubs)) for _ in range(30)]
+    pages = [("a.example", f"<article><p>Buy our tea</p><p>Report of round {i} with all results</p>"
+              + "".join(f"<li>{club}</li>" for club in table) + "</article>") for i, table in enumerate(tables)]
+    assert page_texts(spark, pages) == [
+        "\n".join([f"Report of round {i} with all results", *table]) for i, table in enumerate(tables)]
