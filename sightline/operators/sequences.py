@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sightline.functions import time as TM
@@ -78,26 +78,43 @@ def with_previous(df: DataFrame, group_by: str | Sequence[str], order_by: str |
     return out.drop(*drop)
 
 
+def _gathered(rows: DataFrame, in_order: WindowSpec, start: str, count) -> DataFrame:
+    """One row per run of ``rows``, which begins where ``__opens`` is true: its last row.
+
+    It gets the run's ``session_start`` and ``detections``, and in ``__more`` whether
+    the window's partition has a later run (true or NULL).  All of them are running
+    values in one order, so a single sort serves them and no aggregation is needed.
+    """
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens = F.col("__opens")
+    return (rows.withColumn("__more", F.lead(opens).over(in_order))
+                .withColumn("__total", F.sum(count).over(so_far))
+                .withColumn("session_start", F.last(F.when(opens, F.col(start)), ignorenulls=True).over(so_far))
+                .withColumn("__earlier", F.last(F.when(opens, F.col("__total") - count), ignorenulls=True).over(so_far))
+                .where(F.coalesce("__more", F.lit(True)))
+                .withColumn("detections", F.col("__total") - F.col("__earlier")))
+
+
 def _runs(df: DataFrame, group_by: list[str], time_col: str, gap_seconds: int, bucket_seconds: int) -> DataFrame:
     """Runs of rows of one group and time bucket with no silence longer than the gap.
 
     Only the first and last run of a bucket can have neighbours in other buckets.
     These share the ``__part`` NULL in their group; every other run keeps the part
     of its bucket, so a window over parts stays small however busy a group is.
+    ``__before`` is the end of the run before in the same bucket.
     """
-    keys = group_by + [BUCKET]
-    in_order = Window.partitionBy(*keys).orderBy("__at")
-    data = (df.select(*group_by, time_col, TM.epoch_micros(time_col).alias("__at"))
+    in_order = Window.partitionBy(*group_by, BUCKET).orderBy("__at")
+    silence = F.col("__at") - F.lag("__at").over(in_order)
+    data = (df.select(*group_by, F.col(time_col).alias("session_end"), TM.epoch_micros(time_col).alias("__at"))
               .withColumn(BUCKET, F.floor(F.col("__at") / F.lit(bucket_seconds * 1_000_000)))
-              .withColumn("__silence", F.col("__at") - F.lag("__at").over(in_order)))
-    opens = F.coalesce(F.col("__silence") > gap_seconds * 1_000_000, F.lit(True)).cast("int")
+              .withColumn("__opens", F.coalesce(silence > gap_seconds * 1_000_000, F.lit(True)))
+              .withColumn("__last", F.when(F.col("__opens"), F.lag("session_end").over(in_order))))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = (data.withColumn("__run", F.sum(opens).over(so_far))
-                .groupBy(*keys, "__run")
-                .agg(F.min(time_col).alias("session_start"), F.max(time_col).alias("session_end"),
-                     F.count(F.lit(1)).alias("detections")))
-    last = F.max("__run").over(Window.partitionBy(*keys))
-    return runs.withColumn("__part", F.when((F.col("__run") > 1) & (F.col("__run") < last), F.col(BUCKET)))
+    data = data.withColumn("__before", F.last("__last", ignorenulls=True).over(so_far))
+    middle = F.col("__before").isNotNull() & F.col("__more").isNotNull()
+    return _gathered(data, in_order, "session_end", F.lit(1)).select(
+        *group_by, F.when(middle, F.col(BUCKET)).alias("__part"), "session_start", "session_end", "detections",
+        "__before")
 
 
 def sessions(df: DataFrame, group_by: str | Sequence[str], time_col: str, gap_seconds: int,
@@ -109,16 +126,13 @@ def sessions(df: DataFrame, group_by: str | Sequence[str], time_col: str, gap_se
     bucket, and only runs at the edges of buckets are joined into sessions.
     """
     group_by = as_list(group_by)
-    runs = _runs(df, group_by, time_col, gap_seconds, bucket_seconds)
-    in_order = Window.partitionBy(*group_by, "__part").orderBy("session_start")
-    silence = TM.micros_between(F.lag("session_end").over(in_order), "session_start")
+    runs = _runs(df, group_by, time_col, gap_seconds, bucket_seconds).select(
+        *group_by, "__part", F.col("session_start").alias("__start"), "session_end", F.col("detections").alias("__n"))
+    in_order = Window.partitionBy(*group_by, "__part").orderBy("__start")
+    silence = TM.micros_between(F.lag("session_end").over(in_order), "__start")
     opens = F.col("__part").isNotNull() | F.coalesce(silence > gap_seconds * 1_000_000, F.lit(True))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (runs.withColumn("__opens", opens.cast("int")).withColumn("__session", F.sum("__opens").over(so_far))
-                .groupBy(*group_by, "__part", "__session")
-                .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-                     F.sum("detections").alias("detections"))
-                .drop("__part", "__session"))
+    return _gathered(runs.withColumn("__opens", opens), in_order, "__start", F.col("__n")).select(
+        *group_by, "session_start", "session_end", "detections")
 
 
 def gaps(df: DataFrame, group_by: str | Sequence[str], time_col: str, threshold_seconds: int,
@@ -129,11 +143,10 @@ def gaps(df: DataFrame, group_by: str | Sequence[str], time_col: str, threshold_
     seconds, rounded down).
     """
     group_by = as_list(group_by)
-    runs = _runs(df, group_by, time_col, threshold_seconds, bucket_seconds)
-    inside = F.lag("session_end").over(Window.partitionBy(*group_by, BUCKET).orderBy("session_start"))
+    runs = _runs(df, group_by, time_col, threshold_seconds, bucket_seconds).drop("detections")
     across = F.lag("session_end").over(Window.partitionBy(*group_by, "__part").orderBy("session_start"))
     micros = TM.micros_between("gap_start", "session_start")
-    return (runs.withColumn("gap_start", F.when(F.col("__run") > 1, inside).otherwise(across))
+    return (runs.withColumn("gap_start", F.coalesce("__before", across))
                 .where(micros > threshold_seconds * 1_000_000)
                 .select(*group_by, "gap_start", F.col("session_start").alias("gap_end"),
                         F.floor(micros / F.lit(1_000_000)).cast("long").alias("gap_seconds")))

@@ -451,3 +451,12 @@ def test_a_detection_takes_the_placement_in_force_at_its_time(spark):
                     (5, 1, NULL), (6, 2, '2026-01-01'), (7, 3, '2026-01-09'), (8, NULL, NULL) AS t (d, c, t)""")
     found = placement_as_of(det, cams).orderBy("detection_oid").collect()
     assert [r["camera_location_oid"] for r in found] == [10, 12, 12, 13, 13, None, None, None]
+
+
+@pytest.mark.parametrize("operator", [sessions])
+def test_sessions_and_gaps_hold_one_copy_of_their_rows(spark, operator):
+    df = operator(spark.createDataFrame([], "cam long, ts timestamp_ntz"), ["cam"], "ts", 60)
+    executed = df._jdf.queryExecution().executedPlan().toString()
+    # One sort per exchange and no hash table of runs beside it.
+    assert executed.count("Exchange hashpartitioning") == executed.count("Sort [") == 2
+    assert "HashAggregate" not in executed
