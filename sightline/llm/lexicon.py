@@ -157,14 +157,12 @@ def frequent_words(texts: DataFrame, text_col: str, size: int) -> list[bytes]:
 
 
 def encode_and_decode(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id",
-                      text_col: str = "text", lexicon_words: int = LEXICON_WORDS,
-                      decode: bool = True) -> DataFrame:
+                      text_col: str = "text", lexicon_words: int = LEXICON_WORDS) -> DataFrame:
     """``id``, ``ids`` (little-endian unsigned 32-bit integers) and the text ``decoded`` from them.
 
     Ids and decoded texts equal those of the vocabulary's library without
     special tokens added.  NULL and empty texts have no ids and decode to an
-    empty text; one row per input row, whatever its other columns.  With
-    ``decode`` off, ``decoded`` is NULL.
+    empty text; one row per input row, whatever its other columns.
     """
     content = read_vocabulary(vocabulary_file)
     merger = WordEncoder(load_vocabulary(content))
@@ -181,8 +179,7 @@ def encode_and_decode(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_
                 batch = whole.slice(i, _ROWS)
                 ids = [encoder.encode(t.as_py()) for t in batch.column(1)]
                 # The vocabulary names no decoder, so its tokens are joined by spaces.
-                decoded = [" ".join(map(tokens.__getitem__, memoryview(x).cast("I"))) if decode else None
-                           for x in ids]
+                decoded = [" ".join(map(tokens.__getitem__, memoryview(x).cast("I"))) for x in ids]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
                     names=["id", "ids", "decoded"])

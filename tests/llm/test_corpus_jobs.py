@@ -245,5 +245,6 @@ def test_pipeline_from_documents_to_ids(spark, tokenizer):
     columns, got = rows_of(corpus_pipeline.run(spark, folder))
     want = good | {300: passages[300], 301: passages[301].removesuffix(shared), 302: passages[302][len(shared) + 1:]}
     ids = {i: tokenizer.encode(t, add_special_tokens=False).ids for i, t in want.items()}
-    assert columns == ["doc_id", "n_tokens", "ids"]
-    assert got == {i: (len(x), np.array(x, "<u4").tobytes()) for i, x in ids.items()}
+    assert columns == ["doc_id", "n_tokens", "ids", "decoded"]
+    assert got == {i: (len(x), np.array(x, "<u4").tobytes(), tokenizer.decode(x, skip_special_tokens=False))
+                   for i, x in ids.items()}
