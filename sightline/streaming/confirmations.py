@@ -8,8 +8,8 @@ are cut into slots that the join compares as well, which shares out a busy camer
 over all tasks.
 
 Rows count however late they come, so no watermark is set and the state grows with
-both streams.  At large scale run it with the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``).
+both streams.  It is therefore kept in RocksDB on the executors' disks, unless the
+session names another provider (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from sightline.plans.landing import LANDING_INGEST_DETECTIONS_SQL, accepted_line
 from sightline.session import work_dir
 from sightline.streaming.changelog import append_epoch, read_log
 from sightline.streaming.feeds import LINE_ID, ingested, start_landing_ingest
-from sightline.streaming.runner import run_to_end, start_batches, stream_table, table_source
+from sightline.streaming.runner import run_to_end, start_batches, state_on_disk, stream_table, table_source
 
 TOLERANCE = 30 * TM.MINUTE
 SIGHT = [C.CAMERA_ID, C.ITEM, C.DETECTED_AT]      # what a line says, and a detection can confirm
@@ -59,8 +59,9 @@ def start_confirmations(spark: SparkSession, feed_dir: str, detections_dir: str,
     def handle(batch: DataFrame, epoch: int) -> None:
         append_epoch(batch.distinct(), f"{out_dir}/matches", epoch)
 
-    return (start_landing_ingest(spark, feed_dir, f"{out_dir}/feed", available_now, max_files_per_trigger),
-            start_batches(matches, handle, f"{out_dir}/checkpoint", available_now))
+    with state_on_disk(spark):
+        return (start_landing_ingest(spark, feed_dir, f"{out_dir}/feed", available_now, max_files_per_trigger),
+                start_batches(matches, handle, f"{out_dir}/checkpoint", available_now))
 
 
 def confirmed_lines(spark: SparkSession, out_dir: str) -> DataFrame:

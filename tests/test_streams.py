@@ -7,6 +7,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from sightline import columns as C
 from sightline.plans import landing, master, ods, reports
 from sightline.streaming import confirmations, detections, feeds, windows
 from sightline.streaming.runner import table_source
@@ -265,3 +266,17 @@ def test_report_stream_starts_with_an_empty_batch(spark, scratch):
                                    "detection_oid long, item_name string, "
                                    "timestamp_detected timestamp_ntz, rows_seen long"), 0)
     assert spark.read.parquet(f"{scratch}/report").count() == 0
+
+
+def test_confirmations_keep_their_state_on_disk(spark, scratch):
+    at = dt.datetime(2026, 1, 1)
+    spark.createDataFrame([feed_line(1, at, "2026-01-01 00:00:00")], LINE).write.parquet(f"{scratch}/feed")
+    spark.createDataFrame([(1, 2, 7, "car", at)], C.DETECTION_SCHEMA).write.parquet(f"{scratch}/seen")
+    for query in confirmations.start_confirmations(spark, f"{scratch}/feed", f"{scratch}/seen", f"{scratch}/out"):
+        query.awaitTermination()
+        assert query.exception() is None
+    assert [r["confirmations"] for r in confirmations.confirmed_lines(spark, f"{scratch}/out").collect()] == [1]
+    for checkpoint in ("checkpoint", "feed/checkpoint"):
+        with open(f"{scratch}/out/{checkpoint}/offsets/0") as offsets:
+            assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
