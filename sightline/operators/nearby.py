@@ -121,35 +121,41 @@ def trailing_counts(rows: DataFrame, by: str, time_col: str, item_col: str, leng
     and ends.  That costs one sort, however many rows a window holds.
     """
     length = length_seconds * _SECOND
-    own = TM.bucket(time_col, length_seconds)
-    at = TM.epoch_micros(time_col)
-    here = rows.select(F.struct("*").alias("row"), F.col(by).alias("by"), F.col(item_col).alias("item"),
-                       own.alias("bucket"), at.alias("at"))
-    ends = here.select(F.lit(None).cast(here.schema["row"].dataType).alias("row"), "by", "item",
-                       (F.col("bucket") + 1).alias("bucket"), (F.col("at") + length).alias("at"))
+    rest = F.struct(*[c for c in rows.columns if c not in (by, item_col)])
+    here = rows.select(rest.alias("row"), F.col(by).alias("by"), F.col(item_col).alias("item"),
+                       TM.epoch_micros(time_col).alias("at")).withColumn("bucket", F.floor(F.col("at") / F.lit(length)))
+    arrival = F.struct("row", "bucket", "at")
+    end = F.struct(F.lit(None).cast(here.schema["row"].dataType).alias("row"),
+                   (F.col("bucket") + 1).alias("bucket"), (F.col("at") + length).alias("at"))
+    # Every window lies within a group's bucket, so one exchange serves them all.
+    events = (here.select("by", "item", F.explode(F.array(arrival, end)).alias("event"))
+                  .select("by", "item", "event.*").repartition("by", "bucket"))
     arrives = F.col("row").isNotNull()
-
-    def up_to(*keys: str):
-        return Window.partitionBy(*keys).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-
-    per_item, per_bucket = ("by", "bucket", "item"), ("by", "bucket")
-    in_item, in_bucket = Window.partitionBy(*per_item), Window.partitionBy(*per_bucket)
     change = F.when(arrives, 1).otherwise(-1)
-    nth = F.row_number().over(Window.partitionBy(*per_item, arrives).orderBy("at"))
-    data = (here.union(ends)
-            .withColumn("same_item", F.sum(change).over(up_to(*per_item)) + F.count_if(~arrives).over(in_item))
-            .withColumn("first_arrival", F.min(F.when(arrives, F.col("at"))).over(in_item))
-            .withColumn("last_end", F.max(F.when(~arrives, F.col("at"))).over(in_item))
-            .withColumn("nth", nth)
-            .withColumn("n_ends", F.count_if(~arrives).over(in_item)))
+
+    def frames(*keys: str):
+        """Up to a row's instant, up to the row itself, and everything: all in one order, for one sort."""
+        by_time, first = Window.partitionBy(*keys).orderBy("at"), Window.unboundedPreceding
+        return (by_time.rangeBetween(first, Window.currentRow), by_time.rowsBetween(first, Window.currentRow),
+                by_time.rowsBetween(first, Window.unboundedFollowing))
+
+    instant, so_far, in_item = frames("by", "bucket", "item")
+    data = (events.withColumn("same_item", F.sum(change).over(instant) + F.count_if(~arrives).over(in_item))
+                  .withColumn("first_arrival", F.min(F.when(arrives, F.col("at"))).over(in_item))
+                  .withColumn("last_end", F.max(F.when(~arrives, F.col("at"))).over(in_item))
+                  .withColumn("nth_arrival", F.count_if(arrives).over(so_far))
+                  .withColumn("nth_end", F.count_if(~arrives).over(so_far))
+                  .withColumn("n_ends", F.count_if(~arrives).over(in_item)))
     # An item seen in the bucket before stays, or ends and may come again; one row of it stands for each event.
     stays = F.coalesce(F.col("first_arrival") < F.col("last_end"), F.lit(False))
     known = F.col("item").isNotNull()
-    comes = known & arrives & (F.col("nth") == 1) & ~stays
-    last_copy = known & ~arrives & (F.col("nth") == F.col("n_ends"))
-    return (data.withColumn("items", F.when(comes, 1).when(last_copy & ~stays, -1).otherwise(0))
-                .withColumn("copy", last_copy)
-                .withColumn("detections", F.sum(change).over(up_to(*per_bucket)) + F.count_if(~arrives).over(in_bucket))
-                .withColumn("distinct_items",
-                            F.sum("items").over(up_to(*per_bucket)) + F.count_if("copy").over(in_bucket))
-                .where(arrives).select("row.*", "detections", "distinct_items", "same_item"))
+    comes = known & arrives & (F.col("nth_arrival") == 1) & ~stays
+    last_copy = known & ~arrives & (F.col("nth_end") == F.col("n_ends"))
+    data = data.select("row", "by", "item", "bucket", "at", "same_item", last_copy.alias("copy"),
+                       F.when(comes, 1).when(last_copy & ~stays, -1).otherwise(0).alias("items"))
+    instant, _, in_bucket = frames("by", "bucket")
+    return (data.withColumn("detections", F.sum(change).over(instant) + F.count_if(~arrives).over(in_bucket))
+                .withColumn("distinct_items", F.sum("items").over(instant) + F.count_if("copy").over(in_bucket))
+                .where(arrives)
+                .select(*[F.col({by: "by", item_col: "item"}.get(c, f"row.{c}")).alias(c) for c in rows.columns],
+                        "detections", "distinct_items", "same_item"))

@@ -75,3 +75,9 @@ def test_trailing_counts(spark, length):
         near = [y[3] for y in rows if y[0] == x[0] and y[1] <= x[1] and minutes(y[1], x[1]) < length]
         want.append((*x, len(near), len(set(near) - {None}), near.count(x[3])))
     assert as_bag(got.collect()) == as_bag(want)
+
+
+def test_trailing_counts_deal_out_their_rows_once(spark):
+    got = nearby.trailing_counts(spark.createDataFrame(busy_rows(5), SCHEMA), "cam", "at", "item", 3600)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (1, 2)
