@@ -453,9 +453,10 @@ def test_a_detection_takes_the_placement_in_force_at_its_time(spark):
     assert [r["camera_location_oid"] for r in found] == [10, 12, 12, 13, 13, None, None, None]
 
 
+@pytest.mark.parametrize("group", [["cam"], ["site", "cam"]])
 @pytest.mark.parametrize("operator", [sessions, gaps])
-def test_sessions_and_gaps_hold_one_copy_of_their_rows(spark, operator):
-    df = operator(spark.createDataFrame([], "cam long, ts timestamp_ntz"), ["cam"], "ts", 60)
+def test_sessions_and_gaps_hold_one_copy_of_their_rows(spark, operator, group):
+    df = operator(spark.createDataFrame([], "site long, cam long, ts timestamp_ntz"), group, "ts", 60)
     executed = df._jdf.queryExecution().executedPlan().toString()
     # One sort per exchange and no hash table of runs beside it.
     assert executed.count("Exchange hashpartitioning") == executed.count("Sort [") == 2
