@@ -13,12 +13,13 @@ counted like any other and dropped by its own count.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,16 +34,39 @@ UNITS = 1_000_000_000     # a share of 1
 FIRST_PREFIX = 6          # bytes
 GROWTH = 4                # how much longer the prefixes of the next level are; each level reads the texts again
 FILTER_BITS = 1 << 26
-HELD = 1_000_000          # counts that a task holds before it passes them on
+HELD = 100_000            # prefixes of a language that a task remembers
+PIECE_BYTES = 4 << 20     # text whose terms a task holds at once
 _END = b"\0"              # follows a whole term, and is in none
 
 # Terms are runs of ASCII letters, lower-cased, and of all characters beyond ASCII.
-_TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+_GAP = 32
+_TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else _GAP for b in range(256))
 
 
-def terms_of(text: bytes) -> list[bytes]:
-    """The terms of a text in UTF-8, repeats included."""
-    return text.translate(_TERM_BYTES).split()
+def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The terms of texts in UTF-8, repeats included, and the distinct ones among them.
+
+    The first two arrays give each term's text and its place among the distinct terms.
+    """
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    edges = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    begins = edges[:-1] - edges[0]
+    data = b"" if data is None else data.slice(edges[0], edges[-1] - edges[0]).to_pybytes()
+    letters = np.frombuffer(data.translate(_TERM_BYTES), np.uint8)
+    inside = letters != _GAP
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    filled = begins[begins < len(letters)]
+    first[filled] = inside[filled]    # no term goes on from one text into the next
+    last = inside.copy()
+    last[:-1] &= ~inside[1:] | first[1:]
+    start = np.flatnonzero(first)
+    ends = np.zeros(len(start) + 1, np.int32)
+    np.cumsum(np.flatnonzero(last) + 1 - start, out=ends[1:])
+    found = pa.Array.from_buffers(
+        pa.binary(), len(start), [None, pa.py_buffer(ends), pa.py_buffer(letters[inside])]).dictionary_encode()
+    return np.searchsorted(begins, start, "right") - 1, found.indices.to_numpy(), found.dictionary
 
 
 def hash_filter(keys: DataFrame) -> bytes:
@@ -57,6 +81,15 @@ def hash_filter(keys: DataFrame) -> bytes:
     return bytes(whole)
 
 
+def _ended(terms: pa.Array) -> pa.Array:
+    """Terms with the mark that follows a whole term."""
+    return pc.binary_join_element_wise(terms, _END, b"")
+
+
+def _objects(keys: pa.Array) -> np.ndarray:
+    return keys.to_numpy(zero_copy_only=False)
+
+
 class _Passed(dict):
     """Whether a prefix of one language is in the bitmap, remembered for the prefixes seen."""
 
@@ -72,39 +105,40 @@ class _Passed(dict):
         return found
 
 
-def _counted(batches: Iterator[pa.RecordBatch], add: Callable[[pa.RecordBatch, dict], None],
-             names: list[str]) -> Iterator[pa.RecordBatch]:
-    """What ``add`` counts per group, passed on whenever a task holds many counts."""
-    def rows() -> Iterator[pa.RecordBatch]:
-        for group, found in counts.items():
-            columns = [pa.repeat(pa.scalar(part, pa.string()), len(found)) for part in group]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=names)
-
-    counts: dict[tuple[str, ...], Counter] = defaultdict(Counter)
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """The documents by language, in pieces of about ``PIECE_BYTES`` of text."""
     for batch in batches:
-        add(batch, counts)
-        if sum(map(len, counts.values())) >= HELD:
-            yield from rows()
-            counts.clear()
-    yield from rows()
+        langs = batch.column("lang")
+        for lang in langs.unique():
+            docs = batch.filter(pc.equal(langs, lang))
+            piece = np.cumsum(pc.binary_length(docs.column("text")).to_numpy(), dtype=np.int64) // PIECE_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(piece)]
+            for start, end in pairwise(cuts):
+                yield lang.as_py(), docs.slice(start, end - start)
 
 
 def _prefix_counts(docs: DataFrame, length: int, shorter: int, survivors) -> DataFrame:
     """``lang``, ``prefix`` and ``docs``: documents with a term behind a surviving shorter prefix."""
-    def add(batch: pa.RecordBatch, counts: dict, passed: dict) -> None:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            terms = set(terms_of(text.as_py()))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passed: dict[str, _Passed] = {}
+        for lang, piece in _pieces(batches):
+            text, place, terms = terms_of(piece.column("text"))
             if shorter:
                 if lang not in passed:
                     passed[lang] = _Passed(lang, survivors.value)
                 known = passed[lang]
-                terms = [t for t in terms if len(t) >= shorter and known[t[:shorter]]]
-            counts[(lang,)].update({t[:length] if len(t) >= length else t + _END for t in terms})
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passed: dict[str, _Passed] = {}
-        return _counted(batches, lambda batch, counts: add(batch, counts, passed), ["lang", "prefix", "docs"])
+                before = pc.binary_slice(_ended(terms), 0, shorter).dictionary_encode()
+                kept = np.array([not p.endswith(_END) and known[p] for p in _objects(before.dictionary)], bool)
+                goes_on = kept[before.indices.to_numpy()][place]
+                text, place = text[goes_on], place[goes_on]
+            prefixes = pc.binary_slice(_ended(terms), 0, length).dictionary_encode()
+            size = len(prefixes.dictionary)
+            both = np.sort(text * size + prefixes.indices.to_numpy()[place])
+            n = np.bincount(both[np.diff(both, prepend=-1) > 0] % size, minlength=size)
+            found = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(found)), prefixes.dictionary.take(pa.array(found)), pa.array(n[found])],
+                names=["lang", "prefix", "docs"])
 
     return (docs.select("lang", "text").mapInArrow(run, "lang string, prefix binary, docs long")
                 .groupBy("lang", "prefix").agg(F.sum("docs").alias("docs")))
@@ -133,18 +167,19 @@ def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passed: dict[str, _Passed] = {}
-
-        def add(batch: pa.RecordBatch, counts: dict) -> None:
-            # Terms are counted per source before they are looked up, so that common ones are looked up once.
-            every: dict[tuple[str, str], Counter] = defaultdict(Counter)
-            for lang, source, text in zip(*(batch.column(i).to_pylist() for i in range(2)), batch.column(2)):
-                every[lang, source].update(terms_of(text.as_py()))
-            for (lang, source), found in every.items():
-                if lang not in passed:
-                    passed[lang] = _Passed(lang, kept.value)
-                known = passed[lang]
-                counts[lang, source].update({key: n for term, n in found.items() if known[key := term + _END]})
-        return _counted(batches, add, ["lang", "source", "prefix", "n"])
+        for lang, piece in _pieces(batches):
+            if lang not in passed:
+                passed[lang] = _Passed(lang, kept.value)
+            text, place, found = terms_of(piece.column("text"))
+            keys, size = _ended(found), len(found)
+            known = passed[lang]
+            counted = np.array([known[key] for key in _objects(keys)], bool)[place]
+            sources = piece.column("source").dictionary_encode()
+            source = sources.indices.to_numpy().astype(np.int64)[text[counted]]
+            both, n = np.unique(source * size + place[counted], return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(both)), sources.dictionary.take(pa.array(both // size)),
+                 keys.take(pa.array(both % size)), pa.array(n)], names=["lang", "source", "prefix", "n"])
 
     if fits_broadcast(terms):
         terms = F.broadcast(terms)

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from sightline.llm import divergence
@@ -68,3 +69,20 @@ def test_rare_prefixes_are_not_extended(spark):
         spark.createDataFrame([("en", b"comm")], "lang string, prefix binary")))
     assert [tuple(r) for r in divergence._prefix_counts(docs, 8, 4, survivors).collect()] == [("en", b"commonwo", 10)]
     assert [r.prefix for r in divergence.frequent_terms(docs, 5).collect()] == [b"commonword\0"]
+
+
+def test_terms_of_many_texts_at_once():
+    texts = ["left out", "", "Ab", "cd é1é", " ", "ab ab_x\0", "", "你 b", ""]
+    text, place, terms = divergence.terms_of(pa.array([t.encode() for t in texts], pa.binary())[1:])
+    found = [(int(i), terms[int(k)].as_py().decode()) for i, k in zip(text, place)]
+    assert found == [(1, "ab"), (2, "cd"), (2, "é"), (2, "é"), (4, "ab"), (4, "ab"), (4, "x"), (6, "你"), (6, "b")]
+    assert len(terms) == len(set(terms.to_pylist())) == 6
+    assert [len(x) for x in divergence.terms_of(pa.array([], pa.binary()))] == [0, 0, 0]
+
+
+def test_pieces_do_not_change_the_comparison(spark, monkeypatch):
+    monkeypatch.setattr(divergence, "PIECE_BYTES", 500)
+    rows = made_up_rows()
+    docs = spark.createDataFrame(rows, "text string, lang string, source string")
+    assert sorted(map(tuple, divergence.compare_sources(docs, min_docs=12, top_terms=7).collect())) == \
+        plain_comparison(rows, 12, 7)
