@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions import time as TM
 from sightline.operators.common import as_list, require_columns
+from sightline.operators.sizes import dealt_by
 
 BUCKET = "__bucket"
 DEFAULT_BUCKET_SECONDS = 3600
@@ -95,7 +96,8 @@ def _gathered(rows: DataFrame, in_order: WindowSpec, start: str, count) -> DataF
                 .withColumn("detections", F.col("__total") - F.col("__earlier")))
 
 
-def _runs(df: DataFrame, group_by: list[str], time_col: str, gap_seconds: int, bucket_seconds: int) -> DataFrame:
+def _runs(df: DataFrame, group_by: list[str], time_col: str, gap_seconds: int, bucket_seconds: int,
+          rows: int) -> DataFrame:
     """Runs of rows of one group and time bucket with no silence longer than the gap.
 
     Only the first and last run of a bucket can have neighbours in other buckets.
@@ -106,27 +108,31 @@ def _runs(df: DataFrame, group_by: list[str], time_col: str, gap_seconds: int, b
     in_order = Window.partitionBy(*group_by, BUCKET).orderBy("__at")
     silence = F.col("__at") - F.lag("__at").over(in_order)
     data = (df.select(*group_by, F.col(time_col).alias("session_end"), TM.epoch_micros(time_col).alias("__at"))
-              .withColumn(BUCKET, F.floor(F.col("__at") / F.lit(bucket_seconds * 1_000_000)))
+              .withColumn(BUCKET, F.floor(F.col("__at") / F.lit(bucket_seconds * 1_000_000))))
+    data = (dealt_by(data, [*group_by, BUCKET], rows)
               .withColumn("__opens", F.coalesce(silence > gap_seconds * 1_000_000, F.lit(True)))
               .withColumn("__last", F.when(F.col("__opens"), F.lag("session_end").over(in_order))))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     data = data.withColumn("__before", F.last("__last", ignorenulls=True).over(so_far))
     middle = F.col("__before").isNotNull() & F.col("__more").isNotNull()
-    return _gathered(data, in_order, "session_end", F.lit(1)).select(
+    runs = _gathered(data, in_order, "session_end", F.lit(1)).select(
         *group_by, F.when(middle, F.col(BUCKET)).alias("__part"), "session_start", "session_end", "detections",
         "__before")
+    return dealt_by(runs, [*group_by, "__part"], rows)
 
 
 def sessions(df: DataFrame, group_by: str | Sequence[str], time_col: str, gap_seconds: int,
-             bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+             bucket_seconds: int = DEFAULT_BUCKET_SECONDS, rows: int = 0) -> DataFrame:
     """One row per session: group, ``session_start``, ``session_end``, ``detections``.
 
     A session starts at a group's first row and whenever the time since the
     previous row exceeds ``gap_seconds``.  Rows are gathered into runs per time
     bucket, and only runs at the edges of buckets are joined into sessions.
+    With ``rows``, about how many rows ``df`` has at most, a larger table is cut
+    into more tasks, not into larger ones.
     """
     group_by = as_list(group_by)
-    runs = _runs(df, group_by, time_col, gap_seconds, bucket_seconds).select(
+    runs = _runs(df, group_by, time_col, gap_seconds, bucket_seconds, rows).select(
         *group_by, "__part", F.col("session_start").alias("__start"), "session_end", F.col("detections").alias("__n"))
     in_order = Window.partitionBy(*group_by, "__part").orderBy("__start")
     silence = TM.micros_between(F.lag("session_end").over(in_order), "__start")
@@ -136,14 +142,14 @@ def sessions(df: DataFrame, group_by: str | Sequence[str], time_col: str, gap_se
 
 
 def gaps(df: DataFrame, group_by: str | Sequence[str], time_col: str, threshold_seconds: int,
-         bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+         bucket_seconds: int = DEFAULT_BUCKET_SECONDS, rows: int = 0) -> DataFrame:
     """Adjacent distinct times of a group more than ``threshold_seconds`` apart.
 
     Returns the group, ``gap_start``, ``gap_end`` and ``gap_seconds`` (whole
-    seconds, rounded down).
+    seconds, rounded down).  ``rows`` is as in :func:`sessions`.
     """
     group_by = as_list(group_by)
-    runs = _runs(df, group_by, time_col, threshold_seconds, bucket_seconds).drop("detections")
+    runs = _runs(df, group_by, time_col, threshold_seconds, bucket_seconds, rows).drop("detections")
     across = F.lag("session_end").over(Window.partitionBy(*group_by, "__part").orderBy("session_start"))
     micros = TM.micros_between("gap_start", "session_start")
     return (runs.withColumn("gap_start", F.coalesce("__before", across))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightline.session import broadcast_budget
 
+ROWS_PER_TASK = 1_000_000
+
 _FIXED_WIDTH = 8  # bytes charged for each non-text column of a row
 _ROW_OVERHEAD = 16
 
@@ -32,3 +36,13 @@ def fits_broadcast(df: DataFrame, max_bytes: int | None = None) -> bool:
     if budget < 0:
         return False
     return measured_size(df)[1] <= budget
+
+
+def dealt_by(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """``df`` ready to be partitioned by ``keys``, in more partitions than the session's if ``rows`` are many.
+
+    Without this, the rows that one task sorts grow with the table.
+    """
+    needed = -(-rows // ROWS_PER_TASK)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(needed, *keys) if needed > usual else df

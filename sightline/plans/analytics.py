@@ -80,13 +80,13 @@ def camera_activity_gaps(spark: SparkSession, tables_dir: str,
                          threshold_seconds: int = 6 * 3600) -> DataFrame:
     """Silent periods: adjacent detection times of a camera further apart than the threshold."""
     return sequences.gaps(_camera_times(spark, tables_dir), [C.CAMERA_ID], C.DETECTED_AT,
-                          threshold_seconds)
+                          threshold_seconds, rows=tables.detections(spark, tables_dir).count())
 
 
 def camera_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 30 * 60) -> DataFrame:
     """Runs of a camera's detections with no silence longer than the gap."""
     out = sequences.sessions(_camera_times(spark, tables_dir), [C.CAMERA_ID], C.DETECTED_AT,
-                             gap_seconds)
+                             gap_seconds, rows=tables.detections(spark, tables_dir).count())
     return out.select(C.CAMERA_ID, "session_start", "session_end", "detections")
 
 

@@ -16,6 +16,7 @@ from sightline.operators.lookup import lookup_join
 from sightline.operators.ranking import add_rank, rank_order, top_n
 from sightline.operators.relational import count_by, filter_equals, keep_columns
 from sightline.operators.sequences import gaps, sessions, with_previous
+from sightline.operators.sizes import ROWS_PER_TASK
 from sightline.operators.skew import salted_repartition
 from sightline.plans.ods import build_ods, flag_detections, flag_locations
 from sightline.plans.reports import top_report
@@ -461,3 +462,12 @@ def test_sessions_and_gaps_hold_one_copy_of_their_rows(spark, operator, group):
     # One sort per exchange and no hash table of runs beside it.
     assert executed.count("Exchange hashpartitioning") == executed.count("Sort [") == 2
     assert "HashAggregate" not in executed
+
+
+@pytest.mark.parametrize("operator", [sessions, gaps])
+def test_sessions_and_gaps_of_more_rows_take_more_tasks(spark, operator):
+    df = spark.createDataFrame(timed_rows(6), "cam long, ts timestamp_ntz, id long, item string")
+    many = operator(df, "cam", "ts", 1800, rows=20 * ROWS_PER_TASK)
+    executed = many._jdf.queryExecution().executedPlan().toString()
+    assert executed.count("Exchange hashpartitioning") == executed.count(", 20), REPARTITION_BY_NUM") == 2
+    assert as_bag(many.collect()) == as_bag(operator(df, "cam", "ts", 1800).collect())
