@@ -15,22 +15,26 @@ from pyspark.sql import functions as F
 
 from sightline.functions import time as TM
 from sightline.operators.common import as_list, require_columns
+from sightline.operators.sizes import dealt_by
 
 _SECOND = 1_000_000
 
 
 def overlapping_pairs(intervals: DataFrame, within: str | Sequence[str], name: str, start: str, end: str,
-                      bucket_seconds: int = 6 * 3600) -> DataFrame:
+                      bucket_seconds: int = 6 * 3600, rows: int = 0) -> DataFrame:
     """Pairs of intervals of the same group but different ``name`` that share at least an instant.
 
     Returns the group, ``<name>_a`` < ``<name>_b``, ``overlap_start`` and
     ``overlap_end``, once per pair.  An interval is copied to each bucket it
     touches, and a pair is reported by the bucket in which its overlap starts.
+    With ``rows``, about how many intervals there are at most, more of them are
+    joined by more tasks, not by larger ones.
     """
     within = as_list(within)
     require_columns(intervals, [*within, name, start, end])
     buckets = F.sequence(TM.bucket(start, bucket_seconds), TM.bucket(end, bucket_seconds))
     copies = intervals.select(*within, name, start, end, F.explode(buckets).alias("__bucket"))
+    copies = dealt_by(copies, [*within, "__bucket"], rows)
     a = copies.select(*within, "__bucket", *[F.col(c).alias(f"{c}_a") for c in (name, start, end)])
     b = copies.select(*within, "__bucket", *[F.col(c).alias(f"{c}_b") for c in (name, start, end)])
     overlap_start = F.greatest(f"{start}_a", f"{start}_b")

@@ -27,9 +27,10 @@ def _seen(spark: SparkSession, tables_dir: str, *known: str) -> DataFrame:
 def overlapping_camera_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 30 * 60) -> DataFrame:
     """Sessions of different cameras at one location that overlap, so that the cameras can confirm each other."""
     det = _seen(spark, tables_dir, C.LOCATION_ID, C.CAMERA_ID, C.DETECTED_AT)
-    sessions = sequences.sessions(det, [C.LOCATION_ID, C.CAMERA_ID], C.DETECTED_AT, gap_seconds)
+    rows = tables.detections(spark, tables_dir).count()
+    sessions = sequences.sessions(det, [C.LOCATION_ID, C.CAMERA_ID], C.DETECTED_AT, gap_seconds, rows=rows)
     pairs = nearby.overlapping_pairs(sessions.withColumnRenamed(C.CAMERA_ID, "camera"), C.LOCATION_ID,
-                                     "camera", "session_start", "session_end")
+                                     "camera", "session_start", "session_end", rows=rows)
     return pairs.select(C.LOCATION_ID, "camera_a", "camera_b", "overlap_start", "overlap_end")
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sightline.operators import nearby
+from sightline.operators.sizes import ROWS_PER_TASK
 from tests.compare import as_bag
 
 START = dt.datetime(2026, 1, 1)
@@ -37,6 +38,15 @@ def test_overlapping_pairs(spark, bucket):
     assert nearby.overlapping_pairs(df.limit(0), "site", "cam", "a", "b").count() == 0
 
 
+def test_overlaps_of_more_intervals_take_more_tasks(spark):
+    df = spark.createDataFrame([(1, c, at, at + dt.timedelta(minutes=9)) for c, at, *_ in busy_rows(7, 50, 300)],
+                               "site long, cam long, a timestamp_ntz, b timestamp_ntz")
+    many = nearby.overlapping_pairs(df, "site", "cam", "a", "b", rows=20 * ROWS_PER_TASK)
+    executed = many._jdf.queryExecution().executedPlan().toString()
+    assert executed.count("Exchange hashpartitioning") == executed.count(", 20), REPARTITION_BY_NUM") == 2
+    assert as_bag(many.collect()) == as_bag(nearby.overlapping_pairs(df, "site", "cam", "a", "b").collect())
+
+
 @pytest.mark.parametrize("bucket,limit", [(60, 10), (600, 10), (3600, 90)])
 def test_followed_by(spark, bucket, limit):
     rows = busy_rows(2)
